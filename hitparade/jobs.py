@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hitparade.functions.calendar import Calendar
-from hitparade.operators import repair
+from hitparade.operators import integrity, normalize, repair
+from hitparade.operators import staging as staging_checks
 from hitparade.plans import charts
+from hitparade.sources import exports
 from hitparade.sources.warehouse import read_table, read_tables
 
 REPORT_WEEK = (date(2023, 6, 2), date(2023, 6, 8))
@@ -141,3 +143,133 @@ def delete_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired facts (the repair's tables are published by ``publish_warehouse``)."""
     return repair.repaired_facts(read_tables(spark, data_dir))
+
+
+# Normalisation ---------------------------------------------------------------
+
+
+
+def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weekly_tops")
+
+
+def split_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.split_artist_names(_staging(spark, data_dir))
+
+
+def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.upsert_artists(_staging(spark, data_dir), read_table(spark, data_dir, "artists"))
+
+
+def upsert_record_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.upsert_record_companies(_staging(spark, data_dir), read_table(spark, data_dir, "record_companies"))
+
+
+def extract_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.extract_songs(
+        _staging(spark, data_dir), read_table(spark, data_dir, "record_companies"), read_table(spark, data_dir, "songs")
+    )
+
+
+def link_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.link_song_artists(
+        _staging(spark, data_dir),
+        read_table(spark, data_dir, "artists"),
+        read_table(spark, data_dir, "songs"),
+        read_table(spark, data_dir, "song_artist"),
+    )
+
+
+def load_weekly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.load_weekly_facts(
+        _staging(spark, data_dir), read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "weeks_songs")
+    )
+
+
+def backfill_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.backfill_week_start(read_table(spark, data_dir, "weeks_songs"))
+
+
+def staging_week_lookup(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return staging_checks.staging_week_lookup(_staging(spark, data_dir), calendar)
+
+
+# Staging checks --------------------------------------------------------------
+
+
+def validate_staging(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return staging_checks.validate_staging(_staging(spark, data_dir), calendar)
+
+
+def repeated_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.repeated_staging_rows(_staging(spark, data_dir))
+
+
+def late_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.late_staging_rows(_staging(spark, data_dir))
+
+
+def provider_rank_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.provider_rank_disagreements(_staging(spark, data_dir))
+
+
+def credit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.credit_variants(_staging(spark, data_dir))
+
+
+def label_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.label_name_variants(read_table(spark, data_dir, "record_companies"), _staging(spark, data_dir))
+
+
+def song_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging_checks.song_title_variants(read_table(spark, data_dir, "songs"))
+
+
+# Integrity -------------------------------------------------------------------
+
+
+def _all_tables(spark: SparkSession, data_dir: str, with_staging: bool = False) -> dict[str, DataFrame]:
+    t = read_tables(spark, data_dir).as_dict()
+    if with_staging:
+        t["weekly_tops"] = _staging(spark, data_dir)
+    return t
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.primary_key_violations(_all_tables(spark, data_dir, with_staging=True))
+
+
+def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.unique_key_violations(_all_tables(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.orphan_references(_all_tables(spark, data_dir))
+
+
+def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.overlong_values(_all_tables(spark, data_dir, with_staging=True))
+
+
+def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.warehouse_integrity_audit(read_tables(spark, data_dir))
+
+
+def delete_label_cascade(spark: SparkSession, data_dir: str, label_id: int = 1) -> DataFrame:
+    return integrity.surviving_row_ids(integrity.delete_label_cascade(read_tables(spark, data_dir), label_id))
+
+
+def delete_artist_cascade(spark: SparkSession, data_dir: str, artist_id: int = 1) -> DataFrame:
+    return integrity.surviving_row_ids(integrity.delete_artist_cascade(read_tables(spark, data_dir), artist_id))
+
+
+# Exports ---------------------------------------------------------------------
+
+
+def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_file_status(read_table(spark, data_dir, "weekly_files"))
+
+
+def normalise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per staging row: its new song, fact, label and artist ids."""
+    return normalize.normalise_staging(_staging(spark, data_dir), read_tables(spark, data_dir)).rows

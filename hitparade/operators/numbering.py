@@ -6,8 +6,11 @@ group spreads over many tasks; each task numbers its rows in sorted order and
 a small table of per-(task, group) counts gives every task its offset. That
 table has at most ``partitions + groups`` rows and is broadcast.
 
-Row positions come from ``monotonically_increasing_id`` after a sort on a total
-order, so a retried task reproduces the same numbers.
+The range-partitioned, sorted rows are written once with a reliable
+``checkpoint()`` (to ``spark.checkpoint.dir``) before the counts are taken:
+both the counts and the numbered rows then read the same bytes. Without it,
+column pruning gives the two branches different range exchanges, sampled
+with different seeds, and rows would land in different tasks in each.
 """
 
 from __future__ import annotations
@@ -22,6 +25,17 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def range_tagged(df: DataFrame, keys: Sequence[Column], buckets: int, task: str, pos: str | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``keys``, tagged with their task (and position),
+    checkpointed so every later use sees the same assignment."""
+    tagged = df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys).withColumn(
+        task, F.spark_partition_id()
+    )
+    if pos is not None:
+        tagged = tagged.withColumn(pos, F.monotonically_increasing_id())
+    return tagged.checkpoint(eager=True)
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -41,12 +55,7 @@ def number_rows(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(partition_by)
     keys = [F.col(g).asc_nulls_first() for g in group] + [_as_col(c) for c in order_by]
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_nb_task", F.spark_partition_id())
-        .withColumn("_nb_pos", F.monotonically_increasing_id())
-    )
+    tagged = range_tagged(df, keys, n, task="_nb_task", pos="_nb_pos")
     stats = tagged.groupBy("_nb_task", *group).agg(
         F.min("_nb_pos").alias("_nb_first"), F.count(F.lit(1)).alias("_nb_count")
     )
