@@ -7,6 +7,7 @@ values of the standard weekly run and can be overridden by keyword.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.operators import staging as staging_checks
-from hitparade.plans import charts
+from hitparade.plans import charts, pipeline, sql_functions
+from hitparade.session import work_path
 from hitparade.sources import exports
 from hitparade.sources.warehouse import read_table, read_tables
 
@@ -273,3 +275,63 @@ def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staging row: its new song, fact, label and artist ids."""
     return normalize.normalise_staging(_staging(spark, data_dir), read_tables(spark, data_dir)).rows
+
+
+# Refresh pipeline and SQL ----------------------------------------------------
+
+
+def _run_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Work folder and run id for refreshing the tables in ``data_dir``.
+
+    Both derive from the input location, so rerunning the same refresh
+    resumes it instead of starting another.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "warehouse", digest), f"refresh-{digest}"
+
+
+def load_weekly_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted export rows appended to staging; rejected files go to quarantine."""
+    root, run_id = _run_location(spark, data_dir)
+    load = pipeline.load_exports(
+        spark, read_table(spark, data_dir, "weekly_files"), _staging(spark, data_dir), root, run_id
+    )
+    return load.accepted
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse from staging and exports; returns the published facts."""
+    root, run_id = _run_location(spark, data_dir)
+    published = pipeline.publish_warehouse(
+        spark,
+        read_tables(spark, data_dir),
+        _staging(spark, data_dir),
+        root,
+        run_id,
+        files=read_table(spark, data_dir, "weekly_files"),
+    )
+    return published.tables.weeks_songs.withColumnRenamed("id", "fact_id")
+
+
+def chart_report_after_refresh(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Publish all new data, then the ten-column report of every calendar week."""
+    root, run_id = _run_location(spark, data_dir)
+    return pipeline.chart_report_after_refresh(
+        spark,
+        read_tables(spark, data_dir),
+        _staging(spark, data_dir),
+        read_table(spark, data_dir, "weekly_files"),
+        root,
+        run_id,
+        calendar,
+    )
+
+
+def sql_entry_points(
+    spark: SparkSession, data_dir: str, week: tuple[date, date] = REPORT_WEEK, calendar: Calendar = Calendar()
+) -> DataFrame:
+    """Register the SQL view and table functions, then call the full report function for ``week``."""
+    sql_functions.register(spark, _repaired(spark, data_dir), calendar)
+    return spark.sql(
+        f"SELECT * FROM chart_report_full(DATE '{week[0].isoformat()}', DATE '{week[1].isoformat()}')"
+    )

@@ -50,9 +50,9 @@ def typed_records(records: DataFrame) -> DataFrame:
         F.size("fields").alias("_n_fields"),
         *[
             F.expr(
-                f"nullif(CASE WHEN fields[{i}] LIKE '\"%\"' AND length(fields[{i}]) >= 2 "
-                f"THEN replace(substring(fields[{i}], 2, length(fields[{i}]) - 2), '\"\"', '\"') "
-                f"ELSE fields[{i}] END, '')"
+                f"nullif(CASE WHEN get(fields, {i}) LIKE '\"%\"' AND length(get(fields, {i})) >= 2 "
+                f"THEN replace(substring(get(fields, {i}), 2, length(get(fields, {i})) - 2), '\"\"', '\"') "
+                f"ELSE get(fields, {i}) END, '')"
             ).alias(f"_t_{name}")
             for i, name in enumerate(EXPORT_COLUMNS)
         ],
