@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.operators import staging as staging_checks
-from hitparade.plans import charts, pipeline, sql_functions
+from hitparade.plans import analytics, charts, pipeline, sql_functions
 from hitparade.session import work_path
 from hitparade.sources import exports
 from hitparade.sources.warehouse import read_table, read_tables
@@ -335,3 +335,65 @@ def sql_entry_points(
     return spark.sql(
         f"SELECT * FROM chart_report_full(DATE '{week[0].isoformat()}', DATE '{week[1].isoformat()}')"
     )
+
+
+# Report analytics --------------------------------------------------------------
+
+
+def _report(spark: SparkSession, data_dir: str, calendar: Calendar):
+    tables = _repaired(spark, data_dir)
+    return charts.chart_report(tables, calendar), tables
+
+
+def label_week_presence(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.label_week_presence(_report(spark, data_dir, calendar)[0])
+
+
+def artist_week_presence(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    report, tables = _report(spark, data_dir, calendar)
+    return analytics.artist_week_presence(report, tables)
+
+
+def weekly_chart_summary(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.weekly_chart_summary(_report(spark, data_dir, calendar)[0])
+
+
+def movement_counts_per_week(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.movement_counts_per_week(_report(spark, data_dir, calendar)[0])
+
+
+def weekly_top_10(spark: SparkSession, data_dir: str, k: int = 10, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.weekly_top(_report(spark, data_dir, calendar)[0], k)
+
+
+def longest_chart_runs(spark: SparkSession, data_dir: str, top: int = 100, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.longest_chart_runs(_report(spark, data_dir, calendar)[0], top, calendar)
+
+
+def reentry_gaps(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.reentry_gaps(_report(spark, data_dir, calendar)[0])
+
+
+def song_chart_runs(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.song_chart_runs(_report(spark, data_dir, calendar)[0])
+
+
+def number_one_songs(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.number_one_songs(_report(spark, data_dir, calendar)[0])
+
+
+def approx_weekly_distinct_artists(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    report, tables = _report(spark, data_dir, calendar)
+    return analytics.approx_weekly_distinct_artists(report, tables)
+
+
+def approx_weekly_stream_quantiles(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.approx_weekly_stream_quantiles(_report(spark, data_dir, calendar)[0])
+
+
+def uncharted_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.uncharted_songs(_repaired(spark, data_dir))
+
+
+def missing_weeks(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    return analytics.missing_weeks(read_table(spark, data_dir, "weeks_songs"), _staging(spark, data_dir), calendar)
