@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.operators import staging as staging_checks
-from hitparade.plans import analytics, charts, pipeline, sql_functions
+from hitparade.plans import analytics, charts, collaborations, pipeline, sql_functions
 from hitparade.session import work_path
 from hitparade.sources import exports
 from hitparade.sources.warehouse import read_table, read_tables
@@ -397,3 +397,11 @@ def uncharted_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_weeks(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     return analytics.missing_weeks(read_table(spark, data_dir, "weeks_songs"), _staging(spark, data_dir), calendar)
+
+
+def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collaborations.artist_collaborations(_repaired(spark, data_dir))
+
+
+def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collaborations.artist_collaboration_components(_repaired(spark, data_dir))

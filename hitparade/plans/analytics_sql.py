@@ -131,3 +131,21 @@ FROM generate_series(TIMESTAMP '2022-01-06', TIMESTAMP '2026-12-31', INTERVAL 7
 WHERE CAST(d AS DATE) NOT IN (SELECT end_date FROM weeks_songs WHERE end_date IS NOT NULL)
   AND CAST(d AS DATE) NOT IN (SELECT end_date FROM weekly_tops WHERE end_date IS NOT NULL)
 """
+
+ARTIST_COLLABORATIONS = """
+WITH firsts AS (
+    SELECT s.id FROM songs s
+    WHERE NOT EXISTS (SELECT 1 FROM songs s2 WHERE s2.id < s.id
+                      AND s2.track_name IS NOT DISTINCT FROM s.track_name
+                      AND s2.record_company_id IS NOT DISTINCT FROM s.record_company_id)
+),
+credited AS (
+    SELECT DISTINCT sa.song_id, sa.artist_id FROM song_artist sa
+    WHERE sa.artist_id IN (SELECT id FROM artists)
+      AND (sa.song_id IS NULL OR sa.song_id IN (SELECT id FROM firsts)
+           OR sa.song_id NOT IN (SELECT id FROM songs))
+)
+SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS songs
+FROM credited a JOIN credited b ON a.song_id = b.song_id AND a.artist_id < b.artist_id
+GROUP BY 1, 2
+"""
