@@ -17,6 +17,8 @@ from hitparade.operators import integrity, normalize, repair
 from hitparade.operators import staging as staging_checks
 from hitparade.plans import analytics, charts, collaborations, pipeline, sql_functions
 from hitparade.session import work_path
+from hitparade.streaming import chart_report as chart_report_stream
+from hitparade.streaming import staging_validation, weekly_ingest
 from hitparade.sources import exports
 from hitparade.sources.warehouse import read_table, read_tables
 
@@ -405,3 +407,37 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborations.artist_collaboration_components(_repaired(spark, data_dir))
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "streams", name, digest)
+
+
+def streaming_staging_validation(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Validate staging as a stream of its files; returns the quarantine table."""
+    return staging_validation.validate_staging_stream(
+        spark, data_dir, "weekly_tops.parquet", _stream_root(spark, "staging_validation", data_dir), calendar
+    )
+
+
+def streaming_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest export files as a stream; returns the staging rows they contribute."""
+    return weekly_ingest.ingest_exports_stream(
+        spark, data_dir, "weekly_files.parquet", _stream_root(spark, "weekly_ingest", data_dir), _staging(spark, data_dir)
+    )
+
+
+def streaming_chart_report(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Keep the report current while staging files stream in; returns the report table."""
+    return chart_report_stream.chart_report_stream(
+        spark,
+        read_tables(spark, data_dir),
+        data_dir,
+        "weekly_tops.parquet",
+        _stream_root(spark, "chart_report", data_dir),
+        calendar,
+    )

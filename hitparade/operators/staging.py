@@ -41,8 +41,8 @@ def _overlong_reason(column: str, limit: int):
     return F.when(F.length(column) > limit, F.lit(f"too_long_{column}"))
 
 
-def validate_staging(staging: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    """``(id, reason)`` for each staging row and rule it fails."""
+def row_rule_violations(staging: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """``(id, reason)`` for the rules a row fails on its own (all but 'repeated')."""
     limits = LENGTH_LIMITS["weekly_tops"]
     reasons = F.array_compact(
         F.array(
@@ -54,9 +54,13 @@ def validate_staging(staging: DataFrame, calendar: Calendar = Calendar()) -> Dat
             *[_overlong_reason(c, n) for c, n in limits.items()],
         )
     )
-    row_rules = staging.select("id", F.explode(reasons).alias("reason"))
+    return staging.select("id", F.explode(reasons).alias("reason"))
+
+
+def validate_staging(staging: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """``(id, reason)`` for each staging row and rule it fails."""
     repeated = repeated_staging_rows(staging).select("id", F.lit("repeated").alias("reason"))
-    return row_rules.unionByName(repeated)
+    return row_rule_violations(staging, calendar).unionByName(repeated)
 
 
 def staging_week_lookup(staging: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
