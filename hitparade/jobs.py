@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.operators import staging as staging_checks
-from hitparade.plans import analytics, charts, collaborations, pipeline, sql_functions
+from hitparade.plans import analytics, charts, collaborations, forecast, pipeline, sql_functions
 from hitparade.session import work_path
 from hitparade.streaming import chart_report as chart_report_stream
 from hitparade.streaming import staging_validation, weekly_ingest
@@ -441,3 +441,8 @@ def streaming_chart_report(spark: SparkSession, data_dir: str, calendar: Calenda
         _stream_root(spark, "chart_report", data_dir),
         calendar,
     )
+
+
+def next_week_rank_forecast(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Predicted next-week rank of every report row, with the actual one where known."""
+    return forecast.next_week_rank_forecast(_report(spark, data_dir, calendar)[0], calendar)

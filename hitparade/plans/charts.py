@@ -99,16 +99,20 @@ def weekly_chart(tables: Tables, week: tuple[date, date] | None = None) -> DataF
     return _with_details(ranked, chartable, ["start_date", "end_date"] + CHART_COLUMNS)
 
 
+def calendar_facts(tables: Tables, calendar: Calendar = Calendar(), through: date | None = None) -> DataFrame:
+    """Facts of calendar weeks ending on or before ``through``; the date filters reach the scan."""
+    facts = chart_facts(tables.weeks_songs)
+    if through is not None:
+        facts = facts.where(F.col("end_date") <= F.lit(through))
+    return facts.where(calendar.is_week("start_date", "end_date"))
+
+
 def calendar_chart_rows(
     tables: Tables, calendar: Calendar = Calendar(), through: date | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Ranked chart rows of calendar weeks (ending on or before ``through``) and the chartable songs."""
-    facts = chart_facts(tables.weeks_songs)
-    if through is not None:
-        facts = facts.where(F.col("end_date") <= F.lit(through))
-    facts = facts.where(calendar.is_week("start_date", "end_date"))
     chartable = chartable_songs(tables)
-    return _rank_weeks(facts, chartable), chartable
+    return _rank_weeks(calendar_facts(tables, calendar, through), chartable), chartable
 
 
 def _movement(previous: Column, rank: Column, charted_before: Column) -> tuple[Column, Column]:
