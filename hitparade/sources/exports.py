@@ -3,8 +3,9 @@
 Each received file is one row (``file_id, file_name, received_at, content``).
 Records and fields are cut with JVM regular expressions implementing RFC 4180
 (quoted fields may hold commas, doubled quotes and line breaks), so parsing
-runs inside whole-stage code generation with no Python and no shuffle: a file
-is exploded into its records where it lies.
+runs as JVM expressions with no Python and no shuffle: every file's records
+are parsed and typed as one array on the file's own row, then exploded where
+they lie.
 
 Rules: one header line, then ten fields by position; text is not trimmed; an
 empty field, quoted or not, is null; a file with any line that has not ten
@@ -15,7 +16,7 @@ several copies of one ``file_name`` only the latest (``received_at``, then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.operators.numbering import next_id, number_rows
@@ -30,51 +31,76 @@ FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 INT_FIELDS = {"rank": "int", "peak_rank": "int", "previous_rank": "int", "weeks_on_chart": "int", "streams": "bigint"}
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per data record of every file: ``file_id, line, fields`` (raw, still quoted)."""
-    records = files.select(
-        "file_id", F.posexplode(F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 1)).alias("idx", "record")
-    )
-    data = records.where((F.col("idx") >= 1) & (F.col("record") != ""))
-    with_line = data.withColumn("line", F.col("idx").cast("long"))
-    return with_line.select(
-        "file_id", "line", F.regexp_extract_all("record", F.lit(FIELD_PATTERN), 1).alias("fields")
-    )
+def _unquote(field: Column) -> Column:
+    """Strip the quotes of a quoted field and undouble its inner quotes; empty becomes null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Records with the ten export columns typed, plus ``problem`` (null, 'field_count' or 'bad_value')."""
-    staged = records.select(
-        "file_id",
-        "line",
-        F.size("fields").alias("_n_fields"),
-        *[
-            F.expr(
-                f"nullif(CASE WHEN get(fields, {i}) LIKE '\"%\"' AND length(get(fields, {i})) >= 2 "
-                f"THEN replace(substring(get(fields, {i}), 2, length(get(fields, {i})) - 2), '\"\"', '\"') "
-                f"ELSE get(fields, {i}) END, '')"
-            ).alias(f"_t_{name}")
-            for i, name in enumerate(EXPORT_COLUMNS)
-        ],
-    )
-    typed = {}
+def _typed(record: Column) -> Column:
+    """One record's ten typed export columns, its line and its ``problem``."""
+    fields = record["fields"]
+    values = []
     bad = []
-    for name in EXPORT_COLUMNS:
-        t = F.col(f"_t_{name}")
+    for i, name in enumerate(EXPORT_COLUMNS):
+        text = F.get(fields, i)
         if name in INT_FIELDS:
-            v = F.expr(f"try_cast(_t_{name} AS {INT_FIELDS[name]})")
-            bad.append(t.isNotNull() & v.isNull())
+            value = text.try_cast(INT_FIELDS[name])
+            bad.append(text.isNotNull() & value.isNull())
         elif name == "end_date":
-            v = F.expr(f"try_to_date(_t_{name}, 'yyyy-MM-dd')")
-            bad.append(t.isNotNull() & v.isNull())
+            value = F.try_to_date(text, "yyyy-MM-dd")
+            bad.append(text.isNotNull() & value.isNull())
         else:
-            v = t
-        typed[name] = v.cast(STAGING[name].dataType).alias(name)
+            value = text
+        values.append(value.cast(STAGING[name].dataType).alias(name))
     any_bad = bad[0]
     for b in bad[1:]:
         any_bad = any_bad | b
-    problem = F.when(F.col("_n_fields") != len(EXPORT_COLUMNS), F.lit("field_count")).when(any_bad, F.lit("bad_value"))
-    return staged.select("file_id", "line", *typed.values(), problem.alias("problem"))
+    problem = F.when(F.size(fields) != len(EXPORT_COLUMNS), F.lit("field_count")).when(any_bad, F.lit("bad_value"))
+    return F.struct(record["line"].alias("line"), *values, problem.alias("problem"))
+
+
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Every file with ``records``: its data records in line order, typed, each with ``problem``
+    (null, 'field_count' or 'bad_value').
+
+    The records of a file are cut, split into fields and typed inside one array
+    expression on the file's row, so each step runs once per record and the
+    content never leaves the task that read it.
+    """
+    raw = F.transform(
+        F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 1),
+        lambda record, idx: F.struct(idx.cast("long").alias("line"), record.alias("text")),
+    )
+    data = F.filter(raw, lambda r: (r["line"] >= 1) & (r["text"] != F.lit("")))
+    split = F.transform(
+        data,
+        lambda r: F.struct(
+            r["line"].alias("line"),
+            F.transform(F.regexp_extract_all(r["text"], F.lit(FIELD_PATTERN), 1), _unquote).alias("fields"),
+        ),
+    )
+    return files.select("file_id", "file_name", "received_at", F.transform(split, _typed).alias("records"))
+
+
+def first_problem(records: Column) -> Column:
+    """The first record with a problem (``line, problem``), or null."""
+    bad = F.filter(records, lambda r: r["problem"].isNotNull())
+    first = F.get(bad, 0)
+    return F.when(first.isNotNull(), F.struct(first["line"].alias("line"), first["problem"].alias("problem")))
+
+
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of every parsed file without a problem record:
+    ``file_id, received_at, line`` and the ten export columns."""
+    records = F.col("records")
+    # A file with a bad line explodes a null array, which yields no rows; the
+    # records array is referenced only inside the generator, so no filter above
+    # it is pushed down with the parsing inlined into it.
+    clean = F.when(~F.exists(records, lambda r: r["problem"].isNotNull()), records)
+    exploded = parsed.select("file_id", "received_at", F.inline(clean))
+    return exploded.select("file_id", "received_at", "line", *EXPORT_COLUMNS)
 
 
 def latest_copies(files: DataFrame) -> DataFrame:
@@ -87,13 +113,13 @@ def latest_copies(files: DataFrame) -> DataFrame:
 
 def export_file_status(files: DataFrame) -> DataFrame:
     """What loading does with every file: ``loaded``, ``superseded`` or ``rejected`` with the first bad line."""
-    typed = typed_records(parse_records(files))
-    per_file = typed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.min(F.when(F.col("problem").isNotNull(), F.struct("line", "problem"))).alias("_first_bad"),
+    per_file = parsed_files(files).select(
+        "file_id",
+        "file_name",
+        F.size("records").cast("long").alias("data_lines"),
+        first_problem(F.col("records")).alias("_first_bad"),
     )
-    meta = files.select("file_id", "file_name").join(latest_copies(files), "file_id", "inner")
-    joined = meta.join(per_file, "file_id", "left")
+    joined = per_file.join(latest_copies(files), "file_id", "inner")
     status = (
         F.when(~F.col("is_latest"), F.lit("superseded"))
         .when(F.col("_first_bad").isNotNull(), F.lit("rejected"))
@@ -104,7 +130,7 @@ def export_file_status(files: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         status.alias("status"),
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
+        "data_lines",
         F.when(rejected, F.col("_first_bad.problem")).alias("reason"),
         F.when(rejected, F.col("_first_bad.line")).cast("long").alias("bad_line"),
     )
@@ -115,10 +141,7 @@ def accepted_rows(files: DataFrame) -> DataFrame:
     with ``received_at`` and ``file_id`` for ordering."""
     latest = latest_copies(files).where("is_latest").select("file_id")
     chosen = files.join(latest, "file_id", "left_semi")
-    typed = typed_records(parse_records(chosen))
-    bad_files = typed.where(F.col("problem").isNotNull()).select("file_id").distinct()
-    good = typed.join(bad_files, "file_id", "left_anti")
-    return good.join(chosen.select("file_id", "received_at"), "file_id", "inner")
+    return accepted_records(parsed_files(chosen))
 
 
 def load_weekly_exports(files: DataFrame, staging: DataFrame) -> DataFrame:

@@ -42,20 +42,16 @@ ROW_SCHEMA = T.StructType(
 
 
 def _process(batch: DataFrame, root: str, batch_id: int) -> None:
-    typed = exports.typed_records(exports.parse_records(batch)).persist()
-    first_bad = typed.where(F.col("problem").isNotNull()).groupBy("file_id").agg(
-        F.min(F.struct("line", "problem")).alias("_bad")
-    )
-    files = batch.select("file_id", "file_name", "received_at").join(first_bad, "file_id", "left")
-    manifest = files.select("file_id", "file_name", "received_at", F.col("_bad").isNull().alias("accepted"))
-    quarantine = files.where(F.col("_bad").isNotNull()).select(
+    parsed = exports.parsed_files(batch).withColumn("_bad", exports.first_problem(F.col("records"))).persist()
+    manifest = parsed.select("file_id", "file_name", "received_at", F.col("_bad").isNull().alias("accepted"))
+    quarantine = parsed.where(F.col("_bad").isNotNull()).select(
         "file_id", "file_name", F.col("_bad.problem").alias("reason"), F.col("_bad.line").cast("long").alias("bad_line")
     )
-    good = typed.join(first_bad.select("file_id"), "file_id", "left_anti").select(*ROW_SCHEMA.fieldNames())
+    good = exports.accepted_records(parsed).select(*ROW_SCHEMA.fieldNames())
     write_batch(good, root, "rows", batch_id)
     write_batch(manifest, root, "manifest", batch_id)
     write_batch(quarantine, root, "quarantine", batch_id)
-    typed.unpersist()
+    parsed.unpersist()
 
 
 def ingested_staging_rows(spark: SparkSession, root: str, staging: DataFrame) -> DataFrame:
