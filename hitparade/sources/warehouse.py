@@ -14,6 +14,7 @@ and writes only the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitparade.schemas import WAREHOUSE_SCHEMAS, Tables
 
@@ -67,6 +68,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` range-partitioned on ``partition_by`` for a partitioned write.
+
+    Every task then writes into few folders (few, large files instead of one
+    small file per task and folder); the row hash breaks ties, so one very
+    large partition value is still spread over several tasks.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*df.columns))
+
+
 def write_table_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless a complete copy (with ``_SUCCESS``) is already there."""
     spark = df.sparkSession
@@ -74,7 +85,7 @@ def write_table_once(df: DataFrame, path: str, partition_by: list[str] | None =
         return
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = clustered_for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
 
