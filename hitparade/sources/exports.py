@@ -150,3 +150,21 @@ def load_weekly_exports(files: DataFrame, staging: DataFrame) -> DataFrame:
     rows = accepted_rows(files)
     numbered = number_rows(rows, ["received_at", "file_id", "line"], name="id", start=next_id(staging))
     return numbered.select(*STAGING.fieldNames())
+
+
+def read_export_files(spark, paths: str | list[str], first_id: int = 1) -> DataFrame:
+    """Export CSV files in storage as received-file rows (``file_id, file_name, received_at, content``).
+
+    Each file is read whole (``wholetext``), so a record with a quoted line
+    break never straddles two tasks; ``file_name`` is the file's path and
+    ``received_at`` its modification time. Ids count from ``first_id`` in
+    (received_at, file_name) order. The result feeds ``export_file_status`` and
+    ``load_weekly_exports`` exactly as a table of received files does.
+    """
+    raw = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("content"),
+    )
+    numbered = number_rows(raw, ["received_at", "file_name"], name="file_id", start=first_id)
+    return numbered.select("file_id", "file_name", "received_at", "content")

@@ -125,3 +125,19 @@ def test_quoting_resends_and_malformed_files(spark):
     assert {'He said "hi"', "two\nlines", "Zoë 😀"} <= titles
     assert any(r["source"] == "  Spaced " for r in rows)
     assert all(r["streams"] != 100 for r in rows)
+
+
+def test_export_files_read_from_storage(spark, tmp_path):
+    # Invented export files for the test: one good file with a quoted line break, one malformed.
+    good = HEADER + '\n1,track:a,"Ana, Bo","two\nlines",North,1,,1,900,2026-10-01\n2,track:b,Cai,Beta,South,2,1,3,800,2026-10-01\n'
+    bad = HEADER + "\n1,track:c,Cy,Gamma,North,1,,1,lots,2026-10-08\n"
+    (tmp_path / "w1.csv").write_text(good, encoding="utf-8")
+    (tmp_path / "w2.csv").write_text(bad, encoding="utf-8")
+    files = exports.read_export_files(spark, str(tmp_path), first_id=10)
+    assert sorted(r.file_id for r in files.collect()) == [10, 11]
+    status = {r.file_name.rsplit("/", 1)[-1]: r for r in exports.export_file_status(files).collect()}
+    assert status["w1.csv"].status == "loaded" and status["w1.csv"].data_lines == 2
+    assert status["w2.csv"].status == "rejected" and status["w2.csv"].reason == "bad_value"
+    rows = exports.load_weekly_exports(files, spark.range(0).toDF("id")).orderBy("id").collect()
+    assert [r.track_name for r in rows] == ["two\nlines", "Beta"]
+    assert rows[0].artist_names == "Ana, Bo" and rows[0].id == 1
