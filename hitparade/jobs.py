@@ -75,32 +75,38 @@ def artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_ranks(
     spark: SparkSession, data_dir: str, end: date = HISTORY_END, calendar: Calendar = Calendar()
 ) -> DataFrame:
+    """Every rank each song held in calendar weeks ending before ``end`` (one row per song-week)."""
     return charts.previous_ranks(_repaired(spark, data_dir), end, False, calendar)
 
 
 def previous_ranks_inclusive(
     spark: SparkSession, data_dir: str, end: date = HISTORY_END, calendar: Calendar = Calendar()
 ) -> DataFrame:
+    """Every rank each song held in calendar weeks up to and including ``end``."""
     return charts.previous_ranks(_repaired(spark, data_dir), end, True, calendar)
 
 
 def best_rank_before_week(
     spark: SparkSession, data_dir: str, end: date = HISTORY_END, calendar: Calendar = Calendar()
 ) -> DataFrame:
+    """Each song's best rank before ``end``; a song with one is a re-entry, not new."""
     return charts.best_rank(_repaired(spark, data_dir), end, False, calendar)
 
 
 def peak_through_week(
     spark: SparkSession, data_dir: str, end: date = HISTORY_END, calendar: Calendar = Calendar()
 ) -> DataFrame:
+    """Each song's peak: its best rank in calendar weeks up to and including ``end``."""
     return charts.best_rank(_repaired(spark, data_dir), end, True, calendar)
 
 
 def rank_movement(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Every calendar chart row with last week's rank and the unsigned size of the move."""
     return charts.rank_movement(_repaired(spark, data_dir), calendar)
 
 
 def classify_movement(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Every calendar chart row labelled UP, DOWN, STOP, RE-ENTRY or NEW."""
     return charts.classify_movement(_repaired(spark, data_dir), calendar)
 
 
@@ -108,34 +114,41 @@ def classify_movement(spark: SparkSession, data_dir: str, calendar: Calendar = C
 
 
 def duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs sharing title and label with a song of lower id (the non-survivors)."""
     return repair.duplicate_songs(read_table(spark, data_dir, "songs"))
 
 
 def count_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many songs repair will remove (one row)."""
     return repair.count_duplicate_songs(read_table(spark, data_dir, "songs"))
 
 
 def canonical_song_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song id with the surviving id of its title-and-label group."""
     return repair.canonical_song_map(read_table(spark, data_dir, "songs"))
 
 
 def repoint_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly facts with duplicates' facts moved to the survivor, before collisions are merged."""
     return repair.repoint_facts(read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "weeks_songs"))
 
 
 def colliding_song_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song-weeks that would hold two facts once duplicates point at their survivor."""
     return repair.colliding_song_weeks(
         read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "weeks_songs")
     )
 
 
 def count_facts_on_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts still attached to a non-surviving song (one row; zero after repair)."""
     return repair.count_facts_on_duplicates(
         read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "weeks_songs")
     )
 
 
 def delete_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that survive deleting non-surviving songs with their credits and facts."""
     kept = repair.delete_duplicate_songs(
         read_table(spark, data_dir, "songs"),
         read_table(spark, data_dir, "song_artist"),
@@ -158,24 +171,29 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staging row's credit text as ordered, trimmed artist tokens."""
     return normalize.split_artist_names(_staging(spark, data_dir))
 
 
 def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist table with every name first seen in staging appended (existing ids kept)."""
     return normalize.upsert_artists(_staging(spark, data_dir), read_table(spark, data_dir, "artists"))
 
 
 def upsert_record_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label table with every label first seen in staging appended (existing ids kept)."""
     return normalize.upsert_record_companies(_staging(spark, data_dir), read_table(spark, data_dir, "record_companies"))
 
 
 def extract_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One new song per staging row, its label found by exact name."""
     return normalize.extract_songs(
         _staging(spark, data_dir), read_table(spark, data_dir, "record_companies"), read_table(spark, data_dir, "songs")
     )
 
 
 def link_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One credit row per artist token of each new song, in credit order."""
     return normalize.link_song_artists(
         _staging(spark, data_dir),
         read_table(spark, data_dir, "artists"),
@@ -185,16 +203,19 @@ def link_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_weekly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weekly play-count fact per staging row, pointing at the row's new song."""
     return normalize.load_weekly_facts(
         _staging(spark, data_dir), read_table(spark, data_dir, "songs"), read_table(spark, data_dir, "weeks_songs")
     )
 
 
 def backfill_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with every week start set to six days before the week end."""
     return normalize.backfill_week_start(read_table(spark, data_dir, "weeks_songs"))
 
 
 def staging_week_lookup(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Staging rows with the calendar week that contains their date."""
     return staging_checks.staging_week_lookup(_staging(spark, data_dir), calendar)
 
 
@@ -202,30 +223,37 @@ def staging_week_lookup(spark: SparkSession, data_dir: str, calendar: Calendar =
 
 
 def validate_staging(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Staging rows to quarantine: unchartable, over declared limits, or repeats of earlier rows."""
     return staging_checks.validate_staging(_staging(spark, data_dir), calendar)
 
 
 def repeated_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows equal to an earlier row in every column but the id."""
     return staging_checks.repeated_staging_rows(_staging(spark, data_dir))
 
 
 def late_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows that arrived after rows of a later week, forcing earlier reports to be revised."""
     return staging_checks.late_staging_rows(_staging(spark, data_dir))
 
 
 def provider_rank_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows whose provider rank differs from their position by streams in the week."""
     return staging_checks.provider_rank_disagreements(_staging(spark, data_dir))
 
 
 def credit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs whose credit text differs between staging rows (repair keeps the first row's)."""
     return staging_checks.credit_variants(_staging(spark, data_dir))
 
 
 def label_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label names differing only in case or surrounding white space."""
     return staging_checks.label_name_variants(read_table(spark, data_dir, "record_companies"), _staging(spark, data_dir))
 
 
 def song_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs of one label whose titles differ only in case or surrounding white space."""
     return staging_checks.song_title_variants(read_table(spark, data_dir, "songs"))
 
 
@@ -240,30 +268,37 @@ def _all_tables(spark: SparkSession, data_dir: str, with_staging: bool = False)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated ids in the primary keys of all six tables."""
     return integrity.primary_key_violations(_all_tables(spark, data_dir, with_staging=True))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values in the unique keys: artist names, label names and song-weeks."""
     return integrity.unique_key_violations(_all_tables(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose foreign key points to no parent row."""
     return integrity.orphan_references(_all_tables(spark, data_dir))
 
 
 def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared column length (nothing is truncated)."""
     return integrity.overlong_values(_all_tables(spark, data_dir, with_staging=True))
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key, reference and length violation of the warehouse tables, in one table."""
     return integrity.warehouse_integrity_audit(read_tables(spark, data_dir))
 
 
 def delete_label_cascade(spark: SparkSession, data_dir: str, label_id: int = 1) -> DataFrame:
+    """The row ids left after deleting a label with its songs, their credits and facts."""
     return integrity.surviving_row_ids(integrity.delete_label_cascade(read_tables(spark, data_dir), label_id))
 
 
 def delete_artist_cascade(spark: SparkSession, data_dir: str, artist_id: int = 1) -> DataFrame:
+    """The row ids left after deleting an artist and its credits (songs and facts stay)."""
     return integrity.surviving_row_ids(integrity.delete_artist_cascade(read_tables(spark, data_dir), artist_id))
 
 
@@ -271,6 +306,7 @@ def delete_artist_cascade(spark: SparkSession, data_dir: str, artist_id: int = 1
 
 
 def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading does with every received file: loaded, superseded or rejected and why."""
     return exports.export_file_status(read_table(spark, data_dir, "weekly_files"))
 
 
@@ -348,64 +384,79 @@ def _report(spark: SparkSession, data_dir: str, calendar: Calendar):
 
 
 def label_week_presence(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per calendar week and label: charted songs, best rank and streams."""
     return analytics.label_week_presence(_report(spark, data_dir, calendar)[0])
 
 
 def artist_week_presence(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per calendar week and credited artist: charted songs and best rank."""
     report, tables = _report(spark, data_dir, calendar)
     return analytics.artist_week_presence(report, tables)
 
 
 def weekly_chart_summary(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per calendar week: chart size, total and missing streams and the number one song."""
     return analytics.weekly_chart_summary(_report(spark, data_dir, calendar)[0])
 
 
 def movement_counts_per_week(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per calendar week: how many songs went up, down, stayed, re-entered or were new."""
     return analytics.movement_counts_per_week(_report(spark, data_dir, calendar)[0])
 
 
 def weekly_top_10(spark: SparkSession, data_dir: str, k: int = 10, calendar: Calendar = Calendar()) -> DataFrame:
+    """The first ``k`` rows of every calendar week's report."""
     return analytics.weekly_top(_report(spark, data_dir, calendar)[0], k)
 
 
 def longest_chart_runs(spark: SparkSession, data_dir: str, top: int = 100, calendar: Calendar = Calendar()) -> DataFrame:
+    """The ``top`` songs with the longest unbroken runs of consecutive calendar weeks."""
     return analytics.longest_chart_runs(_report(spark, data_dir, calendar)[0], top, calendar)
 
 
 def reentry_gaps(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """For every re-entry, how many weeks the song had been off the chart."""
     return analytics.reentry_gaps(_report(spark, data_dir, calendar)[0])
 
 
 def song_chart_runs(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each song's chart life: first and last week, weeks charted, best rank and re-entries."""
     return analytics.song_chart_runs(_report(spark, data_dir, calendar)[0])
 
 
 def number_one_songs(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Songs that reached rank 1, with weeks held and the first week they did."""
     return analytics.number_one_songs(_report(spark, data_dir, calendar)[0])
 
 
 def approx_weekly_distinct_artists(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Approximate distinct credited artists per calendar week (HyperLogLog++ sketch)."""
     report, tables = _report(spark, data_dir, calendar)
     return analytics.approx_weekly_distinct_artists(report, tables)
 
 
 def approx_weekly_stream_quantiles(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Approximate median and 90th percentile of streams per calendar week."""
     return analytics.approx_weekly_stream_quantiles(_report(spark, data_dir, calendar)[0])
 
 
 def uncharted_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs with facts that can never chart: no known label or no known artist."""
     return analytics.uncharted_songs(_repaired(spark, data_dir))
 
 
 def missing_weeks(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Calendar weeks with no fact at all, after which every returning song re-enters."""
     return analytics.missing_weeks(read_table(spark, data_dir, "weeks_songs"), _staging(spark, data_dir), calendar)
 
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of artists credited on the same song, with how many songs they share."""
     return collaborations.artist_collaborations(_repaired(spark, data_dir))
 
 
 def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists grouped into clusters linked through chains of shared songs."""
     return collaborations.artist_collaboration_components(_repaired(spark, data_dir))
 
 
