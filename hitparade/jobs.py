@@ -429,6 +429,17 @@ def number_one_songs(spark: SparkSession, data_dir: str, calendar: Calendar = Ca
     return analytics.number_one_songs(_report(spark, data_dir, calendar)[0])
 
 
+def label_weekly_stream_share(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each label's share of its week's charted streams, its rank among labels and last week's share."""
+    return analytics.label_weekly_stream_share(_report(spark, data_dir, calendar)[0], calendar)
+
+
+def artist_chart_runs(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per credited artist: charted songs, weeks on the chart, best rank, weeks at one, first and last week."""
+    report, tables = _report(spark, data_dir, calendar)
+    return analytics.artist_chart_runs(report, tables)
+
+
 def approx_weekly_distinct_artists(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Approximate distinct credited artists per calendar week (HyperLogLog++ sketch)."""
     report, tables = _report(spark, data_dir, calendar)

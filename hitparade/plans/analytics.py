@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.calendar import Calendar
+from hitparade.operators.numbering import number_rows
 from hitparade.schemas import Tables
 
 
@@ -172,3 +173,62 @@ def missing_weeks(weeks_songs: DataFrame, staging: DataFrame, calendar: Calendar
     )
     cal = calendar.weeks(staging.sparkSession)
     return cal.join(seen, cal["end_date_week"] == seen["end_date"], "left_anti")
+
+
+def label_weekly_stream_share(report: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each label's share of its week's charted streams, its rank among the week's labels
+    and its share in the week 7 days earlier.
+
+    ``share`` is the label's streams over the week's (nulls ignored; null when the
+    week has none). Labels are ranked by streams (descending, nulls last), then
+    name, with ``number_rows`` so a week with very many labels is not one task;
+    the previous share comes from one window per label over its weeks.
+    """
+    per_label = report.groupBy("end_date", "record_company_name").agg(
+        F.count(F.lit(1)).alias("songs"), F.sum("streams").alias("streams")
+    )
+    week_totals = per_label.groupBy("end_date").agg(F.sum("streams").alias("week_streams"))
+    shares = per_label.join(week_totals, "end_date", "inner").withColumn(
+        "share",
+        F.when(F.col("week_streams") > 0, F.col("streams").cast("double") / F.col("week_streams").cast("double")),
+    )
+    ranked = number_rows(
+        shares,
+        [F.col("streams").desc_nulls_last(), F.col("record_company_name").asc_nulls_first()],
+        partition_by=["end_date"],
+        name="label_rank",
+    )
+    by_label = Window.partitionBy("record_company_name").orderBy("_day").rangeBetween(-7, -7)
+    with_previous = ranked.withColumn("_day", calendar.day_index("end_date")).withColumn(
+        "previous_share", F.max("share").over(by_label)
+    )
+    return with_previous.select(
+        "end_date", "record_company_name", "songs", "streams", "week_streams", "share", "label_rank", "previous_share"
+    )
+
+
+def artist_chart_runs(report: DataFrame, tables: Tables) -> DataFrame:
+    """Per credited artist: charted songs, weeks with at least one song on the chart,
+    best rank, weeks at number one, and first and last charted week.
+
+    Rows are first reduced to one per artist and week (partially aggregated),
+    so an artist credited on a large share of the chart is never one huge group.
+    """
+    credited = report.select("end_date", "song_id", "rank").join(song_artist_ids(tables), "song_id", "inner")
+    per_week = credited.groupBy("artist_id", "end_date").agg(F.min("rank").alias("best_rank"))
+    weekly = per_week.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        F.min("best_rank").alias("best_rank"),
+        F.count_if(F.col("best_rank") == 1).alias("weeks_at_one"),
+        F.min("end_date").alias("first_week"),
+        F.max("end_date").alias("last_week"),
+    )
+    songs = (
+        credited.select("artist_id", "song_id").distinct().groupBy("artist_id").agg(F.count(F.lit(1)).alias("songs"))
+    )
+    names = tables.artists.groupBy(F.col("id").alias("artist_id")).agg(F.min("name").alias("artist_name"))
+    return (
+        weekly.join(songs, "artist_id", "inner")
+        .join(names, "artist_id", "inner")
+        .select("artist_id", "artist_name", "songs", "weeks", "best_rank", "weeks_at_one", "first_week", "last_week")
+    )

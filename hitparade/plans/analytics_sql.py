@@ -149,3 +149,47 @@ SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS songs
 FROM credited a JOIN credited b ON a.song_id = b.song_id AND a.artist_id < b.artist_id
 GROUP BY 1, 2
 """
+
+# Label shares: ranks by a correlated count, last week's share by a self-join.
+LABEL_WEEKLY_STREAM_SHARE = (
+    _REPORT
+    + """,
+per_label AS (
+    SELECT end_date, record_company_name, count(*) AS songs, sum(streams) AS streams
+    FROM report GROUP BY end_date, record_company_name
+),
+totals AS (SELECT end_date, sum(streams) AS week_streams FROM per_label GROUP BY end_date),
+shares AS (
+    SELECT p.*, t.week_streams,
+           CASE WHEN t.week_streams > 0 THEN p.streams::DOUBLE / t.week_streams::DOUBLE END AS share
+    FROM per_label p JOIN totals t USING (end_date)
+)
+SELECT s.end_date, s.record_company_name, s.songs, s.streams, s.week_streams, s.share,
+       (SELECT count(*) FROM shares o WHERE o.end_date = s.end_date AND (
+            (o.streams IS NOT NULL AND s.streams IS NULL)
+            OR (o.streams > s.streams)
+            OR (o.streams IS NOT DISTINCT FROM s.streams AND (
+                (o.record_company_name IS NULL AND s.record_company_name IS NOT NULL)
+                OR o.record_company_name < s.record_company_name)))) + 1 AS label_rank,
+       (SELECT max(p.share) FROM shares p
+        WHERE p.record_company_name IS NOT DISTINCT FROM s.record_company_name
+          AND p.end_date = s.end_date - 7) AS previous_share
+FROM shares s
+"""
+)
+
+ARTIST_CHART_RUNS = (
+    _REPORT
+    + """,
+credited AS (
+    SELECT DISTINCT sa.song_id, sa.artist_id FROM song_artist sa
+    WHERE sa.artist_id IN (SELECT id FROM artists)
+),
+rows AS (SELECT r.end_date, r.song_id, r.rank, c.artist_id FROM report r JOIN credited c ON c.song_id = r.song_id)
+SELECT artist_id, (SELECT min(a.name) FROM artists a WHERE a.id = rows.artist_id) AS artist_name,
+       count(DISTINCT song_id) AS songs, count(DISTINCT end_date) AS weeks, min(rank) AS best_rank,
+       count(DISTINCT end_date) FILTER (WHERE rank = 1) AS weeks_at_one,
+       min(end_date) AS first_week, max(end_date) AS last_week
+FROM rows GROUP BY artist_id
+"""
+)

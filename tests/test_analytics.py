@@ -14,6 +14,8 @@ CASES = [
     ("reentry_gaps", analytics_sql.REENTRY_GAPS),
     ("song_chart_runs", analytics_sql.SONG_CHART_RUNS),
     ("number_one_songs", analytics_sql.NUMBER_ONE_SONGS),
+    ("label_weekly_stream_share", analytics_sql.LABEL_WEEKLY_STREAM_SHARE),
+    ("artist_chart_runs", analytics_sql.ARTIST_CHART_RUNS),
     ("uncharted_songs", analytics_sql.UNCHARTED_SONGS),
     ("missing_weeks", analytics_sql.MISSING_WEEKS),
 ]
