@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "hitparade", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, UI off."""
+    """A session with the settings the jobs assume: UTC, AQE on, UI off, checkpoints cleaned."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -18,6 +18,9 @@ def build_session(app_name: str = "hitparade", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
+        # Numbering and graph rounds checkpoint to the shared folder; let Spark delete
+        # those files once the checkpointed data is no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
