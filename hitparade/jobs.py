@@ -440,6 +440,11 @@ def artist_chart_runs(spark: SparkSession, data_dir: str, calendar: Calendar = C
     return analytics.artist_chart_runs(report, tables)
 
 
+def song_streams_growth(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Week-over-week stream change of every song that charted in consecutive calendar weeks."""
+    return analytics.song_streams_growth(_report(spark, data_dir, calendar)[0], calendar)
+
+
 def approx_weekly_distinct_artists(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Approximate distinct credited artists per calendar week (HyperLogLog++ sketch)."""
     report, tables = _report(spark, data_dir, calendar)

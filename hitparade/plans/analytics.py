@@ -232,3 +232,30 @@ def artist_chart_runs(report: DataFrame, tables: Tables) -> DataFrame:
         .join(names, "artist_id", "inner")
         .select("artist_id", "artist_name", "songs", "weeks", "best_rank", "weeks_at_one", "first_week", "last_week")
     )
+
+
+def song_streams_growth(report: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Every chart row of a song that also charted the week before, with that week's
+    streams, the change and the ratio (null when a side is null or last week's is 0).
+
+    One window per song over its weeks (a song has at most one row per week).
+    """
+    by_song = Window.partitionBy("song_id").orderBy("_day").rangeBetween(-7, -7)
+    rows = report.select("end_date", "song_id", "rank", "streams").withColumn(
+        "_day", calendar.day_index("end_date")
+    )
+    with_previous = rows.withColumn("_charted_before", F.count(F.lit(1)).over(by_song)).withColumn(
+        "previous_streams", F.max("streams").over(by_song)
+    )
+    return with_previous.where(F.col("_charted_before") > 0).select(
+        "end_date",
+        "song_id",
+        "rank",
+        "streams",
+        "previous_streams",
+        (F.col("streams") - F.col("previous_streams")).alias("streams_change"),
+        F.when(
+            F.col("previous_streams") != 0,
+            F.col("streams").cast("double") / F.col("previous_streams").cast("double"),
+        ).alias("streams_ratio"),
+    )

@@ -193,3 +193,13 @@ SELECT artist_id, (SELECT min(a.name) FROM artists a WHERE a.id = rows.artist_id
 FROM rows GROUP BY artist_id
 """
 )
+
+SONG_STREAMS_GROWTH = (
+    _REPORT
+    + """
+SELECT r.end_date, r.song_id, r.rank, r.streams, p.streams AS previous_streams,
+       r.streams - p.streams AS streams_change,
+       CASE WHEN p.streams <> 0 THEN r.streams::DOUBLE / p.streams::DOUBLE END AS streams_ratio
+FROM report r JOIN report p ON p.song_id = r.song_id AND p.end_date = r.end_date - 7
+"""
+)

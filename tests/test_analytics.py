@@ -16,6 +16,7 @@ CASES = [
     ("number_one_songs", analytics_sql.NUMBER_ONE_SONGS),
     ("label_weekly_stream_share", analytics_sql.LABEL_WEEKLY_STREAM_SHARE),
     ("artist_chart_runs", analytics_sql.ARTIST_CHART_RUNS),
+    ("song_streams_growth", analytics_sql.SONG_STREAMS_GROWTH),
     ("uncharted_songs", analytics_sql.UNCHARTED_SONGS),
     ("missing_weeks", analytics_sql.MISSING_WEEKS),
 ]
