@@ -2,8 +2,9 @@
 
 Every step writes its result once under ``<root>/runs/<run_id>/`` (skipped when
 a complete copy is already there), so a stopped run restarts where it was and
-never appends a row twice. The final tables become a snapshot and ``CURRENT``
-moves to it only after all five are written; readers never see a partial one.
+never appends a row twice. The final tables are written once, directly as
+snapshot ``<run_id>``; ``CURRENT`` moves to it only after all five are written
+and audited, so readers never see a partial one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from hitparade.operators import integrity, normalize, repair
 from hitparade.plans import charts
 from hitparade.schemas import STAGING, Tables
 from hitparade.sources import exports
-from hitparade.sources.warehouse import publish_snapshot, write_table_once
+from hitparade.sources.warehouse import make_current, write_snapshot, write_table_once
 
 
 def materializer(spark: SparkSession, base: str) -> Callable[[str, DataFrame], DataFrame]:
@@ -116,14 +117,14 @@ def publish_warehouse(
     combined = normalise_persisted(all_staging, tables, keep)
     backfilled = combined.with_(weeks_songs=normalize.backfill_week_start(combined.weeks_songs))
     repaired = repair.repair_duplicate_songs(backfilled)
-    final = Tables(**{name: keep(f"final_{name}", df) for name, df in repaired.as_dict().items()})
+    # The repaired tables are written once, straight into the (not yet current)
+    # snapshot; the audit reads them there and CURRENT moves only afterwards.
+    final = write_snapshot(spark, root, run_id, repaired.as_dict(), partition_by={"weeks_songs": ["end_date"]})
     audit = keep("audit", integrity.warehouse_integrity_audit(final))
     if require_clean and integrity.blocking_violations(audit).limit(1).count() > 0:
         raise ValueError(f"publish blocked: key violations recorded in {root}/runs/{run_id}/audit")
-    published = publish_snapshot(
-        spark, root, run_id, final.as_dict(), partition_by={"weeks_songs": ["end_date"]}
-    )
-    return Published(tables=published, exports=load, snapshot_id=run_id)
+    make_current(spark, root, run_id)
+    return Published(tables=final, exports=load, snapshot_id=run_id)
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

@@ -89,18 +89,34 @@ def write_table_once(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def publish_snapshot(
+def write_snapshot(
     spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], partition_by: dict | None = None
 ) -> Tables:
-    """Write ``tables`` as snapshot ``snapshot_id`` under ``root`` and make it current."""
+    """Write ``tables`` as snapshot ``snapshot_id`` under ``root`` without making it current.
+
+    Tables already complete there are kept, so a stopped run writes only the rest.
+    """
     partition_by = partition_by or {}
     base = f"{root.rstrip('/')}/snapshots/{snapshot_id}"
     for name, df in tables.items():
         write_table_once(df, f"{base}/{name}", partition_by.get(name))
-    write_text(spark, f"{root.rstrip('/')}/CURRENT", snapshot_id)
     return read_snapshot(spark, root, snapshot_id)
 
 
+def make_current(spark: SparkSession, root: str, snapshot_id: str) -> None:
+    """Point ``CURRENT`` at a completely written snapshot."""
+    write_text(spark, f"{root.rstrip('/')}/CURRENT", snapshot_id)
+
+
+def publish_snapshot(
+    spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], partition_by: dict | None = None
+) -> Tables:
+    """Write ``tables`` as snapshot ``snapshot_id`` under ``root`` and make it current."""
+    written = write_snapshot(spark, root, snapshot_id, tables, partition_by)
+    make_current(spark, root, snapshot_id)
+    return written
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     text = read_text(spark, f"{root.rstrip('/')}/CURRENT")
     return text.strip() if text else None
