@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the integrity checks and cascades, over the raw tables as views."""
+"""SQL (DuckDB dialect) stating the expected result of the integrity checks and cascades, over the raw tables as views."""
 
 _PK_PARTS = []
 for _t in ["record_companies", "artists", "songs", "song_artist", "weeks_songs", "weekly_tops"]:

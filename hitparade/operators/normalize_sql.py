@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the normalisation jobs, over the raw tables as views."""
+"""SQL (DuckDB dialect) stating the expected result of the normalisation jobs, over the raw tables as views."""
 
 TOKENS_CTE = """
 tokens AS (

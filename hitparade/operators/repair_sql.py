@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the duplicate-repair jobs, over the raw tables as views."""
+"""SQL (DuckDB dialect) stating the expected result of the duplicate-repair jobs, over the raw tables as views."""
 
 SURVIVORS_CTE = """
 firsts AS (

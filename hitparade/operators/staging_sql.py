@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging checks, over the raw tables as views."""
+"""SQL (DuckDB dialect) stating the expected result of the staging checks, over the raw tables as views."""
 
 CALENDAR_CTE = """
 calendar AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report analytics, over the raw tables as views."""
+"""SQL (DuckDB dialect) stating the expected result of the report analytics, over the raw tables as views."""
 
 from hitparade.plans.charts_sql import CHART_REPORT_ALL_WEEKS, REPAIRED_CHART_CTES
 

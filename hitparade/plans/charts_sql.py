@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chart jobs, over the raw tables as views.
+"""SQL (DuckDB dialect) stating the expected result of the chart jobs, over the raw tables as views.
 
 These are written with plain joins and correlated subqueries, independent of
 the window and numbering plans the jobs use, and serve as test oracles.

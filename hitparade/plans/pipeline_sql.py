@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the published facts, given staging as ``weekly_tops``.
+"""SQL (DuckDB dialect) stating the expected result of the published facts, given staging as ``weekly_tops``.
 
 With ``weekly_tops`` holding all staging rows (the staging table plus the rows
 accepted from exports), this states what the publish step leaves in

@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_analytics_match_reference_sql(spark, duck, small_dir, name, sql):
+def test_analytics_match_expected_sql(spark, duck, small_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, small_dir), duck, sql)
 
 

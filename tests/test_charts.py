@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_chart_job_matches_reference_sql(spark, duck, small_dir, name, sql):
+def test_chart_job_matches_expected_sql(spark, duck, small_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, small_dir), duck, sql)

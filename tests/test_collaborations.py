@@ -5,7 +5,7 @@ from hitparade.plans import analytics_sql
 from tests.rows import assert_same
 
 
-def test_collaborations_match_reference_sql(spark, duck, small_dir):
+def test_collaborations_match_expected_sql(spark, duck, small_dir):
     assert_same(jobs.artist_collaborations(spark, small_dir), duck, analytics_sql.ARTIST_COLLABORATIONS)
 
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, run on the small tables with nulls, repeats and repeated keys."""
+"""Every job with expected SQL, run on the small tables with nulls, repeats and repeated keys."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""The refresh pipeline against reference SQL, resumption and the SQL entry points."""
+"""The refresh pipeline against expected SQL, resumption and the SQL entry points."""
 
 import tempfile
 
@@ -22,7 +22,7 @@ def _duck_with_staging(small_dir, staging_arrow):
     return con
 
 
-def test_publish_matches_reference_and_resumes(spark, small_dir):
+def test_publish_matches_expected_sql_and_resumes(spark, small_dir):
     tables = read_tables(spark, small_dir)
     staging = read_table(spark, small_dir, "weekly_tops")
     files = read_table(spark, small_dir, "weekly_files")
