@@ -18,7 +18,8 @@ import html as entities
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,17 +109,20 @@ def read_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _places(names: tuple[str, ...] | list[str], size: int) -> list[int]:
-    return [zlib.crc32(n.encode()) % size for n in names]
+@lru_cache(10_000)
+def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    x = np.zeros(INPUT, np.float32)
+    pieces = {p for name in path for p in (name, *re.split(r"[-_]+", name))}
+    x[[zlib.crc32(p.encode()) % PATH_SIZE for p in pieces - {"html", "body"}]] = 1
+    return x
 
 
 def block_vector(block: Block) -> np.ndarray:
-    x = np.zeros(INPUT, np.float32)
-    pieces = {p for name in block.path for p in (name, *re.split(r"[-_]+", name))}
-    x[_places(sorted(pieces - {"html", "body"}), PATH_SIZE)] = 1
-    words = block.text[:200].lower().split()[:20]
-    for k in _places(words, WORD_SIZE):
-        x[PATH_SIZE + k] += 1 / len(words)
+    """Hashed names on the tag path, hashed first words, and the shape of the text."""
+    x = _path_vector(block.path).copy()
+    words = block.text[:100].lower().encode().split()[:10]
+    for word in words:
+        x[PATH_SIZE + zlib.crc32(word) % WORD_SIZE] += 1 / len(words)
     size = len(block.text)
     x[-SHAPE_SIZE:] = (np.log1p(size) / 6, block.linked, block.text[-1:] in ".!?", size < 30, 1)
     return x
@@ -144,20 +148,20 @@ def _cell(x: np.ndarray, w: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, l
 
 
 def _cell_gradient(x: np.ndarray, w: np.ndarray, saved: list, above: np.ndarray) -> np.ndarray:
-    grad = np.zeros_like(w)
+    before = np.array([state[0] for state in saved])
+    deltas = np.zeros((len(x), x.shape[1], w.shape[1]), np.float32)
     dh = dc = np.zeros_like(above[0])
     for t in reversed(range(len(x))):
-        h, c, i, f, o, new, m = saved[t]
+        _, c, i, f, o, new, m = saved[t]
         dh = dh + above[t]
         squashed = np.tanh(f * c + i * new)
         own = m * dh
         d = m * dc + own * o * (1 - squashed**2)
         dz = np.hstack([d * new * i * (1 - i), d * c * f * (1 - f), own * squashed * o * (1 - o), d * i * (1 - new**2)])
-        grad[:INPUT] += x[t].T @ dz
-        grad[INPUT:] += h.T @ dz
+        deltas[t] = dz
         dh = (1 - m) * dh + dz @ w[INPUT:].T
         dc = (1 - m) * dc + d * f
-    return grad
+    return np.vstack([np.tensordot(a, deltas, ([0, 1], [0, 1])) for a in (x, before)])
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +179,7 @@ def _forward(x: np.ndarray, mask: np.ndarray, w: list[np.ndarray]):
     return both, 1 / (1 + np.exp(-(both @ w[2][:-1] + w[2][-1]))), saved, saved_back
 
 
-def fit(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, batch: int = 32, rate: float = 0.01) -> list[np.ndarray]:
+def fit(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, batch: int = 48, rate: float = 0.015) -> list[np.ndarray]:
     """Train on ``(block vectors, labels)`` of pages, by Adam on the cross-entropy of all blocks."""
     rng = np.random.default_rng(2)
     w = [(rng.standard_normal((INPUT + HIDDEN, 4 * HIDDEN)) * 0.1).astype(np.float32) for _ in range(2)]
@@ -222,7 +226,10 @@ def _varied(blocks: list[Block], labels: list[int], others: list[str], rng: np.r
             names[-1] = str(rng.choice({"p": ["p", "p", "p", "div", "li", "blockquote"], "h1": ["h1", "h2", "h3"]}.get(names[-1], [names[-1]])))
         return tuple(names)
 
-    out = [(replace(b, path=renamed(b.path, y)), y) for b, y in zip(blocks, labels)]
+    def shortened(text: str) -> str:
+        return text if rng.random() < 0.6 else " ".join(text.split()[: int(rng.integers(2, 14))])
+
+    out = [(Block(renamed(b.path, y), shortened(b.text), b.linked), y) for b, y in zip(blocks, labels)]
     whole = next((b.path for b, y in out if y), ("div",))
     article = whole[: whole.index(chosen["article"]) + 1] if chosen["article"] in whole else whole[:1]
     for part in rng.permutation([p for p in PARTS if p != "article"])[: int(rng.integers(2, 6))]:
@@ -235,7 +242,7 @@ def _varied(blocks: list[Block], labels: list[int], others: list[str], rng: np.r
     return [b for b, _ in out], [y for _, y in out]
 
 
-def train_block_labeller(pages: DataFrame, html: str = "html", most: int = 400, longest: int = 20_000, variants: int = 3) -> list[np.ndarray]:
+def train_block_labeller(pages: DataFrame, html: str = "html", most: int = 200, longest: int = 6_000, variants: int = 4) -> list[np.ndarray]:
     """Fit on at most ``most`` pages, chosen by hash, none over ``longest`` characters, and ``variants`` of each."""
     some = pages.select(F.col(html).alias("h")).where(F.length("h").between(1, longest))
     read = [read_blocks(r.h) for r in some.orderBy(F.xxhash64("h"), "h").limit(most).collect()]
