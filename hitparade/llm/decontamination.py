@@ -138,6 +138,7 @@ def find_contamination(
         .toDF("_key", "_place", "_window", "_slots")
     )
     matched = hits.join(items, "_window").withColumn("_shift", F.col("_place") - F.col("_item_place"))
+    matched = matched.checkpoint()  # used twice, and only a small part of the documents' windows
     run = ["_key", "_item", "_shift"]
     pairs = matched.select(*run, F.explode(F.arrays_zip("_item_slots", "_slots")).alias("_p")).where("_p._item_slots != 0")
     values = pairs.groupBy(*run, F.col("_p._item_slots").alias("_value")).agg(

@@ -74,13 +74,15 @@ def write_sequences(
     pieces.withColumnRenamed("key", key).hint("rebalance", "length").write.partitionBy("length").parquet(path)
 
 
-def read_sequences(spark: SparkSession, path: str) -> DataFrame:
+def read_sequences(spark: SparkSession, path: str, key: str = "doc_id", key_type: str = "long") -> DataFrame:
     """The stored sequences, numbered bucket by bucket from 0 by their place in the files.
 
+    An empty collection has no files to take the key's name and type from, so they are given.
     Only one row per file is needed to number them. ``offset`` is a piece's
     place in its sequence, always 0 as each sequence is one piece.
     """
-    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    stored = spark.read.schema(f"`{key}` {key_type}, start long, doc_tokens long, tokens array<int>, length int").parquet(path)
+    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = rows.groupBy("length", "_file").agg(F.count(F.lit(1)).alias("_rows"))
     ahead = Window.orderBy("length", "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_before"))

@@ -32,7 +32,7 @@ class WordEncoder(dict):
     ``size`` pieces bound the memory and keep frequent pieces.
     """
 
-    def __init__(self, definition: str, size: int = 300_000) -> None:
+    def __init__(self, definition: str, size: int = 120_000) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()

@@ -49,8 +49,8 @@ class ToxicityModel:
 def _prepared(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased bytes with one marker for white space, and where the words end.
 
-    White space between single characters does not end a word, so a word spelt
-    out with spaces stays together.
+    White space between single characters is left out, so a word spelt out with
+    spaces is whole again.
     """
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8).copy()
     white = WHITE[data]
@@ -59,7 +59,7 @@ def _prepared(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     single[1:-1] = white[:-2] & ~white[1:-1] & white[2:]
     joint = np.zeros(len(data), bool)
     joint[1:-1] = white[1:-1] & single[:-2] & single[2:]
-    return data, white & ~joint
+    return data[~joint], white[~joint]
 
 
 def _triples(data: np.ndarray, ends: np.ndarray):
@@ -117,9 +117,9 @@ def _worst(texts: list[bytes], weights: np.ndarray, most: int) -> list[list[byte
     out = []
     for text in texts:
         scores, starts, sizes = word_scores(text, weights)
-        spaced = b" " + text.lower()
+        data = _prepared(text)[0]
         best = np.argsort(-scores, kind="stable")[:most]
-        out.append([spaced[starts[k] : starts[k] + sizes[k]] for k in best])
+        out.append([data[starts[k] : starts[k] + sizes[k]].tobytes() for k in best])
     return out
 
 
@@ -195,14 +195,17 @@ def fit(toxic: list[bytes], clean: list[bytes], landmarks: int = 192, rounds: in
 
 
 def _calibration(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """The cut between the classes with the fewest errors, in the middle of its gap, and a slope for scores."""
+    """The cut between the classes with the fewest errors, and a slope for scores.
+
+    It lies nearer to the clean texts in its gap, since disguised words score lower than plain ones.
+    """
     order = np.argsort(x)
     x, y = x[order], y[order]
     errors = np.concatenate(([0], np.cumsum(y))) + np.concatenate((np.cumsum((1 - y)[::-1])[::-1], [0]))
     best = np.flatnonzero(errors == errors.min())
     padded = np.concatenate(([x[0] - 1], x, [x[-1] + 1]))
     k = max(best, key=lambda k: padded[k + 1] - padded[k])
-    return 4.0, float((padded[k] + padded[k + 1]) / 2)
+    return 4.0, float(0.7 * padded[k] + 0.3 * padded[k + 1])
 
 
 def score_text(text: bytes, model: ToxicityModel) -> float:
