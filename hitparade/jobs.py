@@ -16,11 +16,12 @@ from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.operators import staging as staging_checks
 from hitparade.plans import analytics, charts, collaborations, forecast, pipeline, sql_functions
+from hitparade.schemas import WAREHOUSE_SCHEMAS
 from hitparade.session import work_path
 from hitparade.streaming import chart_report as chart_report_stream
 from hitparade.streaming import staging_validation, weekly_ingest
 from hitparade.sources import exports
-from hitparade.sources.warehouse import read_table, read_tables
+from hitparade.sources.warehouse import files_digest, read_table, read_tables
 
 REPORT_WEEK = (date(2023, 6, 2), date(2023, 6, 8))
 HISTORY_END = date(2023, 6, 8)
@@ -321,11 +322,14 @@ def normalise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Work folder and run id for refreshing the tables in ``data_dir``.
 
-    Both derive from the input location, so rerunning the same refresh
-    resumes it instead of starting another.
+    The folder derives from the input location and the run id from the input
+    files themselves: rerunning a refresh resumes it, and changed or added
+    files start a new run.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, "warehouse", digest), f"refresh-{digest}"
+    names = ["weekly_tops", "weekly_files", *WAREHOUSE_SCHEMAS]
+    state = files_digest([read_table(spark, data_dir, name) for name in names])
+    return work_path(spark, "warehouse", digest), f"refresh-{state}"
 
 
 def load_weekly_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,20 @@ from hitparade.operators import integrity, normalize, repair
 from hitparade.plans import charts
 from hitparade.schemas import STAGING, Tables
 from hitparade.sources import exports
-from hitparade.sources.warehouse import make_current, write_snapshot, write_table_once
+from hitparade.sources.warehouse import make_current, path_exists, write_snapshot, write_table_once
 
 
-def materializer(spark: SparkSession, base: str) -> Callable[[str, DataFrame], DataFrame]:
-    """A function writing a DataFrame once to ``base/<name>`` and reading it back."""
+def materializer(spark: SparkSession, base: str) -> Callable[[str, Callable[[], DataFrame]], DataFrame]:
+    """A function writing a step's DataFrame once to ``base/<name>`` and reading it back.
 
-    def materialize(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    The step is given as a function, which is not called when its table is complete.
+    """
+
+    def materialize(name: str, step: Callable[[], DataFrame]) -> DataFrame:
         path = f"{base}/{name}"
-        write_table_once(df, path, partition_by)
-        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write_table_once(step(), path)
+        return spark.read.parquet(path)
 
     return materialize
 
@@ -48,30 +52,31 @@ def load_exports(spark: SparkSession, files: DataFrame, staging: DataFrame, root
     are written once per run, so a rerun after a stop loads no file twice.
     """
     keep = materializer(spark, f"{root}/runs/{run_id}")
-    status = keep("load_log", exports.export_file_status(files))
+    status = keep("load_log", lambda: exports.export_file_status(files))
     rejected = status.where(F.col("status") == "rejected")
     quarantine = keep(
         "quarantine",
-        files.join(rejected.select("file_id", "reason", "bad_line"), "file_id", "inner").select(
+        lambda: files.join(rejected.select("file_id", "reason", "bad_line"), "file_id", "inner").select(
             "file_id", "file_name", "received_at", "reason", "bad_line", "content"
         ),
     )
-    accepted = keep("accepted_exports", exports.load_weekly_exports(files, staging))
+    accepted = keep("accepted_exports", lambda: exports.load_weekly_exports(files, staging))
     return ExportLoad(accepted=accepted, status=status, quarantine=quarantine)
 
 
 def normalise_persisted(staging: DataFrame, tables: Tables, keep) -> Tables:
     """``normalize.normalise_staging`` with its shared intermediate results written once."""
-    labels = keep("record_companies", normalize.upsert_record_companies(staging, tables.record_companies))
-    artists = keep("artists", normalize.upsert_artists(staging, tables.artists))
-    result = normalize.normalise_staging(staging, tables, labels=labels, artists=artists)
-    rows = keep("normalised_rows", result.rows)
+    labels = keep("record_companies", lambda: normalize.upsert_record_companies(staging, tables.record_companies))
+    artists = keep("artists", lambda: normalize.upsert_artists(staging, tables.artists))
+    rows = keep(
+        "normalised_rows", lambda: normalize.normalise_staging(staging, tables, labels=labels, artists=artists).rows
+    )
     new_songs = rows.select(F.col("song_id").alias("id"), "track_name", "record_company_id")
     new_facts = rows.select(F.col("fact_id").alias("id"), "song_id", "start_date", "end_date", "streams")
     credit_rows = rows.select("staging_id", "song_id", F.posexplode("artist_ids").alias("pos", "artist_id"))
     new_credits = keep(
         "new_credits",
-        normalize.number_rows(
+        lambda: normalize.number_rows(
             credit_rows, ["staging_id", "pos"], name="id", start=normalize.next_id(tables.song_artist)
         ).select("id", "song_id", "artist_id"),
     )
@@ -120,7 +125,7 @@ def publish_warehouse(
     # The repaired tables are written once, straight into the (not yet current)
     # snapshot; the audit reads them there and CURRENT moves only afterwards.
     final = write_snapshot(spark, root, run_id, repaired.as_dict(), partition_by={"weeks_songs": ["end_date"]})
-    audit = keep("audit", integrity.warehouse_integrity_audit(final))
+    audit = keep("audit", lambda: integrity.warehouse_integrity_audit(final))
     if require_clean and integrity.blocking_violations(audit).limit(1).count() > 0:
         raise ValueError(f"publish blocked: key violations recorded in {root}/runs/{run_id}/audit")
     make_current(spark, root, run_id)

@@ -9,7 +9,8 @@ they lie.
 
 Rules: one header line, then ten fields by position; text is not trimmed; an
 empty field, quoted or not, is null; a file with any line that has not ten
-fields, or whose integer or date field does not parse, is rejected whole. Of
+fields (a blank line, text after a closing quote and a quote never closed
+included), or whose integer or date field does not parse, is rejected whole. Of
 several copies of one ``file_name`` only the latest (``received_at``, then
 ``file_id``) counts.
 """
@@ -23,10 +24,12 @@ from hitparade.operators.numbering import next_id, number_rows
 from hitparade.schemas import EXPORT_COLUMNS, STAGING
 
 # A record: runs of unquoted characters other than LF, or quoted sections
-# (doubled quotes inside), up to an LF or the end of the content.
-RECORD_PATTERN = r'((?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+")*+)(?:\n|$)'
-# A field: a quoted section or a run of characters other than comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# (doubled quotes inside), up to an LF or the end of the content. A quote that
+# is never closed runs to the end, where its record fails the field check.
+RECORD_PATTERN = r'((?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+(?:"|\z))*+)(?:\n|\z)'
+# A field with the comma before it: a quoted section or characters other than
+# comma and quote, followed by a comma or the record's end.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)(?=,|\z)'
 
 INT_FIELDS = {"rank": "int", "peak_rank": "int", "previous_rank": "int", "weeks_on_chart": "int", "streams": "bigint"}
 
@@ -57,7 +60,7 @@ def _typed(record: Column) -> Column:
     any_bad = bad[0]
     for b in bad[1:]:
         any_bad = any_bad | b
-    problem = F.when(F.size(fields) != len(EXPORT_COLUMNS), F.lit("field_count")).when(any_bad, F.lit("bad_value"))
+    problem = F.when(~record["whole"] | (F.size(fields) != len(EXPORT_COLUMNS)), F.lit("field_count")).when(any_bad, F.lit("bad_value"))
     return F.struct(record["line"].alias("line"), *values, problem.alias("problem"))
 
 
@@ -69,18 +72,20 @@ def parsed_files(files: DataFrame) -> DataFrame:
     expression on the file's row, so each step runs once per record and the
     content never leaves the task that read it.
     """
-    raw = F.transform(
-        F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 1),
-        lambda record, idx: F.struct(idx.cast("long").alias("line"), record.alias("text")),
-    )
-    data = F.filter(raw, lambda r: (r["line"] >= 1) & (r["text"] != F.lit("")))
-    split = F.transform(
-        data,
-        lambda r: F.struct(
-            r["line"].alias("line"),
-            F.transform(F.regexp_extract_all(r["text"], F.lit(FIELD_PATTERN), 1), _unquote).alias("fields"),
-        ),
-    )
+    pieces = F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 1)
+    # The first piece is the header; the last is the empty one after the final record.
+    data = F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
+
+    def cut(record: Column, index: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+        used = F.aggregate(found, F.lit(0), lambda total, field: total + F.length(field) + 1)
+        return F.struct(
+            (index + 1).cast("long").alias("line"),
+            (used == F.length(record) + 1).alias("whole"),
+            F.transform(found, _unquote).alias("fields"),
+        )
+
+    split = F.transform(data, cut)
     return files.select("file_id", "file_name", "received_at", F.transform(split, _typed).alias("records"))
 
 

@@ -13,6 +13,9 @@ and writes only the rest.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +44,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster file system (overwriting)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _jvm_fs(spark, path)
-    out = fs.create(hpath, True)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def files_digest(tables: list[DataFrame]) -> str:
+    """A digest of the files behind ``tables``: their paths, sizes and modification times."""
+    parts = []
+    for df in tables:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()))
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the cluster file system.
+
+    It is written beside ``path`` and renamed over it, so readers see the old or
+    the new text and never an empty file.
+    """
+    _, hpath, jvm = _jvm_fs(spark, path)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    fs, written, _ = _jvm_fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(written, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(written, hpath, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

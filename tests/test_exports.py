@@ -23,7 +23,6 @@ def model(files):
     status, accepted = [], []
     for f in sorted(files, key=lambda f: (f["received_at"], f["file_id"])):
         records = list(csv.reader(io.StringIO(f["content"], newline="")))[1:]
-        records = [r for r in records if r != []]
         first_bad, rows = None, []
         for i, rec in enumerate(records, start=1):
             problem = None
@@ -141,3 +140,34 @@ def test_export_files_read_from_storage(spark, tmp_path):
     rows = exports.load_weekly_exports(files, spark.range(0).toDF("id")).orderBy("id").collect()
     assert [r.track_name for r in rows] == ["two\nlines", "Beta"]
     assert rows[0].artist_names == "Ana, Bo" and rows[0].id == 1
+
+
+def test_malformed_lines_reject_the_file(spark):
+    # Deliberately corrupted lines, made up for the test; the last file only lacks a rank.
+    fine = "1,track:a,Ana,Alpha,North,1,,1,900,2026-10-01"
+    bad = [
+        [fine.replace("Ana", '"Ana"x'), fine],
+        [fine, '"' + fine],
+        [fine, "", fine],
+        [fine, "", "1,2,3"],
+        [fine, fine.replace("North", '"North')],
+        [fine, ""],
+    ]
+    lines = [*bad, [fine[1:], fine]]
+    files = [
+        dict(file_id=k, file_name=f"f{k}.csv", received_at=datetime(2026, 10, 2), content="\n".join([HEADER, *rows]) + "\n")
+        for k, rows in enumerate(lines)
+    ]
+    status = {r.file_id: r for r in exports.export_file_status(_rows_of(spark, files)).collect()}
+    got = [(status[k].status, status[k].reason, status[k].bad_line, status[k].data_lines) for k in range(len(lines))]
+    assert got == [
+        ("rejected", "field_count", 1, 2),
+        ("rejected", "field_count", 2, 2),
+        ("rejected", "field_count", 2, 3),
+        ("rejected", "field_count", 2, 3),
+        ("rejected", "field_count", 2, 2),
+        ("rejected", "field_count", 2, 2),
+        ("loaded", None, None, 2),
+    ]
+    loaded = exports.load_weekly_exports(_rows_of(spark, files), spark.range(0).toDF("id")).orderBy("id").collect()
+    assert [r["rank"] for r in loaded] == [None, 1]

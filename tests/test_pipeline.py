@@ -1,5 +1,6 @@
 """The refresh pipeline against expected SQL, resumption and the SQL entry points."""
 
+import shutil
 import tempfile
 
 import duckdb
@@ -74,3 +75,27 @@ def test_sql_functions_equal_jobs(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM chart_weeks").first()[0] == 261
     assert spark.sql("SELECT * FROM chart_report_full(DATE '2023-06-03', DATE '2023-06-09')").count() == 0
     assert charts.chart_report_for_week(tables, *jobs.REPORT_WEEK).count() > 0
+
+
+def test_a_refresh_sees_files_added_since(spark, small_dir, tmp_path):
+    for name in TABLES:
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        shutil.copy(f"{small_dir}/{name}.parquet", folder / "part-0.parquet")
+    files = read_table(spark, small_dir, "weekly_files").toPandas().sort_values("file_id")
+    target = tmp_path / "weekly_files.parquet"
+    files[:2].to_parquet(target / "part-0.parquet", coerce_timestamps="us", index=False)
+    data_dir = str(tmp_path)
+    first = jobs.load_weekly_exports(spark, data_dir).count()
+    streamed = jobs.streaming_weekly_ingest(spark, data_dir).count()
+    assert first == streamed < jobs.load_weekly_exports(spark, small_dir).count()
+    files[2:].to_parquet(target / "part-1.parquet", coerce_timestamps="us", index=False)
+    whole = sorted(map(tuple, jobs.load_weekly_exports(spark, small_dir).collect()), key=str)
+    assert sorted(map(tuple, jobs.load_weekly_exports(spark, data_dir).collect()), key=str) == whole
+    assert sorted(map(tuple, jobs.streaming_weekly_ingest(spark, data_dir).collect()), key=str) == whole
+
+
+def test_finished_steps_are_not_computed_again(spark, tmp_path):
+    keep = pipeline.materializer(spark, str(tmp_path))
+    assert keep("step", lambda: spark.range(3)).count() == 3
+    assert keep("step", lambda: 1 / 0).count() == 3
