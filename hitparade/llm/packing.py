@@ -78,7 +78,7 @@ def read_sequences(spark: SparkSession, path: str, key: str = "doc_id", key_type
     """The stored sequences, numbered bucket by bucket from 0 by their place in the files.
 
     An empty collection has no files to take the key's name and type from, so they are given.
-    Only one row per file is needed to number them. ``offset`` is a piece's
+    Numbering them takes one row per file, few enough to broadcast. ``offset`` is a piece's
     place in its sequence, always 0 as each sequence is one piece.
     """
     stored = spark.read.schema(f"`{key}` {key_type}, start long, doc_tokens long, tokens array<int>, length int").parquet(path)
@@ -86,7 +86,7 @@ def read_sequences(spark: SparkSession, path: str, key: str = "doc_id", key_type
     files = rows.groupBy("length", "_file").agg(F.count(F.lit(1)).alias("_rows"))
     ahead = Window.orderBy("length", "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_before"))
-    numbered = rows.join(offsets, "_file").withColumn("sequence_id", F.col("_before") + F.col("_row"))
+    numbered = rows.join(F.broadcast(offsets), "_file").withColumn("sequence_id", F.col("_before") + F.col("_row"))
     return numbered.select(*[c for c in rows.columns if c[0] != "_"], "sequence_id", F.lit(0).cast("long").alias("offset")).withColumn(
         "length", F.col("length").cast("long")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,11 @@ class WordEncoder(dict):
 
     Only for tokenizers that drop white space and never merge across it: a
     text's ids are then its pieces' ids in a row. Two generations of at most
-    ``size`` pieces bound the memory and keep frequent pieces.
+    ``size`` pieces, and twice as many bare words, bound the memory and keep
+    what is frequent.
     """
 
-    def __init__(self, definition: str, size: int = 120_000) -> None:
+    def __init__(self, definition: str, size: int = 200_000) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -43,7 +45,7 @@ class WordEncoder(dict):
     def _word(self, letters: str) -> bytes:
         ids = self.letters.get(letters)
         if ids is None:
-            if len(self.letters) >= self.size:
+            if len(self.letters) >= 2 * self.size:
                 self.letters.clear()
             visible = letters.encode().decode("latin-1").translate(_VISIBLE)
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(visible)], "<u4").tobytes()
@@ -53,11 +55,15 @@ class WordEncoder(dict):
     def __missing__(self, piece: bytes) -> bytes:
         ids = self.older.pop(piece, None)
         if ids is None:
+            # Most pieces are Latin letters and then punctuation, which the tokenizer separates. These go
+            # to its model directly; anything else takes the slower way through all of its steps.
             word = piece.decode()
-            if word.isascii() and word.isalpha():
-                ids = self._word(word.lower())
-            elif word.isascii() and word[:-1].isalpha() and word[-1] in ".,;:!?":
-                ids = self._word(word[:-1].lower()) + self._word(word[-1])
+            letters = word.rstrip(punctuation)
+            small = letters.lower()
+            if small.isalpha() and (small.isascii() or max(letters) < "\u0250"):
+                ids = self._word(small)
+                if len(letters) < len(word):
+                    ids += self._word(word[len(letters) :])
             else:
                 ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= self.size:
@@ -154,14 +160,14 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents with ``start``, the number of ids in all documents before them.
 
-    Each file's total comes from the two number columns alone; there is one row
-    per file in that step.
+    Each file's total comes from the two number columns alone. There is one such
+    row per written partition, few enough to broadcast.
     """
     stored = spark.read.parquet(path)
     totals = stored.groupBy("part").agg(F.max(F.col("before") + F.col("n_tokens")).alias("_total"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("_total").over(ahead), F.lit(0)).alias("_offset"))
-    joined = stored.join(offsets, "part")
+    joined = stored.join(F.broadcast(offsets), "part")
     return joined.withColumn("start", F.col("_offset") + F.col("before")).drop("part", "before", "_offset")
 
 
