@@ -159,14 +159,15 @@ def delete_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired facts (the repair's tables are published by ``publish_warehouse``)."""
-    return repair.repaired_facts(read_tables(spark, data_dir))
+    """Publish the tables without duplicate songs as a snapshot; returns its facts."""
+    root, run_id = _run_location(spark, data_dir, "repaired", list(WAREHOUSE_SCHEMAS))
+    repaired = pipeline.publish_tables(spark, _repaired(spark, data_dir), root, run_id)
+    return repaired.weeks_songs.withColumnRenamed("id", "fact_id")
 
 
 # Normalisation ---------------------------------------------------------------
 
 
-
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weekly_tops")
 
@@ -224,8 +225,10 @@ def staging_week_lookup(spark: SparkSession, data_dir: str, calendar: Calendar =
 
 
 def validate_staging(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
-    """Staging rows to quarantine: unchartable, over declared limits, or repeats of earlier rows."""
-    return staging_checks.validate_staging(_staging(spark, data_dir), calendar)
+    """The quarantine table of staging rows: unchartable, over declared limits, or repeats of earlier rows."""
+    root, run_id = _run_location(spark, data_dir, "staging_checks", ["weekly_tops"], calendar)
+    keep = pipeline.materializer(spark, f"{root}/runs/{run_id}")
+    return keep("quarantine", lambda: staging_checks.validate_staging(_staging(spark, data_dir), calendar))
 
 
 def repeated_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +292,9 @@ def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key, reference and length violation of the warehouse tables, in one table."""
-    return integrity.warehouse_integrity_audit(read_tables(spark, data_dir))
+    """The audit table of every key, reference and length violation; clean tables are published."""
+    root, run_id = _run_location(spark, data_dir, "audited", list(WAREHOUSE_SCHEMAS))
+    return pipeline.publish_if_clean(spark, read_tables(spark, data_dir), root, run_id)
 
 
 def delete_label_cascade(spark: SparkSession, data_dir: str, label_id: int = 1) -> DataFrame:
@@ -307,29 +311,36 @@ def delete_artist_cascade(spark: SparkSession, data_dir: str, artist_id: int = 1
 
 
 def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading does with every received file: loaded, superseded or rejected and why."""
-    return exports.export_file_status(read_table(spark, data_dir, "weekly_files"))
+    """The load log: what loading does with every received file (loaded, superseded, or rejected and why)."""
+    root, run_id = _run_location(spark, data_dir, "export_checks", ["weekly_files"])
+    keep = pipeline.materializer(spark, f"{root}/runs/{run_id}")
+    return keep("load_log", lambda: exports.export_file_status(read_table(spark, data_dir, "weekly_files")))
 
 
 def normalise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per staging row: its new song, fact, label and artist ids."""
-    return normalize.normalise_staging(_staging(spark, data_dir), read_tables(spark, data_dir)).rows
+    """Publish the tables with all that staging adds; returns each staging row's song, fact, label and artist ids."""
+    root, run_id = _run_location(spark, data_dir, "normalised", ["weekly_tops", *WAREHOUSE_SCHEMAS])
+    return pipeline.publish_normalised(spark, read_tables(spark, data_dir), _staging(spark, data_dir), root, run_id)
 
 
 # Refresh pipeline and SQL ----------------------------------------------------
 
 
-def _run_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Work folder and run id for refreshing the tables in ``data_dir``.
+ALL_INPUTS = ["weekly_tops", "weekly_files", *WAREHOUSE_SCHEMAS]
+
+
+def _run_location(
+    spark: SparkSession, data_dir: str, job: str = "warehouse", inputs: list[str] = ALL_INPUTS, *parameters: object
+) -> tuple[str, str]:
+    """Work folder and run id of a job that writes tables from ``inputs`` in ``data_dir``.
 
     The folder derives from the input location and the run id from the input
-    files themselves: rerunning a refresh resumes it, and changed or added
-    files start a new run.
+    files themselves and the job's parameters: rerunning a job resumes it, and
+    changed or added files start a new run.
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    names = ["weekly_tops", "weekly_files", *WAREHOUSE_SCHEMAS]
-    state = files_digest([read_table(spark, data_dir, name) for name in names])
-    return work_path(spark, "warehouse", digest), f"refresh-{state}"
+    state = files_digest([read_table(spark, data_dir, name) for name in inputs], *parameters)
+    return work_path(spark, job, digest), f"run-{state}"
 
 
 def load_weekly_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +366,20 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.tables.weeks_songs.withColumnRenamed("id", "fact_id")
 
 
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the exports received since the last refresh to the published tables; returns the published facts."""
+    root, run_id = _run_location(spark, data_dir)
+    published = pipeline.update_warehouse(
+        spark,
+        read_tables(spark, data_dir),
+        _staging(spark, data_dir),
+        read_table(spark, data_dir, "weekly_files"),
+        root,
+        f"update-{run_id}",
+    )
+    return published.tables.weeks_songs.withColumnRenamed("id", "fact_id")
+
+
 def chart_report_after_refresh(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Publish all new data, then the ten-column report of every calendar week."""
     root, run_id = _run_location(spark, data_dir)

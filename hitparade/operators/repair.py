@@ -49,9 +49,12 @@ def non_survivor_ids(songs: DataFrame) -> DataFrame:
 
 def repoint_facts(songs: DataFrame, facts: DataFrame) -> DataFrame:
     """Every fact with ``song_id`` moved to its song's survivor; no merging, no dropping."""
-    mapping = canonical_song_map(songs).where(F.col("song_id") != F.col("first_id"))
-    f, m = facts.alias("f"), mapping.alias("m")
-    return f.join(m, F.col("f.song_id") == F.col("m.song_id"), "left").select(
+    return _repoint(facts, duplicate_songs(songs))
+
+
+def _repoint(facts: DataFrame, duplicates: DataFrame) -> DataFrame:
+    f, m = facts.alias("f"), duplicates.select("id", "first_id").alias("m")
+    return f.join(m, F.col("f.song_id") == F.col("m.id"), "left").select(
         F.col("f.id").alias("fact_id"),
         F.col("f.song_id").alias("original_song_id"),
         F.coalesce(F.col("m.first_id"), F.col("f.song_id")).alias("song_id"),
@@ -114,16 +117,13 @@ def repair_duplicate_songs(tables: Tables) -> Tables:
 
     Facts move to the survivor and facts then equal in song and week merge
     (lowest id, summed streams); non-survivors and their credits are removed.
-    Idempotent: repairing the result changes nothing.
+    Idempotent: repairing the result changes nothing. The duplicates are
+    checkpointed, as all three tables need them and every report starts here.
     """
-    dup = non_survivor_ids(tables.songs).withColumnRenamed("id", "dup_id")
+    duplicates = duplicate_songs(tables.songs).select("id", "first_id").checkpoint()
+    dup = duplicates.select(F.col("id").alias("dup_id"))
     songs = tables.songs.join(dup, tables.songs["id"] == dup["dup_id"], "left_anti")
     credits = tables.song_artist.join(dup, tables.song_artist["song_id"] == dup["dup_id"], "left_anti")
-    merged = merge_facts(repoint_facts(tables.songs, tables.weeks_songs))
+    merged = merge_facts(_repoint(tables.weeks_songs, duplicates))
     facts = merged.select(F.col("fact_id").alias("id"), "song_id", "start_date", "end_date", "streams")
     return tables.with_(songs=songs, song_artist=credits, weeks_songs=facts)
-
-
-def repaired_facts(tables: Tables) -> DataFrame:
-    """The repair result as ``(fact_id, song_id, start_date, end_date, streams)``."""
-    return repair_duplicate_songs(tables).weeks_songs.withColumnRenamed("id", "fact_id")

@@ -19,7 +19,7 @@ from hitparade.schemas import Tables
 
 def song_artist_ids(tables: Tables) -> DataFrame:
     """Distinct ``(song_id, artist_id)`` of credits naming a known artist."""
-    known = tables.artists.select(F.col("id").alias("artist_id")).distinct()
+    known = tables.artists.select(F.col("id").alias("artist_id"))
     return tables.song_artist.select("song_id", "artist_id").join(known, "artist_id", "left_semi").distinct()
 
 

@@ -68,7 +68,7 @@ def chart_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _rank_weeks(facts: DataFrame, chartable: DataFrame) -> DataFrame:
+def rank_weeks(facts: DataFrame, chartable: DataFrame) -> DataFrame:
     """Rank ``facts`` among chartable songs within each ``(start_date, end_date)``."""
     charted = facts.join(chartable.select("song_id"), "song_id", "left_semi")
     return number_rows(
@@ -92,8 +92,8 @@ def weekly_chart(tables: Tables, week: tuple[date, date] | None = None) -> DataF
     facts = chart_facts(tables.weeks_songs)
     if week is not None:
         facts = facts.where((F.col("start_date") == F.lit(week[0])) & (F.col("end_date") == F.lit(week[1])))
-    chartable = chartable_songs(tables)
-    ranked = _rank_weeks(facts, chartable)
+    chartable = chartable_songs(tables).checkpoint()
+    ranked = rank_weeks(facts, chartable)
     if week is not None:
         return _with_details(ranked, chartable, CHART_COLUMNS).orderBy("rank")
     return _with_details(ranked, chartable, ["start_date", "end_date"] + CHART_COLUMNS)
@@ -108,11 +108,14 @@ def calendar_facts(tables: Tables, calendar: Calendar = Calendar(), through: dat
 
 
 def calendar_chart_rows(
-    tables: Tables, calendar: Calendar = Calendar(), through: date | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Ranked chart rows of calendar weeks (ending on or before ``through``) and the chartable songs."""
-    chartable = chartable_songs(tables)
-    return _rank_weeks(calendar_facts(tables, calendar, through), chartable), chartable
+    tables: Tables, calendar: Calendar = Calendar(), through: date | None = None, chartable: DataFrame | None = None
+) -> DataFrame:
+    """Ranked chart rows of calendar weeks (ending on or before ``through``).
+
+    Callers that join the songs' details afterwards pass the checkpointed
+    ``chartable`` songs, so that these are worked out once.
+    """
+    return rank_weeks(calendar_facts(tables, calendar, through), chartable or chartable_songs(tables))
 
 
 def _movement(previous: Column, rank: Column, charted_before: Column) -> tuple[Column, Column]:
@@ -147,8 +150,8 @@ def with_history(ranked: DataFrame, calendar: Calendar = Calendar()) -> DataFram
 
 def chart_report(tables: Tables, calendar: Calendar = Calendar(), peak: bool = True) -> DataFrame:
     """The weekly report for every calendar week in one job (ten columns, or nine without peak)."""
-    ranked, chartable = calendar_chart_rows(tables, calendar)
-    history = with_history(ranked, calendar)
+    chartable = chartable_songs(tables).checkpoint()
+    history = with_history(calendar_chart_rows(tables, calendar, chartable=chartable), calendar)
     columns = ["start_date", "end_date"] + (FULL_COLUMNS if peak else NINE_COLUMNS)
     return _with_details(history, chartable, columns)
 
@@ -163,9 +166,10 @@ def chart_report_for_week(
     best rank through the week) with a partially aggregated ``groupBy``.
     """
     columns = FULL_COLUMNS if peak else NINE_COLUMNS
-    ranked, chartable = calendar_chart_rows(tables, calendar, through=end)
     if not calendar.is_week_pair(start, end):
-        return _empty_report(ranked, chartable, columns)
+        return _empty_report(tables, columns)
+    chartable = chartable_songs(tables).checkpoint()
+    ranked = calendar_chart_rows(tables, calendar, end, chartable)
     target = ranked.where(F.col("end_date") == F.lit(end))
     last_week = end - timedelta(days=7)
     history = (
@@ -183,17 +187,17 @@ def chart_report_for_week(
     return _with_details(rows, chartable, columns).orderBy("rank")
 
 
-def _empty_report(ranked: DataFrame, chartable: DataFrame, columns: list[str]) -> DataFrame:
-    rows = ranked.where(F.lit(False)).select(
+def _empty_report(tables: Tables, columns: list[str]) -> DataFrame:
+    rows = tables.weeks_songs.where(F.lit(False)).select(
         "song_id",
-        "rank",
+        F.lit(None).cast("long").alias("rank"),
         "streams",
         F.lit(None).cast("long").alias("previous"),
         F.lit(None).cast("long").alias("move"),
         F.lit(None).cast("string").alias("type_move"),
         F.lit(None).cast("long").alias("peak"),
     )
-    return _with_details(rows, chartable, columns)
+    return _with_details(rows, chartable_songs(tables), columns)
 
 
 def previous_ranks(
@@ -201,7 +205,7 @@ def previous_ranks(
 ) -> DataFrame:
     """``(found_song_id, found_rank)`` of every calendar chart row ending before ``end``
     (or on it, with ``include_week``). Not deduplicated."""
-    ranked, _ = calendar_chart_rows(tables, calendar, through=end)
+    ranked = calendar_chart_rows(tables, calendar, through=end)
     if not include_week:
         ranked = ranked.where(F.col("end_date") < F.lit(end))
     return ranked.select(F.col("song_id").alias("found_song_id"), F.col("rank").alias("found_rank"))
@@ -217,10 +221,8 @@ def best_rank(tables: Tables, end: date, include_week: bool, calendar: Calendar
 
 
 def rank_movement(tables: Tables, calendar: Calendar = Calendar()) -> DataFrame:
-    ranked, _ = calendar_chart_rows(tables, calendar)
-    return with_history(ranked, calendar).select("start_date", "end_date", "song_id", "rank", "previous", "move")
+    return with_history(calendar_chart_rows(tables, calendar), calendar).select("start_date", "end_date", "song_id", "rank", "previous", "move")
 
 
 def classify_movement(tables: Tables, calendar: Calendar = Calendar()) -> DataFrame:
-    ranked, _ = calendar_chart_rows(tables, calendar)
-    return with_history(ranked, calendar).select("start_date", "end_date", "song_id", "rank", "type_move")
+    return with_history(calendar_chart_rows(tables, calendar), calendar).select("start_date", "end_date", "song_id", "rank", "type_move")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,19 @@ from hitparade.operators import integrity, normalize, repair
 from hitparade.plans import charts
 from hitparade.schemas import STAGING, Tables
 from hitparade.sources import exports
-from hitparade.sources.warehouse import make_current, path_exists, write_snapshot, write_table_once
+from hitparade.sources.warehouse import (
+    current_snapshot,
+    make_current,
+    path_exists,
+    publish_snapshot,
+    read_snapshot,
+    write_snapshot,
+    write_table_once,
+)
+
+PARTITIONED = {"weeks_songs": ["end_date"]}
+#: Every file behind a snapshot, with the run that examined it.
+LOAD_LOG = "file_id long, file_name string, status string, run_id string"
 
 
 def materializer(spark: SparkSession, base: str) -> Callable[[str, Callable[[], DataFrame]], DataFrame]:
@@ -64,31 +77,33 @@ def load_exports(spark: SparkSession, files: DataFrame, staging: DataFrame, root
     return ExportLoad(accepted=accepted, status=status, quarantine=quarantine)
 
 
-def normalise_persisted(staging: DataFrame, tables: Tables, keep) -> Tables:
+def normalise_persisted(staging: DataFrame, tables: Tables, keep) -> tuple[DataFrame, Tables]:
     """``normalize.normalise_staging`` with its shared intermediate results written once."""
     labels = keep("record_companies", lambda: normalize.upsert_record_companies(staging, tables.record_companies))
     artists = keep("artists", lambda: normalize.upsert_artists(staging, tables.artists))
-    rows = keep(
-        "normalised_rows", lambda: normalize.normalise_staging(staging, tables, labels=labels, artists=artists).rows
-    )
-    new_songs = rows.select(F.col("song_id").alias("id"), "track_name", "record_company_id")
-    new_facts = rows.select(F.col("fact_id").alias("id"), "song_id", "start_date", "end_date", "streams")
-    credit_rows = rows.select("staging_id", "song_id", F.posexplode("artist_ids").alias("pos", "artist_id"))
-    new_credits = keep(
-        "new_credits",
-        lambda: normalize.number_rows(
-            credit_rows, ["staging_id", "pos"], name="id", start=normalize.next_id(tables.song_artist)
-        ).select("id", "song_id", "artist_id"),
-    )
-    return Tables(
-        artists=artists,
-        record_companies=labels,
-        songs=tables.songs.select("id", "track_name", "record_company_id").unionByName(new_songs),
-        song_artist=tables.song_artist.select("id", "song_id", "artist_id").unionByName(new_credits),
-        weeks_songs=tables.weeks_songs.select("id", "song_id", "start_date", "end_date", "streams").unionByName(
-            new_facts
-        ),
-    )
+    rows = keep("normalised_rows", lambda: normalize.normalised_rows(staging, tables, labels, artists))
+    credits = keep("new_credits", lambda: normalize.new_credits(rows, tables.song_artist))
+    return rows, normalize.with_new_rows(tables, rows, credits, labels, artists)
+
+
+def publish_tables(spark: SparkSession, tables: Tables, root: str, run_id: str) -> Tables:
+    """Write ``tables`` as snapshot ``run_id`` and make it current."""
+    return publish_snapshot(spark, root, run_id, tables.as_dict(), PARTITIONED)
+
+
+def publish_normalised(spark: SparkSession, tables: Tables, staging: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Publish ``tables`` with everything that ``staging`` adds; returns one row per staging row."""
+    rows, combined = normalise_persisted(staging, tables, materializer(spark, f"{root}/runs/{run_id}"))
+    publish_tables(spark, combined, root, run_id)
+    return rows
+
+
+def publish_if_clean(spark: SparkSession, tables: Tables, root: str, run_id: str) -> DataFrame:
+    """Write the audit of ``tables`` and publish them unless a key violation remains; returns the audit."""
+    audit = materializer(spark, f"{root}/runs/{run_id}")("audit", lambda: integrity.warehouse_integrity_audit(tables))
+    if integrity.blocking_violations(audit).isEmpty():
+        publish_tables(spark, tables, root, run_id)
+    return audit
 
 
 @dataclass(frozen=True)
@@ -113,20 +128,62 @@ def publish_warehouse(
     With ``require_clean``, nothing is published while the repaired tables have
     primary- or foreign-key violations (the audit is written either way).
     """
-    keep = materializer(spark, f"{root}/runs/{run_id}")
-    load = None
+    load, log = None, spark.createDataFrame([], LOAD_LOG)
     all_staging = staging.select(*STAGING.fieldNames())
     if files is not None:
         load = load_exports(spark, files, staging, root, run_id)
         all_staging = all_staging.unionByName(load.accepted)
-    combined = normalise_persisted(all_staging, tables, keep)
+    return _publish(spark, tables, all_staging, load, log, root, run_id, require_clean)
+
+
+def update_warehouse(
+    spark: SparkSession, tables: Tables, staging: DataFrame, files: DataFrame, root: str, run_id: str
+) -> Published:
+    """Add the exports received since the last refresh to the current snapshot.
+
+    Only their rows are parsed and normalised; staging ids continue after all
+    earlier loads. Without a snapshot this is a first ``publish_warehouse``, and
+    without new files the current one stays. A later copy of a file whose rows
+    are already published is not loaded: that takes a new ``publish_warehouse``.
+    """
+    current = current_snapshot(spark, root)
+    if current is None:
+        return publish_warehouse(spark, tables, staging, root, run_id, files)
+    published = read_snapshot(spark, root, current)
+    log = spark.read.schema(LOAD_LOG).parquet(f"{root}/snapshots/{current}/load_log")
+    new = files.join(log.select("file_id"), "file_id", "left_anti")
+    new = new.join(log.where("status = 'loaded'").select("file_name"), "file_name", "left_anti")
+    if new.isEmpty():
+        return Published(tables=published, exports=None, snapshot_id=current)
+    loads = [r.run_id for r in log.select("run_id").distinct().collect()]  # one for each earlier load
+    earlier = [spark.read.parquet(f"{root}/runs/{load}/accepted_exports").select("id") for load in loads]
+    load = load_exports(spark, new, reduce(DataFrame.unionByName, earlier, staging.select("id")), root, run_id)
+    return _publish(spark, published, load.accepted, load, log, root, run_id)
+
+
+def _publish(
+    spark: SparkSession,
+    tables: Tables,
+    staging: DataFrame,
+    load: ExportLoad | None,
+    log: DataFrame,
+    root: str,
+    run_id: str,
+    require_clean: bool = False,
+) -> Published:
+    """Publish ``tables`` with the rows of ``staging``; the snapshot's load log is ``log`` with this load's files."""
+    keep = materializer(spark, f"{root}/runs/{run_id}")
+    _, combined = normalise_persisted(staging, tables, keep)
     backfilled = combined.with_(weeks_songs=normalize.backfill_week_start(combined.weeks_songs))
     repaired = repair.repair_duplicate_songs(backfilled)
     # The repaired tables are written once, straight into the (not yet current)
     # snapshot; the audit reads them there and CURRENT moves only afterwards.
-    final = write_snapshot(spark, root, run_id, repaired.as_dict(), partition_by={"weeks_songs": ["end_date"]})
+    final = write_snapshot(spark, root, run_id, repaired.as_dict(), PARTITIONED)
+    if load is not None:
+        log = log.unionByName(load.status.select("file_id", "file_name", "status", F.lit(run_id).alias("run_id")))
+    write_table_once(log, f"{root}/snapshots/{run_id}/load_log")
     audit = keep("audit", lambda: integrity.warehouse_integrity_audit(final))
-    if require_clean and integrity.blocking_violations(audit).limit(1).count() > 0:
+    if require_clean and not integrity.blocking_violations(audit).isEmpty():
         raise ValueError(f"publish blocked: key violations recorded in {root}/runs/{run_id}/audit")
     make_current(spark, root, run_id)
     return Published(tables=final, exports=load, snapshot_id=run_id)
@@ -150,5 +207,7 @@ def chart_report_after_refresh(
 ) -> DataFrame:
     """Publish all new data, then report every calendar week, written partitioned by week."""
     published = publish_warehouse(spark, tables, staging, root, run_id, files)
-    report = charts.chart_report(published.tables, calendar)
-    return write_report(report, f"{root}/reports/{run_id}/chart_report")
+    path = f"{root}/reports/{run_id}/chart_report-{calendar.anchor}-{calendar.last}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).select("start_date", "end_date", *charts.FULL_COLUMNS)
+    return write_report(charts.chart_report(published.tables, calendar), path)

@@ -5,14 +5,16 @@ use), exposes the ranked rows and song details as temporary views, and
 defines table functions over them, so SQL users call::
 
     SELECT * FROM chart_weeks;
+    SELECT * FROM find_week(DATE '2023-06-05');
     SELECT * FROM weekly_chart(DATE '2023-06-02', DATE '2023-06-08');
     SELECT * FROM chart_report_nine(DATE '2023-06-02', DATE '2023-06-08');
     SELECT * FROM chart_report_full(DATE '2023-06-02', DATE '2023-06-08');
     SELECT * FROM previous_ranks(DATE '2023-06-08');          -- inclusive => false
     SELECT * FROM previous_ranks(DATE '2023-06-08', true);
 
-A report call reads only the weeks up to its end date and aggregates the
-history of the week's songs, as ``charts.chart_report_for_week`` does.
+``register`` itself ranks all weeks, so register once and call often. A report
+call then aggregates the history of its week's songs, as
+``charts.chart_report_for_week`` does.
 """
 
 from __future__ import annotations
@@ -67,18 +69,23 @@ def _report_body(calendar: Calendar, with_peak: bool) -> str:
 def register(spark: SparkSession, tables: Tables, calendar: Calendar = Calendar()) -> None:
     """Register the calendar view and the chart, report and history table functions."""
     calendar.weeks(spark).createOrReplaceTempView("chart_weeks")
-    chartable = charts.chartable_songs(tables)
+    chartable = charts.chartable_songs(tables).checkpoint()
     chartable.createOrReplaceTempView("hp_chartable")
-    ranked_all = charts.weekly_chart(tables)
-    ranked_all.createOrReplaceTempView("hp_weekly_chart")
-    ranked_calendar, _ = charts.calendar_chart_rows(tables, calendar)
-    ranked_calendar.createOrReplaceTempView("hp_calendar_chart")
+    ranked = charts.rank_weeks(charts.chart_facts(tables.weeks_songs), chartable)
+    ranked.createOrReplaceTempView("hp_weekly_chart")
+    ranked.where(calendar.is_week("start_date", "end_date")).createOrReplaceTempView("hp_calendar_chart")
 
+    spark.sql(
+        """CREATE OR REPLACE TEMPORARY FUNCTION find_week(day DATE)
+        RETURNS TABLE (start_date_week DATE, end_date_week DATE)
+        RETURN SELECT w.start_date_week, w.end_date_week FROM chart_weeks w
+               WHERE day BETWEEN w.start_date_week AND w.end_date_week"""
+    )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION weekly_chart(start_date_week DATE, end_date_week DATE)
         RETURNS TABLE ({_CHART_TYPES})
         RETURN SELECT song_id, rank, track_name, artist_names, record_company_name, streams
-               FROM hp_weekly_chart
+               FROM hp_weekly_chart JOIN hp_chartable USING (song_id)
                WHERE start_date = start_date_week AND end_date = end_date_week
                ORDER BY rank"""
     )

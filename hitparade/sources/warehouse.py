@@ -49,9 +49,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def files_digest(tables: list[DataFrame]) -> str:
-    """A digest of the files behind ``tables``: their paths, sizes and modification times."""
-    parts = []
+def files_digest(tables: list[DataFrame], *parameters: object) -> str:
+    """A digest of the files behind ``tables`` (their paths, sizes and modification times) and of ``parameters``."""
+    parts = [repr(p) for p in parameters]
     for df in tables:
         files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
         parts.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()))

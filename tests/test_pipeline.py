@@ -4,10 +4,13 @@ import shutil
 import tempfile
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from hitparade import jobs
 from hitparade.plans import charts, charts_sql, pipeline, pipeline_sql, sql_functions
-from hitparade.operators import repair
+from hitparade.operators import integrity, repair
+from hitparade.schemas import WAREHOUSE_SCHEMAS
 from hitparade.sources import exports
 from hitparade.sources.warehouse import current_snapshot, read_snapshot, read_table, read_tables
 from tests.conftest import TABLES
@@ -77,6 +80,95 @@ def test_sql_functions_equal_jobs(spark, small_dir):
     assert charts.chart_report_for_week(tables, *jobs.REPORT_WEEK).count() > 0
 
 
+def test_find_week_in_sql(spark, small_dir):
+    sql_functions.register(spark, read_tables(spark, small_dir))
+    rows = spark.sql("SELECT * FROM find_week(DATE '2023-06-05')").collect()
+    assert [tuple(r) for r in rows] == [jobs.REPORT_WEEK]
+
+
+def _recent(spark, small_dir):
+    """The tables and staging with the facts of a few weeks, to keep repeated publishing short."""
+    tables, staging = read_tables(spark, small_dir), read_table(spark, small_dir, "weekly_tops")
+    recent = "end_date BETWEEN '2023-05-25' AND '2023-06-08'"
+    return tables.with_(weeks_songs=tables.weeks_songs.where(recent)), staging.where(recent)
+
+
+def _totals(tables):
+    """Facts by what they say, whatever their ids."""
+    songs = tables.songs.withColumnRenamed("id", "song_id").join(
+        tables.record_companies.withColumnRenamed("id", "record_company_id"), "record_company_id", "left"
+    )
+    facts = tables.weeks_songs.join(songs, "song_id", "left")
+    return sorted(map(tuple, facts.select("track_name", "name", "start_date", "end_date", "streams").collect()), key=str)
+
+
+def test_updates_add_only_new_files(spark, small_dir, tmp_path):
+    tables, staging = _recent(spark, small_dir)
+    files = read_table(spark, small_dir, "weekly_files")
+    early = files.where("crc32(file_name) % 2 = 0")
+    whole = pipeline.publish_warehouse(spark, tables, staging, f"{tmp_path}/whole", "r", files)
+    root = f"{tmp_path}/steps"
+    first = pipeline.update_warehouse(spark, tables, staging, early, root, "r1")
+    second = pipeline.update_warehouse(spark, tables, staging, files, root, "r2")
+    assert 0 < first.exports.accepted.count() < whole.exports.accepted.count()
+    assert first.exports.accepted.count() + second.exports.accepted.count() == whole.exports.accepted.count()
+    assert _totals(second.tables) == _totals(whole.tables)
+    ids = first.exports.accepted.select("id").unionByName(second.exports.accepted.select("id"))
+    assert ids.distinct().count() == whole.exports.accepted.count()
+    third = pipeline.update_warehouse(spark, tables, staging, files, root, "r3")
+    assert third.snapshot_id == current_snapshot(spark, root) == "r2"
+
+
+def test_a_stopped_publish_ends_with_the_same_tables(spark, small_dir, tmp_path, monkeypatch):
+    tables, staging = _recent(spark, small_dir)
+    whole = pipeline.publish_warehouse(spark, tables, staging, f"{tmp_path}/whole", "r")
+    root = f"{tmp_path}/stopped"
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline.repair, "repair_duplicate_songs", stop)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.publish_warehouse(spark, tables, staging, root, "r")
+    assert current_snapshot(spark, root) is None
+    again = pipeline.publish_warehouse(spark, tables, staging, root, "r")
+    for name, df in whole.tables.as_dict().items():
+        assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, again.tables.as_dict()[name].collect()), key=str)
+
+
+def test_only_clean_tables_replace_the_current_snapshot(spark, small_dir, tmp_path):
+    (tables, staging), root = _recent(spark, small_dir), str(tmp_path)
+    songs = tables.songs.join(tables.record_companies.select(F.col("id").alias("record_company_id")), "record_company_id", "left_semi")
+    credits = tables.song_artist.join(songs.select(F.col("id").alias("song_id")), "song_id", "left_semi").join(
+        tables.artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi"
+    )
+    facts = tables.weeks_songs.join(songs.select(F.col("id").alias("song_id")), "song_id", "left_semi")
+    clean = tables.with_(songs=songs, song_artist=credits, weeks_songs=facts)
+    assert integrity.blocking_violations(pipeline.publish_if_clean(spark, clean, root, "clean")).isEmpty()
+    assert current_snapshot(spark, root) == "clean"
+    orphaned = clean.with_(songs=songs.where("id > 3"))
+    audit = pipeline.publish_if_clean(spark, orphaned, root, "orphaned")
+    assert not integrity.blocking_violations(audit).isEmpty()
+    with pytest.raises(ValueError):
+        pipeline.publish_warehouse(spark, orphaned, staging, root, "next", require_clean=True)
+    assert current_snapshot(spark, root) == "clean"
+    assert spark.read.parquet(f"{root}/runs/orphaned/audit").count() == audit.count()
+
+
+def test_jobs_leave_their_tables(spark, small_dir):
+    rows = jobs.normalise_staging(spark, small_dir)
+    root, run_id = jobs._run_location(spark, small_dir, "normalised", ["weekly_tops", *WAREHOUSE_SCHEMAS])
+    assert current_snapshot(spark, root) == run_id
+    before = read_tables(spark, small_dir)
+    assert read_snapshot(spark, root).songs.count() == before.songs.count() + rows.count()
+    facts = jobs.repair_duplicate_songs(spark, small_dir)
+    root, _ = jobs._run_location(spark, small_dir, "repaired", list(WAREHOUSE_SCHEMAS))
+    repaired = read_snapshot(spark, root)
+    assert repaired.weeks_songs.count() == facts.count()
+    assert repair.count_facts_on_duplicates(before.songs, repaired.weeks_songs).first()[0] == 0
+
+
 def test_a_refresh_sees_files_added_since(spark, small_dir, tmp_path):
     for name in TABLES:
         folder = tmp_path / f"{name}.parquet"

@@ -1,31 +1,70 @@
-"""Physical plan checks: no Python in the hot path, no nested-loop joins, pushed-down scans."""
+"""Physical plans of everything that a job writes, checkpoints or returns."""
+
+import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hitparade import jobs
+from hitparade.operators import normalize, repair
+from hitparade.plans import analytics, charts
+from hitparade.sources.warehouse import read_table, read_tables
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of all tables written and checkpointed during the test."""
+    seen = []
+    checkpoint, parquet = DataFrame.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a, **k: seen.append(_plan(df)) or checkpoint(df, *a, **k))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: seen.append(_plan(w._df)) or parquet(w, *a, **k))
+    return seen
+
+
 @pytest.mark.parametrize(
     "name",
     ["chart_report_all_weeks", "weekly_chart_all_weeks", "repair_duplicate_songs", "normalise_staging", "validate_staging"],
 )
-def test_no_python_or_nested_loops(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
-    for bad in ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]:
-        assert bad not in plan, f"{bad} in {name}"
+def test_no_python_or_nested_loops(spark, data_root, name, plans):
+    plans.append(_plan(getattr(jobs, name)(spark, f"{data_root}/odd")))
+    for plan in plans:
+        for bad in ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]:
+            assert bad not in plan, f"{bad} in {name}"
 
 
-def test_week_report_prunes_columns_and_pushes_dates(spark, small_dir):
-    from datetime import date
+def test_the_repair_is_worked_out_once(spark, small_dir, plans):
+    plans.append(_plan(charts.chart_report(repair.repair_duplicate_songs(read_tables(spark, small_dir)))))
+    scans = re.findall(r"FileScan[^\n]*/songs\.parquet", "\n".join(plans))
+    assert 0 < len(scans) <= 3  # the duplicates read their titles and their least ids, the report the rest
 
-    from hitparade.operators import repair
-    from hitparade.plans import charts
-    from hitparade.sources.warehouse import read_tables
 
+def test_joins_on_frequent_keys_can_be_split(spark, small_dir, plans):
+    """Adaptive execution splits a partition only where a shuffle lies right under both sides of the join."""
+    tables, staging = read_tables(spark, small_dir), read_table(spark, small_dir, "weekly_tops")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = normalize.normalised_rows(staging, tables, tables.record_companies, tables.artists)
+        for df, keys in ((rows, ("lookup_name",)), (analytics.song_artist_ids(tables), ("artist_id",))):
+            plan = _plan(df).split("\n")
+            joins = [k for k, line in enumerate(plan) if "SortMergeJoin" in line and any(key in line for key in keys)]
+            assert joins
+            for k in joins:
+                depth = re.search(r"[A-Z]", plan[k]).start()
+                sides = [i for i in range(k + 1, len(plan)) if re.match(rf"^.{{{depth}}}[:+]- ", plan[i])][:2]
+                for side in sides:
+                    assert "Sort" in plan[side] and "Exchange" in plan[side + 1], "\n".join(plan[k : side + 3])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_week_report_prunes_columns_and_pushes_dates(spark, small_dir):
     tables = repair.repair_duplicate_songs(read_tables(spark, small_dir))
     plan = _plan(charts.calendar_facts(tables, through=date(2023, 6, 8)))
     scan = [line for line in plan.split("\n") if "weeks_songs" in line and "FileScan" in line]
