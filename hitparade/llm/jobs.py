@@ -31,7 +31,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     packing.write_sequences(read_table(spark, data_dir, "documents"), path, tokens.share_vocabulary(spark), end_id=1)
     pieces = packing.read_sequences(spark, path)
     return pieces.select(
-        "doc_id", "start", "length", tokens.ids_crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -40,7 +40,9 @@ def write_sequences(
 
     A null text is an empty one and gives a single piece holding ``end_id``.
     Rows that repeat a document give their own pieces. ``longest`` must be a
-    power of two. Other columns of ``docs`` are not stored.
+    power of two. Other columns of ``docs`` are not stored. A sequence's
+    ``tokens`` are its ids as little-endian unsigned 32-bit integers, which
+    ``numpy.frombuffer(tokens, "<u4")`` reads without copying.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -58,20 +60,19 @@ def write_sequences(
                 ends = np.cumsum(sizes)
                 totals = np.array([len(c) // 4 for c in coded], np.int64)
                 starts = ends - sizes - (np.cumsum(totals) - totals)[owner]
-                tokens = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], ends)), pa.int32()),
-                    pa.array(np.frombuffer(b"".join(coded), "<i4")),
-                )
+                bounds = np.concatenate(([0], 4 * ends)).astype(np.int32)
+                tokens = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(coded))])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(owner)), pa.array(starts), pa.array(totals[owner]), pa.array(sizes), tokens],
                     ["key", "start", "doc_tokens", "length", "tokens"],
                 )
 
     pieces = docs.select(F.col(key), F.col(text)).mapInArrow(
-        cut, f"key {kind.simpleString()}, start long, doc_tokens long, length long, tokens array<int>"
+        cut, f"key {kind.simpleString()}, start long, doc_tokens long, length long, tokens binary"
     )
     # Rebalancing gathers each length's sequences in few files and splits the common lengths.
-    pieces.withColumnRenamed("key", key).hint("rebalance", "length").write.partitionBy("length").parquet(path)
+    gathered = pieces.withColumnRenamed("key", key).hint("rebalance", "length")
+    gathered.write.option("parquet.enable.dictionary", "false").partitionBy("length").parquet(path)
 
 
 def read_sequences(spark: SparkSession, path: str, key: str = "doc_id", key_type: str = "long") -> DataFrame:
@@ -81,7 +82,7 @@ def read_sequences(spark: SparkSession, path: str, key: str = "doc_id", key_type
     Numbering them takes one row per file, few enough to broadcast. ``offset`` is a piece's
     place in its sequence, always 0 as each sequence is one piece.
     """
-    stored = spark.read.schema(f"`{key}` {key_type}, start long, doc_tokens long, tokens array<int>, length int").parquet(path)
+    stored = spark.read.schema(f"`{key}` {key_type}, start long, doc_tokens long, tokens binary, length int").parquet(path)
     rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = rows.groupBy("length", "_file").agg(F.count(F.lit(1)).alias("_rows"))
     ahead = Window.orderBy("length", "_file").rowsBetween(Window.unboundedPreceding, -1)

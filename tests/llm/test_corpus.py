@@ -100,8 +100,8 @@ def test_sequences_hold_every_id_once(spark, encoded):
     assert sorted(r.sequence_id for r in rows) == list(range(len(rows)))
     for k, ids in enumerate(encoded):
         own = [r for r in rows if r.doc_id == k]
-        assert [i for r in own for i in r.tokens] == ids + [1]
-        assert all(len(r.tokens) == r.length and r.length in (1, 2, 4, 8, 16, 32, 64) and r.doc_tokens == len(ids) + 1 for r in own)
+        assert [i for r in own for i in np.frombuffer(r.tokens, "<u4")] == ids + [1]
+        assert all(len(r.tokens) == 4 * r.length and r.length in (1, 2, 4, 8, 16, 32, 64) and r.doc_tokens == len(ids) + 1 for r in own)
 
 
 def test_pipeline_stages_handle_odd_documents(spark, tmp_path, words):
