@@ -8,9 +8,10 @@ values of the standard weekly run and can be overridden by keyword.
 from __future__ import annotations
 
 import hashlib
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
@@ -246,6 +247,11 @@ def provider_rank_disagreements(spark: SparkSession, data_dir: str) -> DataFrame
     return staging_checks.provider_rank_disagreements(_staging(spark, data_dir))
 
 
+def track_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging tracks where the provider's track id disagrees with title and label."""
+    return staging_checks.track_identity_conflicts(_staging(spark, data_dir))
+
+
 def credit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs whose credit text differs between staging rows (repair keeps the first row's)."""
     return staging_checks.credit_variants(_staging(spark, data_dir))
@@ -317,6 +323,13 @@ def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep("load_log", lambda: exports.export_file_status(read_table(spark, data_dir, "weekly_files")))
 
 
+def export_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every copy of every archived or newly received export, with its status at the end."""
+    archive = read_table(spark, data_dir, "export_archive").withColumn("source_order", F.lit(1))
+    recent = read_table(spark, data_dir, "weekly_files").withColumn("source_order", F.lit(2))
+    return exports.export_load_history(archive.unionByName(recent), ["received_at", "file_id", "source_order"])
+
+
 def normalise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables with all that staging adds; returns each staging row's song, fact, label and artist ids."""
     root, run_id = _run_location(spark, data_dir, "normalised", ["weekly_tops", *WAREHOUSE_SCHEMAS])
@@ -380,6 +393,37 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.tables.weeks_songs.withColumnRenamed("id", "fact_id")
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, first_until: datetime = datetime(2026, 11, 15)
+) -> DataFrame:
+    """Publish with the exports received before ``first_until``, then add the others in a second refresh.
+
+    Returns the facts published last, with titles and label names for ids: the
+    same rows as after one refresh with all files.
+    """
+    base, run_id = _run_location(spark, data_dir, "incremental", ALL_INPUTS, first_until)
+    root = f"{base}/{run_id}"  # the second refresh continues the first of these inputs only
+    tables, staging = read_tables(spark, data_dir), _staging(spark, data_dir)
+    files = read_table(spark, data_dir, "weekly_files")
+    early = files.where(F.col("received_at") < F.lit(first_until).cast("timestamp_ntz"))
+    pipeline.update_warehouse(spark, tables, staging, early, root, "first")
+    return pipeline.named_facts(pipeline.update_warehouse(spark, tables, staging, files, root, "second").tables)
+
+
+def initial_load_report(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Build a warehouse from the archived exports alone, then report every calendar week."""
+    root, run_id = _run_location(spark, data_dir, "initial_load", ["export_archive"])
+    return pipeline.initial_load_report(spark, read_table(spark, data_dir, "export_archive"), root, run_id, calendar)
+
+
+def chart_revisions(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Chart rows that re-sent exports changed, added or removed since the first copies were published."""
+    root, run_id = _run_location(spark, data_dir, "first_copies", ["export_archive"])
+    first = exports.first_copies(read_table(spark, data_dir, "export_archive"))
+    old = pipeline.initial_load_report(spark, first, root, run_id, calendar)
+    return analytics.chart_revisions(old, initial_load_report(spark, data_dir, calendar))
+
+
 def chart_report_after_refresh(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Publish all new data, then the ten-column report of every calendar week."""
     root, run_id = _run_location(spark, data_dir)
@@ -404,6 +448,17 @@ def sql_entry_points(
     )
 
 
+def find_week_by_date(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Register the SQL week lookup, then call it for the day each export was received."""
+    sql_functions.register_week_lookup(spark, calendar)
+    return spark.sql(
+        """SELECT file_id, received_date, week.start_date AS found_start_date, week.end_date AS found_end_date
+        FROM (SELECT file_id, received_date, find_week_by_date(received_date) AS week
+              FROM (SELECT file_id, CAST(received_at AS DATE) AS received_date FROM {files}))""",
+        files=read_table(spark, data_dir, "weekly_files"),
+    )
+
+
 # Report analytics --------------------------------------------------------------
 
 
@@ -474,6 +529,17 @@ def song_streams_growth(spark: SparkSession, data_dir: str, calendar: Calendar =
     return analytics.song_streams_growth(_report(spark, data_dir, calendar)[0], calendar)
 
 
+def year_end_charts(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each year's songs, artists and labels ranked by their charted streams."""
+    report, tables = _report(spark, data_dir, calendar)
+    return analytics.year_end_charts(report, tables)
+
+
+def debut_cohort_retention(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Per debut week, how many of its new songs still chart each number of weeks later."""
+    return analytics.debut_cohort_retention(_report(spark, data_dir, calendar)[0])
+
+
 def approx_weekly_distinct_artists(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Approximate distinct credited artists per calendar week (HyperLogLog++ sketch)."""
     report, tables = _report(spark, data_dir, calendar)

@@ -80,11 +80,11 @@ def colliding_song_weeks(songs: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def merge_facts(repointed: DataFrame) -> DataFrame:
+def merge_facts(facts: DataFrame) -> DataFrame:
     """Collapse facts equal in song and week into the lowest id, summing streams."""
-    return repointed.groupBy("song_id", "start_date", "end_date").agg(
-        F.min("fact_id").alias("fact_id"), F.sum("streams").alias("streams")
-    ).select("fact_id", "song_id", "start_date", "end_date", "streams")
+    return facts.groupBy("song_id", "start_date", "end_date").agg(
+        F.min("id").alias("id"), F.sum("streams").alias("streams")
+    ).select("id", "song_id", "start_date", "end_date", "streams")
 
 
 def count_facts_on_duplicates(songs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -112,18 +112,26 @@ def surviving_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def repair_duplicate_songs(tables: Tables) -> Tables:
-    """Merge duplicate songs into their survivor.
+def merge_songs(tables: Tables) -> Tables:
+    """Remove duplicate songs and their credits and move their facts to the survivor, merging no facts.
 
-    Facts move to the survivor and facts then equal in song and week merge
-    (lowest id, summed streams); non-survivors and their credits are removed.
-    Idempotent: repairing the result changes nothing. The duplicates are
-    checkpointed, as all three tables need them and every report starts here.
+    The duplicates are checkpointed, as all three tables need them and every
+    report starts here.
     """
     duplicates = duplicate_songs(tables.songs).select("id", "first_id").checkpoint()
     dup = duplicates.select(F.col("id").alias("dup_id"))
     songs = tables.songs.join(dup, tables.songs["id"] == dup["dup_id"], "left_anti")
     credits = tables.song_artist.join(dup, tables.song_artist["song_id"] == dup["dup_id"], "left_anti")
-    merged = merge_facts(_repoint(tables.weeks_songs, duplicates))
-    facts = merged.select(F.col("fact_id").alias("id"), "song_id", "start_date", "end_date", "streams")
+    facts = _repoint(tables.weeks_songs, duplicates).withColumnRenamed("fact_id", "id").drop("original_song_id")
     return tables.with_(songs=songs, song_artist=credits, weeks_songs=facts)
+
+
+def repair_duplicate_songs(tables: Tables) -> Tables:
+    """Merge duplicate songs into their survivor.
+
+    Facts move to the survivor and facts then equal in song and week merge
+    (lowest id, summed streams); non-survivors and their credits are removed.
+    Idempotent: repairing the result changes nothing.
+    """
+    merged = merge_songs(tables)
+    return merged.with_(weeks_songs=merge_facts(merged.weeks_songs))

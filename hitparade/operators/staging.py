@@ -149,3 +149,25 @@ def song_title_variants(songs: DataFrame) -> DataFrame:
         "record_company_id", "track_name"
     )
     return _variant_groups(titles, ["record_company_id"], "track_name", "norm_title", "titles")
+
+
+def track_identity_conflicts(staging: DataFrame) -> DataFrame:
+    """Where the provider's track id and the song key (title and label) disagree.
+
+    ``song_uris`` counts the tracks that repair merges into one song,
+    ``uri_songs`` the songs that one track is split into; rows where both are 1
+    agree and are left out. Both counts are grouped apart and joined back, so
+    a title or track on very many rows is never one task's group.
+    """
+    held = (
+        staging.where(F.col("uri").isNotNull())
+        .groupBy("uri", "track_name", "source")
+        .agg(F.count(F.lit(1)).alias("staging_rows"))
+    )
+    song_uris = held.groupBy("track_name", "source").agg(F.count(F.lit(1)).alias("song_uris"))
+    uri_songs = held.groupBy("uri").agg(F.count(F.lit(1)).alias("uri_songs"))
+    h, s, u = held.alias("h"), song_uris.alias("s"), uri_songs.alias("u")
+    joined = h.join(s, null_safe_on(h, s, ["track_name", "source"]), "inner").join(u, F.col("h.uri") == F.col("u.uri"))
+    return joined.where("song_uris > 1 OR uri_songs > 1").select(
+        "h.uri", "h.track_name", "h.source", "song_uris", "uri_songs", "staging_rows"
+    )

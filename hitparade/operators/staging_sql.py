@@ -75,3 +75,26 @@ FROM (
     HAVING count(DISTINCT artist_names) >= 2
 ) g
 """
+
+TRACK_IDENTITY_CONFLICTS = """
+WITH held AS (
+    SELECT uri, track_name, source, count(*) AS staging_rows
+    FROM weekly_tops WHERE uri IS NOT NULL GROUP BY uri, track_name, source
+),
+counted AS (
+    SELECT uri, track_name, source, count(*) OVER (PARTITION BY track_name, source) AS song_uris,
+           count(*) OVER (PARTITION BY uri) AS uri_songs, staging_rows
+    FROM held
+)
+SELECT * FROM counted WHERE song_uris > 1 OR uri_songs > 1
+"""
+
+#: The calendar week holding the day each export was received.
+FILE_WEEKS = (
+    "WITH "
+    + CALENDAR_CTE
+    + """
+SELECT file_id, received_at::DATE AS received_date, end_date - 6 AS found_start_date, end_date AS found_end_date
+FROM weekly_files LEFT JOIN calendar ON received_at::DATE BETWEEN end_date - 6 AND end_date
+"""
+)

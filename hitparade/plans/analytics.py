@@ -259,3 +259,75 @@ def song_streams_growth(report: DataFrame, calendar: Calendar = Calendar()) -> D
             F.col("streams").cast("double") / F.col("previous_streams").cast("double"),
         ).alias("streams_ratio"),
     )
+
+
+def year_end_charts(report: DataFrame, tables: Tables) -> DataFrame:
+    """Every year's songs, artists and labels ranked by their streams on the year's charts.
+
+    A row counts in the year of its week end, and in full for each of its song's
+    artists. ``position`` orders by streams (descending, nulls last), then id.
+    Rows are summed per week first, so a star's or a large label's total is built
+    from partial sums and its weeks need no distinct count.
+    """
+    rows = report.select(F.year("end_date").alias("year"), "end_date", "song_id", "track_name", "streams")
+    songs = rows.select("year", F.lit("song").alias("kind"), F.col("song_id").alias("id"), "end_date", "streams")
+    artists = rows.join(song_artist_ids(tables), "song_id", "inner").select(
+        "year", F.lit("artist").alias("kind"), F.col("artist_id").alias("id"), "end_date", "streams"
+    )
+    label_of = tables.songs.select(F.col("id").alias("song_id"), "record_company_id")
+    labels = rows.join(label_of, "song_id", "inner").select(
+        "year", F.lit("label").alias("kind"), F.col("record_company_id").alias("id"), "end_date", "streams"
+    )
+    per_week = (
+        songs.unionByName(artists)
+        .unionByName(labels)
+        .groupBy("year", "kind", "id", "end_date")
+        .agg(F.sum("streams").alias("streams"))
+    )
+    totals = per_week.groupBy("year", "kind", "id").agg(
+        F.sum("streams").alias("streams"), F.count(F.lit(1)).alias("weeks")
+    )
+    ranked = number_rows(
+        totals, [F.col("streams").desc_nulls_last(), F.col("id")], partition_by=["year", "kind"], name="position"
+    )
+    names = (
+        tables.songs.select(F.lit("song").alias("kind"), "id", F.col("track_name").alias("name"))
+        .unionByName(tables.artists.select(F.lit("artist").alias("kind"), "id", "name"))
+        .unionByName(tables.record_companies.select(F.lit("label").alias("kind"), "id", "name"))
+    )
+    return ranked.join(names, ["kind", "id"], "inner").select(
+        "year", "kind", "position", "id", "name", "streams", "weeks"
+    )
+
+
+def debut_cohort_retention(report: DataFrame) -> DataFrame:
+    """Per debut week and whole weeks since: how many of that week's new songs chart then.
+
+    ``debuts`` is the size of the cohort, which is its count at week 0.
+    """
+    debut = F.min("end_date").over(Window.partitionBy("song_id"))
+    rows = report.select("song_id", "end_date").withColumn("debut_week", debut)
+    weeks_since = F.floor(F.datediff("end_date", "debut_week") / 7).cast("long")
+    counts = rows.groupBy("debut_week", weeks_since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("songs"))
+    cohort = Window.partitionBy("debut_week")
+    return counts.withColumn("debuts", F.max(F.when(F.col("weeks_since") == 0, F.col("songs"))).over(cohort))
+
+
+def chart_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Chart rows whose rank or streams differ between two reports, or that only one of them has.
+
+    Rows match on week end, title and label name (nulls equal). As each report
+    holds such a key once, both are grouped together in a single shuffle.
+    """
+    key = ["end_date", "track_name", "record_company_name"]
+    both = old.select(*key, "rank", "streams", F.lit(True).alias("_old")).unionByName(
+        new.select(*key, "rank", "streams", F.lit(False).alias("_old"))
+    )
+    matched = both.groupBy(*key).agg(
+        F.max(F.when(F.col("_old"), F.col("rank"))).alias("old_rank"),
+        F.max(F.when(~F.col("_old"), F.col("rank"))).alias("new_rank"),
+        F.max(F.when(F.col("_old"), F.col("streams"))).alias("old_streams"),
+        F.max(F.when(~F.col("_old"), F.col("streams"))).alias("new_streams"),
+    )
+    same = F.col("old_rank").eqNullSafe(F.col("new_rank")) & F.col("old_streams").eqNullSafe(F.col("new_streams"))
+    return matched.where(~same)

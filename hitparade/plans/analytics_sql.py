@@ -203,3 +203,39 @@ SELECT r.end_date, r.song_id, r.rank, r.streams, p.streams AS previous_streams,
 FROM report r JOIN report p ON p.song_id = r.song_id AND p.end_date = r.end_date - 7
 """
 )
+
+YEAR_END_CHARTS = (
+    _REPORT
+    + """,
+rows AS (SELECT year(end_date)::INT AS year, * FROM report),
+counted AS (
+    SELECT year, 'song' AS kind, song_id AS id, end_date, streams FROM rows
+    UNION ALL
+    SELECT r.year, 'artist', a.id, r.end_date, r.streams FROM rows r JOIN artists a
+        ON EXISTS (SELECT 1 FROM song_artist sa WHERE sa.song_id = r.song_id AND sa.artist_id = a.id)
+    UNION ALL
+    SELECT r.year, 'label', s.record_company_id, r.end_date, r.streams FROM rows r JOIN songs s ON s.id = r.song_id
+),
+totals AS (
+    SELECT year, kind, id, sum(streams)::BIGINT AS streams, count(DISTINCT end_date) AS weeks
+    FROM counted GROUP BY year, kind, id
+)
+SELECT year, kind, row_number() OVER (PARTITION BY year, kind ORDER BY streams DESC NULLS LAST, id) AS position, id,
+       CASE kind WHEN 'song' THEN (SELECT track_name FROM songs WHERE songs.id = totals.id)
+                 WHEN 'artist' THEN (SELECT name FROM artists WHERE artists.id = totals.id)
+                 ELSE (SELECT name FROM record_companies WHERE record_companies.id = totals.id) END AS name,
+       streams, weeks
+FROM totals
+"""
+)
+
+DEBUT_COHORT_RETENTION = (
+    _REPORT
+    + """,
+debut AS (SELECT song_id, min(end_date) AS debut_week FROM report GROUP BY song_id),
+cohorts AS (SELECT debut_week, count(*) AS debuts FROM debut GROUP BY debut_week)
+SELECT debut_week, (end_date - debut_week) // 7 AS weeks_since, count(DISTINCT song_id) AS songs, any_value(debuts) AS debuts
+FROM report JOIN debut USING (song_id) JOIN cohorts USING (debut_week)
+GROUP BY debut_week, weeks_since
+"""
+)

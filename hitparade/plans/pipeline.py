@@ -5,13 +5,17 @@ a complete copy is already there), so a stopped run restarts where it was and
 never appends a row twice. The final tables are written once, directly as
 snapshot ``<run_id>``; ``CURRENT`` moves to it only after all five are written
 and audited, so readers never see a partial one.
+
+Beside the five tables, a snapshot holds ``weekly_tops`` (the staging rows that
+its exports appended, with their file), ``load_log`` (every file received so
+far) and ``loaded_facts`` (the facts before those of one song and week are
+summed, from which the rows of a re-sent file can be taken back).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.plans import charts
-from hitparade.schemas import STAGING, Tables
+from hitparade.schemas import STAGING, WAREHOUSE_SCHEMAS, Tables
 from hitparade.sources import exports
 from hitparade.sources.warehouse import (
     current_snapshot,
@@ -32,8 +36,8 @@ from hitparade.sources.warehouse import (
 )
 
 PARTITIONED = {"weeks_songs": ["end_date"]}
-#: Every file behind a snapshot, with the run that examined it.
-LOAD_LOG = "file_id long, file_name string, status string, run_id string"
+#: Every file received up to a snapshot, with the run that examined it.
+LOAD_LOG = "file_id long, file_name string, received_at timestamp_ntz, status string, run_id string"
 
 
 def materializer(spark: SparkSession, base: str) -> Callable[[str, Callable[[], DataFrame]], DataFrame]:
@@ -73,7 +77,8 @@ def load_exports(spark: SparkSession, files: DataFrame, staging: DataFrame, root
             "file_id", "file_name", "received_at", "reason", "bad_line", "content"
         ),
     )
-    accepted = keep("accepted_exports", lambda: exports.load_weekly_exports(files, staging))
+    append = materializer(spark, f"{root}/snapshots/{run_id}")
+    accepted = append("weekly_tops", lambda: exports.numbered_rows(files, staging)).select(*STAGING.fieldNames())
     return ExportLoad(accepted=accepted, status=status, quarantine=quarantine)
 
 
@@ -133,18 +138,30 @@ def publish_warehouse(
     if files is not None:
         load = load_exports(spark, files, staging, root, run_id)
         all_staging = all_staging.unionByName(load.accepted)
+        log = extend_log(log, files, load, run_id)
     return _publish(spark, tables, all_staging, load, log, root, run_id, require_clean)
 
 
+def extend_log(log: DataFrame, files: DataFrame, load: ExportLoad, run_id: str) -> DataFrame:
+    """``log`` with ``files`` as ``load`` judged them; a later copy supersedes every earlier one."""
+    judged = files.select("file_id", "file_name", "received_at").join(
+        load.status.select("file_id", "status"), "file_id", "left"
+    )
+    entries = log.unionByName(judged.withColumn("run_id", F.lit(run_id)))
+    status = F.when(F.col("is_latest"), F.col("status")).otherwise("superseded")
+    return entries.join(exports.latest_copies(entries), "file_id").withColumn("status", status).select(log.columns)
+
+
 def update_warehouse(
     spark: SparkSession, tables: Tables, staging: DataFrame, files: DataFrame, root: str, run_id: str
 ) -> Published:
     """Add the exports received since the last refresh to the current snapshot.
 
     Only their rows are parsed and normalised; staging ids continue after all
-    earlier loads. Without a snapshot this is a first ``publish_warehouse``, and
-    without new files the current one stays. A later copy of a file whose rows
-    are already published is not loaded: that takes a new ``publish_warehouse``.
+    earlier loads. The latest copy of a file counts: the facts of an earlier
+    one are taken back, even if the later copy is malformed (songs, artists and
+    labels first named there stay). Without a snapshot this is a first
+    ``publish_warehouse``, and without new files the current one stays.
     """
     current = current_snapshot(spark, root)
     if current is None:
@@ -152,13 +169,24 @@ def update_warehouse(
     published = read_snapshot(spark, root, current)
     log = spark.read.schema(LOAD_LOG).parquet(f"{root}/snapshots/{current}/load_log")
     new = files.join(log.select("file_id"), "file_id", "left_anti")
-    new = new.join(log.where("status = 'loaded'").select("file_name"), "file_name", "left_anti")
     if new.isEmpty():
         return Published(tables=published, exports=None, snapshot_id=current)
+    copies = log.select("file_id", "file_name", "received_at")
+    copies = copies.unionByName(new.select(copies.columns))
+    latest = exports.latest_copies(copies).where("is_latest").select("file_id")
+
     loads = [r.run_id for r in log.select("run_id").distinct().collect()]  # one for each earlier load
-    earlier = [spark.read.parquet(f"{root}/runs/{load}/accepted_exports").select("id") for load in loads]
-    load = load_exports(spark, new, reduce(DataFrame.unionByName, earlier, staging.select("id")), root, run_id)
-    return _publish(spark, published, load.accepted, load, log, root, run_id)
+    appended = spark.read.parquet(*[f"{root}/snapshots/{load}/weekly_tops" for load in loads])
+    normalised = spark.read.parquet(*[f"{root}/runs/{load}/normalised_rows" for load in loads])
+    replaced = log.where("status = 'loaded'").join(latest, "file_id", "left_anti")
+    taken_back = appended.join(replaced, "file_id", "left_semi").select(F.col("id").alias("staging_id"))
+    taken_back = normalised.join(taken_back, "staging_id", "left_semi").select(F.col("fact_id").alias("id"))
+    facts = spark.read.parquet(f"{root}/snapshots/{current}/loaded_facts").join(taken_back, "id", "left_anti")
+
+    staged = staging.select("id").unionByName(appended.select("id"))
+    load = load_exports(spark, new.join(latest, "file_id", "left_semi"), staged, root, run_id)
+    log = extend_log(log, new, load, run_id)
+    return _publish(spark, published.with_(weeks_songs=facts), load.accepted, load, log, root, run_id)
 
 
 def _publish(
@@ -171,17 +199,21 @@ def _publish(
     run_id: str,
     require_clean: bool = False,
 ) -> Published:
-    """Publish ``tables`` with the rows of ``staging``; the snapshot's load log is ``log`` with this load's files."""
+    """Publish ``tables`` with the rows of ``staging``, and ``log`` as the snapshot's load log."""
     keep = materializer(spark, f"{root}/runs/{run_id}")
-    _, combined = normalise_persisted(staging, tables, keep)
-    backfilled = combined.with_(weeks_songs=normalize.backfill_week_start(combined.weeks_songs))
-    repaired = repair.repair_duplicate_songs(backfilled)
-    # The repaired tables are written once, straight into the (not yet current)
-    # snapshot; the audit reads them there and CURRENT moves only afterwards.
-    final = write_snapshot(spark, root, run_id, repaired.as_dict(), PARTITIONED)
-    if load is not None:
-        log = log.unionByName(load.status.select("file_id", "file_name", "status", F.lit(run_id).alias("run_id")))
-    write_table_once(log, f"{root}/snapshots/{run_id}/load_log")
+    # The audit is written last: once it is there, so is the whole snapshot.
+    if not path_exists(spark, f"{root}/runs/{run_id}/audit/_SUCCESS"):
+        _, combined = normalise_persisted(staging, tables, keep)
+        backfilled = combined.with_(weeks_songs=normalize.backfill_week_start(combined.weeks_songs))
+        merged = repair.merge_songs(backfilled)
+        beside = materializer(spark, f"{root}/snapshots/{run_id}")
+        facts = beside("loaded_facts", lambda: merged.weeks_songs)
+        beside("load_log", lambda: log)
+        # The repaired tables are written once, straight into the (not yet current)
+        # snapshot; the audit reads them there and CURRENT moves only afterwards.
+        repaired = merged.with_(weeks_songs=repair.merge_facts(facts))
+        write_snapshot(spark, root, run_id, repaired.as_dict(), PARTITIONED)
+    final = read_snapshot(spark, root, run_id)
     audit = keep("audit", lambda: integrity.warehouse_integrity_audit(final))
     if require_clean and not integrity.blocking_violations(audit).isEmpty():
         raise ValueError(f"publish blocked: key violations recorded in {root}/runs/{run_id}/audit")
@@ -189,6 +221,15 @@ def _publish(
     return Published(tables=final, exports=load, snapshot_id=run_id)
 
 
+def named_facts(tables: Tables) -> DataFrame:
+    """Every fact with its song's title and label name in place of ids (null where nothing matches)."""
+    labels = tables.record_companies.select(F.col("id").alias("record_company_id"), F.col("name").alias("record_company_name"))
+    songs = tables.songs.withColumnRenamed("id", "song_id").join(labels, "record_company_id", "left")
+    return tables.weeks_songs.join(songs, "song_id", "left").select(
+        "track_name", "record_company_name", "start_date", "end_date", "streams"
+    )
+
+
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write a report partitioned by week (once) and read it back."""
     spark = report.sparkSession
@@ -211,3 +252,16 @@ def chart_report_after_refresh(
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path).select("start_date", "end_date", *charts.FULL_COLUMNS)
     return write_report(charts.chart_report(published.tables, calendar), path)
+
+
+def initial_load_report(
+    spark: SparkSession, files: DataFrame, root: str, run_id: str, calendar: Calendar = Calendar()
+) -> DataFrame:
+    """Build the warehouse from exports alone, then report every calendar week.
+
+    All tables start empty, so ids count from 1 in the order in which the
+    exports were received.
+    """
+    empty = Tables(**{name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()})
+    staging = spark.createDataFrame([], STAGING)
+    return chart_report_after_refresh(spark, empty, staging, files, root, run_id, calendar)

@@ -6,6 +6,7 @@ defines table functions over them, so SQL users call::
 
     SELECT * FROM chart_weeks;
     SELECT * FROM find_week(DATE '2023-06-05');
+    SELECT find_week_by_date(DATE '2023-06-05').end_date;     -- for use on columns
     SELECT * FROM weekly_chart(DATE '2023-06-02', DATE '2023-06-08');
     SELECT * FROM chart_report_nine(DATE '2023-06-02', DATE '2023-06-08');
     SELECT * FROM chart_report_full(DATE '2023-06-02', DATE '2023-06-08');
@@ -66,8 +67,25 @@ def _report_body(calendar: Calendar, with_peak: bool) -> str:
     """
 
 
+def register_week_lookup(spark: SparkSession, calendar: Calendar = Calendar()) -> None:
+    """Register ``find_week_by_date(day)``: the start and end of the calendar week holding ``day``.
+
+    Both are null for a null day or one outside the calendar. The function is
+    plain date arithmetic, so calling it on a column joins nothing.
+    """
+    week_end = f"date_add(day, pmod(datediff(DATE '{calendar.anchor}', day), 7))"
+    inside = f"{week_end} BETWEEN DATE '{calendar.anchor}' AND DATE '{calendar.last}'"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION find_week_by_date(day DATE)
+        RETURNS STRUCT<start_date: DATE, end_date: DATE>
+        RETURN named_struct('start_date', CASE WHEN {inside} THEN date_sub({week_end}, 6) END,
+                            'end_date', CASE WHEN {inside} THEN {week_end} END)"""
+    )
+
+
 def register(spark: SparkSession, tables: Tables, calendar: Calendar = Calendar()) -> None:
     """Register the calendar view and the chart, report and history table functions."""
+    register_week_lookup(spark, calendar)
     calendar.weeks(spark).createOrReplaceTempView("chart_weeks")
     chartable = charts.chartable_songs(tables).checkpoint()
     chartable.createOrReplaceTempView("hp_chartable")

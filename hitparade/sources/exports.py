@@ -17,7 +17,9 @@ several copies of one ``file_name`` only the latest (``received_at``, then
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.operators.numbering import next_id, number_rows
@@ -64,9 +66,9 @@ def _typed(record: Column) -> Column:
     return F.struct(record["line"].alias("line"), *values, problem.alias("problem"))
 
 
-def parsed_files(files: DataFrame) -> DataFrame:
+def parsed_files(files: DataFrame, *more: Column | str) -> DataFrame:
     """Every file with ``records``: its data records in line order, typed, each with ``problem``
-    (null, 'field_count' or 'bad_value').
+    (null, 'field_count' or 'bad_value'). ``more`` names further columns of ``files`` to keep.
 
     The records of a file are cut, split into fields and typed inside one array
     expression on the file's row, so each step runs once per record and the
@@ -86,7 +88,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
         )
 
     split = F.transform(data, cut)
-    return files.select("file_id", "file_name", "received_at", F.transform(split, _typed).alias("records"))
+    return files.select("file_id", "file_name", "received_at", *more, F.transform(split, _typed).alias("records"))
 
 
 def first_problem(records: Column) -> Column:
@@ -116,6 +118,12 @@ def latest_copies(files: DataFrame) -> DataFrame:
     return joined.select("file_id", (F.col("_latest.file_id") == F.col("file_id")).alias("is_latest"))
 
 
+def first_copies(files: DataFrame) -> DataFrame:
+    """The files without those of which an earlier copy exists."""
+    first = files.groupBy("file_name").agg(F.min(F.struct("received_at", "file_id")).alias("_first"))
+    return files.join(first.select("_first.file_id"), "file_id", "left_semi")
+
+
 def export_file_status(files: DataFrame) -> DataFrame:
     """What loading does with every file: ``loaded``, ``superseded`` or ``rejected`` with the first bad line."""
     per_file = parsed_files(files).select(
@@ -141,6 +149,33 @@ def export_file_status(files: DataFrame) -> DataFrame:
     )
 
 
+def export_load_history(files: DataFrame, order: Sequence[str] = ("received_at", "file_id")) -> DataFrame:
+    """Every copy received of every file name, in ``order``, with what loading makes of it.
+
+    ``malformed`` judges each copy as if it were the only one, ``changed`` tells
+    whether its content differs from the copy before (null for the first), and
+    ``superseded_at`` is when the next one came. ``order`` may name further
+    columns of ``files`` where file ids repeat. Contents are compared by their
+    SHA-256 digests, so no file's text is shuffled.
+    """
+    further = [c for c in order if c not in ("received_at", "file_id")]
+    parsed = parsed_files(files, F.sha2("content", 256).alias("_digest"), *further)
+    slim = parsed.withColumn("malformed", first_problem(F.col("records")).isNotNull()).drop("records")
+    copies = Window.partitionBy("file_name").orderBy(*order)
+    has_later = F.lead(F.lit(True), 1, False).over(copies)
+    status = F.when(has_later, "superseded").when(F.col("malformed"), "rejected").otherwise("loaded")
+    return slim.select(
+        "file_name",
+        F.row_number().over(copies).cast("long").alias("copy"),
+        "file_id",
+        "received_at",
+        status.alias("status"),
+        "malformed",
+        (F.col("_digest") != F.lag("_digest").over(copies)).alias("changed"),
+        F.lead("received_at").over(copies).alias("superseded_at"),
+    )
+
+
 def accepted_rows(files: DataFrame) -> DataFrame:
     """Typed rows of the latest copy of every file that has no malformed line,
     with ``received_at`` and ``file_id`` for ordering."""
@@ -149,12 +184,17 @@ def accepted_rows(files: DataFrame) -> DataFrame:
     return accepted_records(parsed_files(chosen))
 
 
-def load_weekly_exports(files: DataFrame, staging: DataFrame) -> DataFrame:
-    """Accepted export rows as staging rows, ids continuing after the largest staging id
-    in (received_at, file_id, line) order."""
+def numbered_rows(files: DataFrame, staging: DataFrame) -> DataFrame:
+    """Accepted export rows as staging rows with their ``file_id``, ids continuing after the
+    largest staging id in (received_at, file_id, line) order."""
     rows = accepted_rows(files)
     numbered = number_rows(rows, ["received_at", "file_id", "line"], name="id", start=next_id(staging))
-    return numbered.select(*STAGING.fieldNames())
+    return numbered.select(*STAGING.fieldNames(), "file_id")
+
+
+def load_weekly_exports(files: DataFrame, staging: DataFrame) -> DataFrame:
+    """``numbered_rows`` with the staging columns only."""
+    return numbered_rows(files, staging).select(*STAGING.fieldNames())
 
 
 def read_export_files(spark, paths: str | list[str], first_id: int = 1) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["record_companies", "artists", "songs", "song_artist", "weeks_songs", "weekly_tops", "weekly_files"]
+TABLES = ["record_companies", "artists", "songs", "song_artist", "weeks_songs", "weekly_tops", "weekly_files", "export_archive"]
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,8 @@ CASES = [
     ("label_weekly_stream_share", analytics_sql.LABEL_WEEKLY_STREAM_SHARE),
     ("artist_chart_runs", analytics_sql.ARTIST_CHART_RUNS),
     ("song_streams_growth", analytics_sql.SONG_STREAMS_GROWTH),
+    ("year_end_charts", analytics_sql.YEAR_END_CHARTS),
+    ("debut_cohort_retention", analytics_sql.DEBUT_COHORT_RETENTION),
     ("uncharted_songs", analytics_sql.UNCHARTED_SONGS),
     ("missing_weeks", analytics_sql.MISSING_WEEKS),
 ]

@@ -26,6 +26,8 @@ CASES = [
     ("staging_week_lookup", staging_sql.STAGING_WEEK_LOOKUP),
     ("late_staging_rows", staging_sql.LATE_STAGING_ROWS),
     ("provider_rank_disagreements", staging_sql.PROVIDER_RANK_DISAGREEMENTS),
+    ("track_identity_conflicts", staging_sql.TRACK_IDENTITY_CONFLICTS),
+    ("find_week_by_date", staging_sql.FILE_WEEKS),
     ("credit_variants", staging_sql.CREDIT_VARIANTS),
     ("primary_key_violations", integrity_sql.PRIMARY_KEY_VIOLATIONS),
     ("unique_key_violations", integrity_sql.UNIQUE_KEY_VIOLATIONS),

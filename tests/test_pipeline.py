@@ -95,11 +95,7 @@ def _recent(spark, small_dir):
 
 def _totals(tables):
     """Facts by what they say, whatever their ids."""
-    songs = tables.songs.withColumnRenamed("id", "song_id").join(
-        tables.record_companies.withColumnRenamed("id", "record_company_id"), "record_company_id", "left"
-    )
-    facts = tables.weeks_songs.join(songs, "song_id", "left")
-    return sorted(map(tuple, facts.select("track_name", "name", "start_date", "end_date", "streams").collect()), key=str)
+    return sorted(map(tuple, pipeline.named_facts(tables).collect()), key=str)
 
 
 def test_updates_add_only_new_files(spark, small_dir, tmp_path):
@@ -128,7 +124,7 @@ def test_a_stopped_publish_ends_with_the_same_tables(spark, small_dir, tmp_path,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(pipeline.repair, "repair_duplicate_songs", stop)
+        patched.setattr(pipeline.repair, "merge_songs", stop)
         with pytest.raises(KeyboardInterrupt):
             pipeline.publish_warehouse(spark, tables, staging, root, "r")
     assert current_snapshot(spark, root) is None
