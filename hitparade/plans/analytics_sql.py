@@ -211,8 +211,8 @@ rows AS (SELECT year(end_date)::INT AS year, * FROM report),
 counted AS (
     SELECT year, 'song' AS kind, song_id AS id, end_date, streams FROM rows
     UNION ALL
-    SELECT r.year, 'artist', a.id, r.end_date, r.streams FROM rows r JOIN artists a
-        ON EXISTS (SELECT 1 FROM song_artist sa WHERE sa.song_id = r.song_id AND sa.artist_id = a.id)
+    SELECT r.year, 'artist', c.artist_id, r.end_date, r.streams FROM rows r
+        JOIN (SELECT DISTINCT song_id, artist_id FROM song_artist) c USING (song_id) JOIN artists a ON a.id = c.artist_id
     UNION ALL
     SELECT r.year, 'label', s.record_company_id, r.end_date, r.streams FROM rows r JOIN songs s ON s.id = r.song_id
 ),
