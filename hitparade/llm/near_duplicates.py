@@ -12,13 +12,17 @@ similarity of at least 0.75.
 4. In a bucket, only the edges of a maximum spanning forest are checked on the
    full texts: they connect whatever can be connected. Where all edges hold,
    the bucket is done. The groups in which one fails are searched again: their
-   members outside the group's main component are compared exactly with all
-   others, in chunks, and only the links found leave the task.
+   members outside the group's main component are compared exactly with the
+   others, in chunks, and only the links found leave the task. In groups of
+   many chunks a member visits only those where it can have a link: linked
+   documents always share one of their rarest shingles (prefix filter), and what
+   a whole group shares, such as a template, is not rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,12 @@ SKETCH_BITS = 512
 MOST_DIFFERENT = 90
 #: Members of a bucket that one task compares with each other.
 CHUNK = 2048
+#: In groups of up to so many chunks, comparing with all of them costs less than finding out which ones to visit.
+FEW_CHUNKS = 4
+#: Visitors of a chunk that one task compares with its members.
+VISITORS = 4 * CHUNK
+#: Shingles are counted in a table of this many bits, the same size for any number of documents.
+COUNT_BITS = 18
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 31, (SAMPLES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,27 +102,22 @@ def _forest(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows that agree in the first three columns, which lie next to each other, possibly over several batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """Slices of the batches whose rows agree in the first three columns, behind these values."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3)])
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        if held and (keys[:, 0] != last).any():
-            yield pa.Table.from_batches(held)
-            held = []
-        last = keys[:, -1]
         bounds = [0, *cuts.tolist(), batch.num_rows]
         for a, b in zip(bounds[:-1], bounds[1:]):
-            held.append(batch.slice(a, b - a))
-            if b < batch.num_rows:
-                yield pa.Table.from_batches(held)
-                held = []
-    if held:
-        yield pa.Table.from_batches(held)
+            yield tuple(keys[:, a].tolist()), batch.slice(a, b - a)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows that agree in the first three columns, which lie next to each other, possibly over several batches."""
+    for _, pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
+        yield pa.Table.from_batches([rows for _, rows in pieces])
 
 
 def _likely_links(members: DataFrame) -> DataFrame:
@@ -177,23 +182,17 @@ def _links_between(rows: DataFrame) -> DataFrame:
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, residents, place = [], None, None
-        for run in _runs(batches):
-            new = (run.column("group")[0].as_py(), run.column("chunk")[0].as_py())
-            if new != place:
-                held, residents, place = [], None, new
-            if not run.column("guest")[0].as_py():
-                held.append(run)
+        for (group, chunk, guest), piece in _pieces(batches):
+            if (group, chunk) != place:
+                held, residents, place = [], None, (group, chunk)
+            if not guest:
+                held.append(piece)
                 continue
-            residents = residents or (_Residents(pa.concat_tables(held)) if held else None)
+            if held:
+                held, residents = [], _Residents(pa.Table.from_batches(held))
             if residents is not None:
-                found = {
-                    (label, other)
-                    for piece in run.to_batches()
-                    for text, sketch, label in zip(
-                        texts_of(piece.column("text")), piece.column("sketch").to_pylist(), piece.column("label").to_pylist()
-                    )
-                    for other in residents.linked_labels(text, sketch, label)
-                }
+                columns = texts_of(piece.column("text")), piece.column("sketch").to_pylist(), piece.column("label").to_pylist()
+                found = {(label, other) for text, sketch, label in zip(*columns) for other in residents.linked_labels(text, sketch, label)}
                 yield _pairs(sorted(found))
 
     placed = rows.repartition("group", "chunk").sortWithinPartitions("group", "chunk", "guest")
@@ -281,11 +280,73 @@ def group_near_duplicates(
     )
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` fall into each place of a table by their hashes' low bits."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for text in texts_of(batch.column("text")):
+                np.add.at(table, _count_places(shingle_set(text)), 1)
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["k", "n"])
+
+    summed = texts.select("text").mapInArrow(counts, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << COUNT_BITS, np.int64)
+    table[summed.column("k").to_numpy()] = summed.column("n").to_numpy()
+    return table
+
+
+def _count_places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+
+
+def rare_shingles(text: bytes, counts: np.ndarray) -> tuple[list[int], int]:
+    """The shingles of which two linked documents share one, rarest first, and how many count for the shorter document.
+
+    Of n shingles a link needs ``PERCENT`` % in common, and in the document with
+    fewer shingles 2 * PERCENT / (100 + PERCENT) of them. One of the rarest that
+    could be missing, and one more, is then common to both.
+    """
+    shingles = shingle_set(text)
+    n = len(shingles)
+    order = np.argsort(counts[_count_places(shingles)], kind="stable")
+    most = n - -(-PERCENT * n // 100) + 1
+    return shingles[order[:most]].view(np.int64).tolist(), n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
+
+
+def _possible_visits(members: DataFrame, texts: DataFrame, stored) -> DataFrame:
+    """``(group, node, chunk)``: the chunks in which members outside their group's home may have a link.
+
+    Of two such members the one with fewer shingles visits the other.
+    """
+    some = _needed(texts, members.select("node"))
+    shared = members.sparkSession.sparkContext.broadcast(_shingle_counts(some))
+
+    def start():
+        counts = shared.value
+        return lambda text: rare_shingles(text, counts)
+
+    fields = {"shingles": pa.list_(pa.int64()), "short": pa.int64()}
+    rare = text_udf(start, fields, "struct<shingles:array<long>,short:long>")
+    listed = members.join(some, "node").select("group", "node", "chunk", "label", "home", rare("text").alias("r"))
+    marks = listed.select("group", "node", "chunk", "label", "home", "r.short", F.posexplode("r.shingles").alias("place", "shingle"))
+    marks = stored(marks.withColumn("short", F.col("place") < F.col("short")).drop("place"), "marks")
+
+    def visits(guests: DataFrame, residents: DataFrame) -> DataFrame:
+        held = residents.groupBy("group", "shingle", "chunk").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
+        met = guests.drop("chunk").join(held, ["group", "shingle"]).where("lo != label OR hi != label")
+        return met.select("group", "node", "chunk")
+
+    guests = marks.where("NOT home")
+    return visits(guests.where("short"), marks).union(visits(guests, marks.where("home AND short"))).distinct()
+
+
 def _search_open_groups(classes, checked, labels, texts, stored) -> DataFrame:
     """Links ``(u, v)`` between components in the groups of likely links where a check failed.
 
     A group's most frequent component stays at home; members of its other
-    components visit every chunk of the group.
+    components visit the chunks of the group where they may have a link.
     """
     edges = checked.select(F.col("a").alias("u"), F.col("b").alias("v"))
     ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
@@ -293,14 +354,26 @@ def _search_open_groups(classes, checked, labels, texts, stored) -> DataFrame:
     failed = checked.where("NOT linked").select(F.col("a").alias("node")).join(groups, "node").select("group").distinct()
     rows = groups.join(failed, "group").join(labels.withColumnRenamed("component_id", "label"), "node")
     counts = rows.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n"))
-    homes = counts.groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("home"), F.sum("n").alias("size"))
-    placed = rows.join(homes, "group").join(classes.select("node", "sketch"), "node")
+    homes = counts.groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"))
     chunks = F.ceil(F.col("size") / CHUNK).cast("long")
-    part = F.pmod(F.xxhash64("node"), chunks)
-    everywhere = F.when(F.col("label") != F.col("home"), F.sequence(F.lit(0).cast("long"), chunks - 1))
-    stays = F.array(F.struct(part.alias("chunk"), F.lit(False).alias("guest")))
-    visits = F.transform(F.coalesce(everywhere, F.array().cast("array<long>")), lambda c: F.struct(c.alias("chunk"), F.lit(True).alias("guest")))
-    held = placed.join(_needed(texts, placed.select("node")), "node")
-    spread = held.select("group", "node", "label", "sketch", "text", F.inline(F.concat(stays, visits)))
+    placed = rows.join(homes, "group").select(
+        "group", "node", "label", (F.col("label") == F.col("main")).alias("home"), chunks.alias("chunks"), F.pmod(F.xxhash64("node"), chunks).alias("chunk")
+    )
+    members = stored(placed, "members")
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")
+    visits = members.where(~F.col("home") & (F.col("chunks") <= FEW_CHUNKS)).select("group", "node", everywhere)
+    large = members.where(F.col("chunks") > FEW_CHUNKS)
+    if not large.isEmpty():
+        visits = stored(visits.union(_possible_visits(large, texts, stored)), "visits")
+    # A chunk with many visitors is given to several tasks, each with a part of them; one without any to none.
+    visited = visits.groupBy("group", "chunk").agg(F.ceil(F.count(F.lit(1)) / VISITORS).cast("long").alias("parts"))
+    task = (F.col("chunk") + F.col("part") * (1 << 32)).alias("chunk")
+    guests = visits.join(visited, ["group", "chunk"]).withColumn("part", F.pmod(F.xxhash64("node", "chunk"), "parts"))
+    residents = members.join(visited, ["group", "chunk"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    seats = stored(
+        guests.select("group", task, F.lit(True).alias("guest"), "node").union(residents.select("group", task, F.lit(False), "node")), "seats"
+    )
+    signed = seats.join(members.select("node", "label").join(classes.select("node", "sketch"), "node"), "node")
+    spread = signed.join(_needed(texts, seats.select("node")), "node")
     found = _links_between(spread.select("group", "chunk", "guest", "node", "label", "sketch", "text"))
     return stored(found.toDF("u", "v"), "between")

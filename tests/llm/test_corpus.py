@@ -19,8 +19,10 @@ def words():
     return ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(5000)]
 
 
-def test_groups_equal_brute_force(spark, words, monkeypatch):
+@pytest.mark.parametrize("few_chunks", [1, 4])
+def test_groups_equal_brute_force(spark, words, monkeypatch, few_chunks):
     monkeypatch.setattr(near_duplicates, "CHUNK", 20)
+    monkeypatch.setattr(near_duplicates, "FEW_CHUNKS", few_chunks)
     rng, rows = np.random.default_rng(6), []
     for group in range(12):
         base = list(rng.choice(words, 60))
@@ -50,6 +52,20 @@ def test_groups_equal_brute_force(spark, words, monkeypatch):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_documents_on_one_template_are_not_all_compared(spark, words, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK", 20)
+    seats, compare = [], near_duplicates._links_between
+    monkeypatch.setattr(near_duplicates, "_links_between", lambda rows: seats.append(rows.count()) or compare(rows))
+    rng = np.random.default_rng(8)
+    template = list(rng.choice(words, 160))
+    rows = [(k, " ".join([*template, *rng.choice(words, 40 + k % 7)])) for k in range(300)]
+    rows += [(1000 + k, rows[k][1] + " " + " ".join(rng.choice(words, 12))) for k in range(0, 300, 50)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = near_duplicates.group_near_duplicates(docs, jobs.new_folder(spark, "test")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k % 1000 for k, _ in rows}
+    assert seats[0] < 2 * len(rows)
+
+
 def test_grouping_an_empty_table(spark):
     assert near_duplicates.group_near_duplicates(spark.createDataFrame([], DOCS), jobs.new_folder(spark, "test")).count() == 0
 
