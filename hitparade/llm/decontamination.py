@@ -109,7 +109,7 @@ def find_contamination(
     """``(key, item, share, exact)`` for each benchmark item that a document holds.
 
     ``share`` is the part of the item's template windows found with consistent
-    slots, at least ``least_share``; ``exact`` tells whether all slot values are
+    slots, each counted once, at least ``least_share``; ``exact`` tells whether all slot values are
     the item's own. Items and documents of fewer than ``WINDOW`` template words,
     and null texts, match nothing. Rows sharing a key count as one document.
     """
@@ -148,13 +148,14 @@ def find_contamination(
         F.bool_and(F.col("_least") == F.col("_most")).alias("_consistent"),
         F.bool_and((F.col("_least") == F.col("_value")) & (F.col("_most") == F.col("_value"))).alias("_same"),
     )
-    runs = matched.groupBy(*run, "_of").agg(F.count_distinct("_item_place").alias("_places"))
-    judged = runs.join(slots, [runs[c].eqNullSafe(slots[c]) for c in run], "left").select(
-        runs["_key"], runs["_item"], "_of", "_places", F.coalesce("_consistent", F.lit(True)).alias("_ok"), F.coalesce("_same", F.lit(True)).alias("_same")
+    slots = slots.toDF("_of_key", "_of_item", "_of_shift", "_consistent", "_same")
+    same_run = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in run]
+    judged = matched.join(slots, same_run, "left").select(
+        "_key", "_item", "_of", "_item_place", F.coalesce("_consistent", F.lit(True)).alias("_ok"), F.coalesce("_same", F.lit(True)).alias("_same")
     )
     return (
         judged.where("_ok")
         .groupBy(F.col("_key").alias(key), F.col("_item").alias(item))
-        .agg(F.least(F.sum("_places") / F.max("_of"), F.lit(1.0)).alias("share"), F.bool_and("_same").alias("exact"))
+        .agg((F.count_distinct("_item_place") / F.max("_of")).alias("share"), F.bool_and("_same").alias("exact"))
         .where(F.col("share") >= least_share)
     )

@@ -80,6 +80,14 @@ def test_questions_with_other_values_are_found(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+def test_a_repeated_phrase_of_a_question_counts_once(spark):
+    question = "please work out how many red apples remain when all the hungry children have taken one each and then come back for another small piece"
+    phrase = " ".join(question.split()[:9])
+    docs = spark.createDataFrame([(1, " ".join([phrase] * 5)), (2, question)], DOCS)
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert [(r.doc_id, r.share) for r in found.collect()] == [(2, 1.0)]
+
+
 ODD_TEXTS = ["Plain text, with a comma.", None, "", "Don't <|endoftext|> stop it　now", "é é ß ΑΣ 12,5 x\x0by", "naïve—dash 'll 's", "one " * 300]
 
 
