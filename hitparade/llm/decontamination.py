@@ -9,6 +9,8 @@ document.
 Documents' windows are first tested against a bitmap of the benchmark's hashes.
 It has a fixed size whatever the benchmark's, so it can go to every task; what
 passes is confirmed by the join.
+
+Questions too short for such a window are found word for word.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.llm.text import in_bitmap, share_bitmap, span_hashes, text_udf, window_hashes
+from hitparade.llm.text import in_bitmap, run_hashes, share_bitmap, span_hashes, text_udf, window_hashes
 
 WINDOW = 8
 LEAST_PLAIN = 5
@@ -110,13 +112,14 @@ def find_contamination(
 
     ``share`` is the part of the item's template windows found with consistent
     slots, each counted once, at least ``least_share``; ``exact`` tells whether all slot values are
-    the item's own. Items and documents of fewer than ``WINDOW`` template words,
-    and null texts, match nothing. Rows sharing a key count as one document.
+    the item's own. An item without a usable window is found only where all its
+    words follow each other, whatever their number and case. Texts without words
+    match nothing. Rows sharing a key count as one document.
     """
     all_windows = text_udf(lambda: lambda t: _found(*_windows(t)), _FIELDS, _TYPE)
+    read = benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_text"), all_windows(F.col(item_text))["at"].alias("_at"))
     items = (
-        benchmark.select(F.col(item).alias("_item"), all_windows(F.col(item_text))["at"].alias("_at"))
-        .withColumn("_of", F.size("_at"))
+        read.withColumn("_of", F.size("_at"))
         .select("_item", "_of", F.inline("_at"))
         .toDF("_item", "_of", "_item_place", "_window", "_item_slots")
     )
@@ -153,9 +156,42 @@ def find_contamination(
     judged = matched.join(slots, same_run, "left").select(
         "_key", "_item", "_of", "_item_place", F.coalesce("_consistent", F.lit(True)).alias("_ok"), F.coalesce("_same", F.lit(True)).alias("_same")
     )
-    return (
+    found = (
         judged.where("_ok")
         .groupBy(F.col("_key").alias(key), F.col("_item").alias(item))
         .agg((F.count_distinct("_item_place") / F.max("_of")).alias("share"), F.bool_and("_same").alias("exact"))
         .where(F.col("share") >= least_share)
     )
+    short = read.where(F.size("_at") == 0).select("_item", "_text")
+    return found.union(_find_whole(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), short))
+
+
+def _find_whole(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(_key, _item, share, exact)`` for each item whose words a document holds in one run."""
+
+    def whole(value: bytes) -> tuple[int, int | None]:
+        words = _hash_words(value)[0]
+        return len(words), int(run_hashes(words, len(words)).view(np.int64)[0]) if len(words) else None
+
+    run = text_udf(lambda: whole, {"size": pa.int64(), "run": pa.int64()}, "struct<size:long,run:long>")
+    items = items.select("_item", run("_text").alias("_r")).select("_item", "_r.size", "_r.run").where("size > 0")
+    sizes = [r.size for r in items.select("size").distinct().collect()]
+    shared = share_bitmap(items.select("run"))
+
+    def start():
+        bitmap = shared.value
+
+        def candidates(value: bytes) -> tuple[list]:
+            words = _hash_words(value)[0]
+            out = []
+            for size in sizes:
+                runs = run_hashes(words, size)
+                out += [{"size": size, "run": h} for h in np.unique(runs[in_bitmap(bitmap, runs)]).view(np.int64).tolist()]
+            return (out,)
+
+        return candidates
+
+    fields = {"runs": pa.list_(pa.struct([("size", pa.int64()), ("run", pa.int64())]))}
+    held = text_udf(start, fields, "struct<runs:array<struct<size:long,run:long>>>")
+    hits = (docs if sizes else docs.limit(0)).select("_key", F.inline(held("_text")["runs"]))
+    return hits.join(items, ["size", "run"]).select("_key", "_item", F.lit(1.0).alias("share"), F.lit(True).alias("exact")).distinct()

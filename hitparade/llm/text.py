@@ -78,6 +78,17 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Like ``window_hashes``, with other hashes, at a cost that doesn't grow with ``size``."""
+    n = len(words)
+    if size > n:
+        return np.zeros(0, np.uint64)
+    up, down = (_UP, _DOWN) if n < _KEPT else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * up[:n], out=sums[1:])
+    return mix((sums[size:] - sums[: n - size + 1]) * down[: n - size + 1])
+
+
 def shingle_set(text: bytes, size: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the lower-cased text's ``size``-word shingles.
 

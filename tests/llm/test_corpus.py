@@ -88,6 +88,13 @@ def test_a_repeated_phrase_of_a_question_counts_once(spark):
     assert [(r.doc_id, r.share) for r in found.collect()] == [(2, 1.0)]
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "If 3x + 7 = 22, what is x?"), (3, None), (4, "?")]
+    rows = [(1, "Quiz: what is the capital of France? Paris."), (2, items[1][1]), (3, "What is the capital of Spain?"), (4, None), (5, "")]
+    found = decontamination.find_contamination(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1.0, True), (2, 2, 1.0, True)]
+
+
 ODD_TEXTS = ["Plain text, with a comma.", None, "", "Don't <|endoftext|> stop it　now", "é é ß ΑΣ 12,5 x\x0by", "naïve—dash 'll 's", "one " * 300]
 
 
