@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Any long token with a digit may be a secret. A random forest decides from its
+Any long token with a digit may be a secret, and so may whatever is assigned to a
+credential's name. A random forest decides from its
 length, how its characters follow each other, how much of it dictionary words
 cover, the file path and the neighbouring words. It is trained on labelled
 findings; ``label_findings`` gives such labels where formats and assignments
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,12 @@ CREDENTIAL = set(b"password passwd pwd secret token apikey api_key key auth cred
 HARMLESS = set(b"commit sha sha1 sha256 md5 checksum digest hash uuid guid id order invoice card phone isbn version build etag revision".split())
 PLACEHOLDER = re.compile(rb"example|sample|dummy|changeme|placeholder|xxxx|1234567|your[_-]?", re.I)
 FIXTURE = re.compile(rb"test|example|sample|fixture|mock|doc|lock|\.min\.|vendor", re.I)
+#: The value assigned to a credential's name: within its quotes, or up to white space and closing punctuation.
+ASSIGNED = re.compile(
+    rb"(?<![a-z0-9])(?:" + b"|".join(sorted(CREDENTIAL, reverse=True)) + rb")[\"']?\s*(?::=|=>|[=:])\s*"
+    rb"(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']\S*?)(?=[,;)\]}\"']*(?:\s|\Z)))",
+    re.I,
+)
 
 _TOKEN = np.zeros(256, bool)
 _TOKEN[[*range(48, 58), *range(65, 91), *range(97, 123), *b"_-+/"]] = True
@@ -47,7 +55,10 @@ class Finding:
 
 
 def find_candidates(text: bytes, path: bytes = b"") -> list[Finding]:
-    """Tokens of at least ``SHORTEST`` letters, digits or ``_-+/`` that hold a digit; offsets are in bytes."""
+    """Tokens of at least ``SHORTEST`` letters, digits or ``_-+/`` that hold a digit, and values assigned to credentials.
+
+    They are ordered by their start, the longer first; a value may hold tokens. Offsets are in bytes.
+    """
     data = np.frombuffer(text, np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _TOKEN[data]
@@ -55,9 +66,10 @@ def find_candidates(text: bytes, path: bytes = b"") -> list[Finding]:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
     long = (ends - starts >= SHORTEST) & (digits[ends] > digits[starts])
+    spans = {*zip(starts[long].tolist(), ends[long].tolist()), *(m.span(m.lastindex) for m in ASSIGNED.finditer(text))}
     return [
         Finding(a, text[a:b], text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT], path)
-        for a, b in zip(starts[long].tolist(), ends[long].tolist())
+        for a, b in sorted(spans, key=lambda span: (span[0], -span[1]))
     ]
 
 
@@ -70,7 +82,9 @@ def label_findings(found: Finding) -> int | None:
     near = _words(found.before)[-2:]
     if PLACEHOLDER.search(found.value) or found.value.isdigit() or HARMLESS & set(near):
         return 0
-    assigned = re.search(rb"[=:]\s*[\"']?$", found.before) and CREDENTIAL & set(near)
+    if found.value.isalpha() and re.search(rb":\s+$", found.before):
+        return 0  # prose such as "the key: patience"
+    assigned = re.search(rb"[=:]\s*[\"']?$", found.before) and CREDENTIAL & set(near) and re.search(rb"\d", found.value)
     return 1 if assigned or PROVIDERS.match(found.value) else None
 
 
@@ -94,9 +108,9 @@ class SecretModel:
         return [
             len(value),
             *(np.bincount(kind, minlength=4)[:3] / len(value)),
-            float((kind[1:] != kind[:-1]).mean()),
+            float((kind[1:] != kind[:-1]).mean()) if len(value) > 1 else 0.0,
             float(-(share * np.log2(share)).sum()),
-            float(self.surprise[low[:-1], low[1:]].mean()),
+            float(self.surprise[low[:-1], low[1:]].mean()) if len(value) > 1 else 0.0,
             sum(len(p) for p in parts if p in self.dictionary) / len(value),
             len(CREDENTIAL & set(near)),
             len(HARMLESS & set(near)),
@@ -118,6 +132,14 @@ class SecretModel:
             votes += tree
         return votes / max(1, len(self.trees))
 
+    def secrets(self, text: bytes, path: bytes, least: float) -> Iterator[tuple[Finding, float]]:
+        """The candidates that score at least ``least``, with their scores, none within another."""
+        done = 0
+        for found in find_candidates(text, path):
+            if found.start >= done and (score := self.score(found)) >= least:
+                done = found.start + len(found.value)
+                yield found, score
+
 
 def _tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int):
     """A decision tree as nested ``(feature, cut, below, above)``; leaves are shares of secrets."""
@@ -142,8 +164,24 @@ def _tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int):
     return best[1], best[2], _tree(x[below], y[below], rng, depth - 1), _tree(x[~below], y[~below], rng, depth - 1)
 
 
+def _assignments(count: int, words: list[bytes], rng: np.random.Generator) -> list[tuple[Finding, int]]:
+    """Made-up assignments of passwords as people choose them, and as many lines of prose that look like one."""
+    names, signs = sorted(CREDENTIAL), np.frombuffer(bytes(range(33, 127)).translate(None, b"\"'"), np.uint8)
+    out = []
+    for k in range(count):
+        name = names[rng.integers(len(names))]
+        some = [words[j] for j in rng.integers(0, len(words), 3)]
+        value = (some[0] + b"%d" % rng.integers(1000), b"-".join(some), rng.choice(signs, rng.integers(6, 20)).tobytes())[k % 3]
+        before = name + (b"=", b'="', b": ", b'": "', b" = '")[rng.integers(5)]
+        out += [(Finding(0, value, before, b""), 1), (Finding(0, some[1], b"the " + name + b": ", b" " + some[2]), 0)]
+    return out
+
+
 def fit(findings: list[Finding], labels: list[int], trees: int = 40, depth: int = 8) -> SecretModel:
-    """Train on labelled findings; transitions and dictionary come from the words around them."""
+    """Train on labelled findings; transitions and dictionary come from the words around them.
+
+    Made-up assignments are added, since a corpus may have too few to learn from.
+    """
     around = Counter(w for f in findings for w in re.findall(rb"[a-z]{2,}", (f.before + b" " + f.after).lower()))
     counts = np.full((256, 256), 0.1)
     for word, n in around.items():
@@ -151,9 +189,10 @@ def fit(findings: list[Finding], labels: list[int], trees: int = 40, depth: int
         np.add.at(counts, (codes[:-1], codes[1:]), n)
     surprise = -np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
     model = SecretModel(surprise, frozenset(w for w in around if len(w) > 3), [])
-    if not findings:
-        return model
-    x, y, rng = np.array([model.features(f) for f in findings]), np.array(labels, float), np.random.default_rng(3)
+    rng = np.random.default_rng(3)
+    made = _assignments(max(100, len(findings) // 4), sorted(model.dictionary) or [b"word"], rng)
+    x = np.array([model.features(f) for f in [*findings, *(f for f, _ in made)]])
+    y = np.array([*labels, *(label for _, label in made)], float)
     classes = [np.flatnonzero(y == label) for label in (0, 1) if (y == label).any()]
     for _ in range(trees):
         rows = np.concatenate([rng.choice(c, len(c)) for c in classes])
@@ -204,11 +243,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path:
         def secrets(value: bytes) -> tuple[list]:
             file, value = _split(value, path is not None)
             out = []
-            for found in find_candidates(value, file):
-                score = model.score(found)
-                if score >= least:
-                    at = len(value[: found.start].decode("utf-8", "ignore"))
-                    out.append({"start": at, "length": len(found.value), "score": score, "sha256": hashlib.sha256(found.value).hexdigest()})
+            for found, score in model.secrets(value, file, least):
+                at, length = (len(part.decode("utf-8", "ignore")) for part in (value[: found.start], found.value))
+                out.append({"start": at, "length": length, "score": score, "sha256": hashlib.sha256(found.value).hexdigest()})
             return (out,)
 
         return secrets
@@ -227,10 +264,9 @@ def mask_secrets(docs: DataFrame, model: SecretModel, text: str = "text", least:
 
         def masked(value: bytes) -> tuple[str]:
             parts, done = [], 0
-            for found in find_candidates(value):
-                if model.score(found) >= least:
-                    parts += [value[done : found.start], MASK.encode()]
-                    done = found.start + len(found.value)
+            for found, _ in model.secrets(value, b"", least):
+                parts += [value[done : found.start], MASK.encode()]
+                done = found.start + len(found.value)
             return ((b"".join(parts) + value[done:]).decode("utf-8", "replace"),)
 
         return masked

@@ -118,6 +118,18 @@ def test_secrets_are_masked_and_look_alikes_stay(spark):
     assert [len(found[k]) for k in (1, 2, 3, 4)] == [1, 0, 0, 0] and (found[1][0].start, found[1][0].length) == (11, 20)
 
 
+def test_assigned_secrets_of_any_form_are_found():
+    digest = "9f31c07be2a6d8459f31c07be2a6d845"
+    texts = [f'set token = "{digest[k % 16:]}{k:04d}a9f" in the file' for k in range(20)] + [f"see commit {digest[k % 16:]}{k:04d}b7c for this" for k in range(20)]
+    texts += [f"the key: {word} helps" for word in FILLER]
+    labelled = [(f, y) for t in texts for f in secrets.find_candidates(t.encode()) if (y := secrets.label_findings(f)) is not None]
+    model = secrets.fit(*map(list, zip(*labelled)))
+    # Made-up credentials.
+    for text, value in [("password=hunter2 ok", "hunter2"), ('password="correct-horse-battery"', "correct-horse-battery"), ("(token=a!9@x$Q2)", "a!9@x$Q2")]:
+        assert [f.value.decode() for f, _ in model.secrets(text.encode(), b"", 0.5)] == [value]
+    assert not list(model.secrets(b"the key: patience helps", b"", 0.5))
+
+
 def test_main_text_of_pages(spark):
     def page(k):
         body = "".join(f"<p>{_sentence(k + j)}.</p>" for j in range(3))
