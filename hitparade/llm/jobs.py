@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import decontamination, html, near_duplicates, neighbours, packing, quality, secrets, tokens, toxicity, urls
+from hitparade.llm import decontamination, html, near_duplicates, neighbours, packing, quality, secrets, tokens, toxicity, urls, whitening
 from hitparade.session import work_path
 from hitparade.sources.warehouse import read_table
 
@@ -115,3 +115,24 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     texts = html.extract_main_text(pages, html.train_block_labeller(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the leading components, one row for each of them.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    whitened = whitening.whiten(vectors, model)
+    rows = whitened.select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("k", "whitened"))
+    explained = F.array(*map(F.lit, model.explained)) if model.explained else F.array().cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("k") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "k").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
