@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import decontamination, html, near_duplicates, neighbours, packing, quality, secrets, tokens, toxicity, urls, whitening
+from hitparade.llm import decontamination, html, near_duplicates, neighbours, packing, quality, repeats, secrets, tokens, toxicity, urls, whitening
 from hitparade.session import work_path
 from hitparade.sources.warehouse import read_table
 
@@ -136,3 +136,10 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(explained, "k").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, how many an earlier document holds in the same passage, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = repeats.remove_repeats(docs, new_folder(spark, "repeats"))
+    return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(F.col("kept.text").cast("binary"), 256).alias("kept_sha256"))
