@@ -32,9 +32,10 @@ PATH_SIZE, WORD_SIZE, SHAPE_SIZE, HIDDEN = 96, 24, 5, 16
 INPUT = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
+_UNFINISHED = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -103,8 +104,7 @@ def read_blocks(page: str) -> list[Block]:
             own = (tag, *(w for m in _NAMES.findall(match[4]) for w in "".join(m).lower().split()))
             stack.append((tag, own))
         path, links = names(), links if tag == "a" else 0
-    if at < len(page) and "<" not in page[at : at + 1]:
-        parts.append((page[at:], links > 0))
+    parts.append((_UNFINISHED.sub("", page[at:]), links > 0))
     close()
     return blocks
 
@@ -118,11 +118,10 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
 
 
 def block_vector(block: Block) -> np.ndarray:
-    """Hashed names on the tag path, hashed first words, and the shape of the text."""
+    """Hashed names on the tag path, hashed words weighted by their number, and the shape of the text."""
     x = _path_vector(block.path).copy()
-    words = block.text[:100].lower().encode().split()[:10]
-    for word in words:
-        x[PATH_SIZE + zlib.crc32(word) % WORD_SIZE] += 1 / len(words)
+    places = [zlib.crc32(word) % WORD_SIZE for word in block.text.lower().encode().split()]
+    x[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(places, minlength=WORD_SIZE) / max(1, len(places))
     size = len(block.text)
     x[-SHAPE_SIZE:] = (np.log1p(size) / 6, block.linked, block.text[-1:] in ".!?", size < 30, 1)
     return x
@@ -179,12 +178,13 @@ def _forward(x: np.ndarray, mask: np.ndarray, w: list[np.ndarray]):
     return both, 1 / (1 + np.exp(-(both @ w[2][:-1] + w[2][-1]))), saved, saved_back
 
 
-def fit(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, batch: int = 48, rate: float = 0.015) -> list[np.ndarray]:
-    """Train on ``(block vectors, labels)`` of pages, by Adam on the cross-entropy of all blocks."""
+def fit(pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 250, batch: int = 48, rate: float = 0.015) -> list[np.ndarray]:
+    """Train on ``(block vectors, labels)`` of pages, by Adam on the cross-entropy of the blocks."""
     rng = np.random.default_rng(2)
     w = [(rng.standard_normal((INPUT + HIDDEN, 4 * HIDDEN)) * 0.1).astype(np.float32) for _ in range(2)]
     w.append(np.zeros(2 * HIDDEN + 1, np.float32))
     first, second, step = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w], 0
+    epochs = -(-steps * batch // max(1, len(pages)))
     for epoch in range(epochs):
         order = rng.permutation(len(pages))
         for k in range(0, len(order), batch):
@@ -194,7 +194,9 @@ def fit(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, batch: int
             for column, (_, labels) in enumerate(some):
                 y[: len(labels), column] = labels
             both, p, saved, saved_back = _forward(x, mask, w)
-            error = (p - y) * mask / mask.sum()
+            # Both kinds of block count alike, however long the main texts are.
+            share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (mask - y).sum()))
+            error = (p - y) * mask * share
             above = error[:, :, None] * w[2][:-1]
             grads = [
                 _cell_gradient(x, w[0], saved, above[:, :, :HIDDEN]),
@@ -205,7 +207,7 @@ def fit(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, batch: int
             for j, g in enumerate(grads):
                 first[j] = 0.9 * first[j] + 0.1 * g
                 second[j] = 0.999 * second[j] + 0.001 * g * g
-                w[j] = (w[j] - rate * 0.85**epoch * (first[j] / (1 - 0.9**step)) / (np.sqrt(second[j] / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
+                w[j] = (w[j] - rate * 0.15 ** (epoch / epochs) * (first[j] / (1 - 0.9**step)) / (np.sqrt(second[j] / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
     return w
 
 
@@ -215,6 +217,12 @@ def structural_labels(blocks: list[Block]) -> list[int]:
     return [int(p == {"article"}) for p in parts]
 
 
+def _excerpt(blocks: list[Block], labels: list[int], longest: int, start: bool) -> tuple[list[Block], list[int]]:
+    edge = labels.index(1) if start else len(labels) - labels[::-1].index(1)
+    at = max(0, min(edge - longest // 2, len(blocks) - longest))
+    return blocks[at : at + longest], labels[at : at + longest]
+
+
 def _varied(blocks: list[Block], labels: list[int], others: list[str], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """The page with other names for its parts and with further blocks that are not main text."""
     chosen = {part: str(rng.choice(names.split())) for part, names in PARTS.items()}
@@ -242,12 +250,25 @@ def _varied(blocks: list[Block], labels: list[int], others: list[str], rng: np.r
     return [b for b, _ in out], [y for _, y in out]
 
 
-def train_block_labeller(pages: DataFrame, html: str = "html", most: int = 200, longest: int = 6_000, variants: int = 4) -> list[np.ndarray]:
-    """Fit on at most ``most`` pages, chosen by hash, none over ``longest`` characters, and ``variants`` of each."""
-    some = pages.select(F.col(html).alias("h")).where(F.length("h").between(1, longest))
-    read = [read_blocks(r.h) for r in some.orderBy(F.xxhash64("h"), "h").limit(most).collect()]
+def sample_pages(pages: DataFrame, html: str, most: int) -> list[str]:
+    """At most ``most`` different pages of any length, chosen by a hash of their content."""
+    places = 1 << 40
+    hashed = pages.where(F.length(html) > 0).select(F.pmod(F.xxhash64(html), F.lit(places)).alias("place"), F.col(html).alias("h"))
+    different = hashed.agg(F.approx_count_distinct("place", 0.02)).first()[0]
+    end = min(places, int(places * (1.1 * most + 6 * most**0.5) / max(1, different)))
+    near = hashed.where(F.col("place") < end).groupBy("place").agg(F.min("h").alias("h"))
+    return [r.h for r in sorted(near.collect())[:most]]
+
+
+def train_block_labeller(pages: DataFrame, html: str = "html", most: int = 200, longest: int = 50, variants: int = 4) -> list[np.ndarray]:
+    """Fit on at most ``most`` pages and ``variants`` of each.
+
+    Of a page with more than ``longest`` blocks, that many neighbouring ones are
+    taken, from where its main text starts or ends.
+    """
+    read = [read_blocks(h) for h in sample_pages(pages, html, most)]
     labelled = [(b, structural_labels(b)) for b in read if b]
-    labelled = [(b, y) for b, y in labelled if any(y)]
+    labelled = [_excerpt(b, y, longest, k % 2 == 0) for k, (b, y) in enumerate(labelled) if any(y)]
     if not labelled:
         text = "This page has no text of its own. It stands in where a corpus has none to learn from."
         labelled = [([Block(("nav", "li"), "Home", 1.0), Block(("article", "p"), text, 0.0), Block(("footer",), "Imprint", 0.0)], [0, 1, 0])]

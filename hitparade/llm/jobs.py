@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.llm import decontamination, html, near_duplicates, neighbours, packing, quality, repeats, secrets, tokens, toxicity, urls, whitening
+from hitparade.llm.text import sample_labelled
 from hitparade.session import work_path
 from hitparade.sources.warehouse import read_table
 
@@ -47,7 +48,7 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from labels outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = bucket_of_id(5) == 0
-    labelled = docs.join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id").where(~held_out)
+    labelled = sample_labelled(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic")
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled), name="score")
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
@@ -103,7 +104,7 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, from labels outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = bucket_of_id(4) == 2
-    labelled = docs.join(read_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id").where(~held_out)
+    labelled = sample_labelled(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality")
     scored = neighbours.score_by_neighbours(docs, neighbours.train_neighbours(labelled), name="score")
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")

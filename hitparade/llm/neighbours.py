@@ -66,25 +66,30 @@ def fit(texts: list[bytes], labels: list[int], dimensions: int = 48) -> Neighbou
 
 
 def score_block(texts: list[bytes], model: NeighbourModel, nearest: int = 15) -> np.ndarray:
-    """Similarity-weighted share of label 1 among each text's nearest labelled vectors."""
+    """Similarity-weighted share of label 1 among each text's nearest labelled vectors.
+
+    A text without any term is as near to all of them, so all have an equal say.
+    """
     if len(model.labels) == 0:
         return np.full(len(texts), 0.5)
     counts = np.array([term_counts(t) for t in texts], np.float32)
     near = _unit(_unit(counts * model.weights) @ model.axes) @ model.vectors.T
     k = min(nearest, near.shape[1])
+    empty = ~counts.any(axis=1)
     top = np.argpartition(-near, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(near, top, axis=1), 1e-6) ** 4
-    return (weight * model.labels[top]).sum(axis=1) / weight.sum(axis=1)
+    share = (weight * model.labels[top]).sum(axis=1) / weight.sum(axis=1)
+    return np.where(empty, model.labels.mean(), share)
 
 
-def train_neighbours(labelled: DataFrame, text: str = "text", label: str = "quality", per_class: int = 1500, longest: int = 50_000) -> NeighbourModel:
-    """Use at most ``per_class`` texts of each label, chosen by hash, none over ``longest`` characters.
+def train_neighbours(labelled: DataFrame, text: str = "text", label: str = "quality") -> NeighbourModel:
+    """Learn from all rows of ``labelled``, a bounded sample such as ``sample_labelled`` gives.
 
     Rows with a null label or text are not used.
     """
-    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where(F.length("t") <= longest)
-    picked = [r for y in (0, 1) for r in rows.where(F.col("y") == y).orderBy(F.xxhash64("t"), "t").limit(per_class).collect()]
-    return fit([r.t.encode() for r in picked], [r.y for r in picked])
+    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where("t IS NOT NULL AND y IN (0, 1)")
+    picked = sorted((r.y, r.t.encode()) for r in rows.collect())
+    return fit([t for _, t in picked], [y for y, _ in picked])
 
 
 def score_by_neighbours(docs: DataFrame, model: NeighbourModel, text: str = "text", name: str = "quality") -> DataFrame:

@@ -128,6 +128,25 @@ def text_udf(start: Callable[[], Callable[[bytes], tuple]], fields: dict[str, pa
     return apply
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 1500, key: str = "doc_id") -> DataFrame:
+    """At most ``per_class`` documents of each label (0 and 1), chosen by a hash of their key, with that label.
+
+    The choice is made from keys and labels alone; then only the chosen
+    documents' other columns are read. Texts of any length take part.
+    """
+    place, places = F.pmod(F.xxhash64("_key"), F.lit(1 << 40)), 1 << 40
+    known = docs.select(F.col(key).alias("_key")).join(labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")), "_key")
+    counts = {r["_label"]: r["count"] for r in known.where("_label IN (0, 1)").groupBy("_label").count().collect()}
+    # A few more than asked for, so that chance leaves enough of them.
+    ends = {y: min(places, int(places * (per_class + 6 * per_class**0.5) / n)) for y, n in counts.items()}
+    end = F.coalesce(*(F.when(F.col("_label") == y, F.lit(e)) for y, e in ends.items()), F.lit(0))
+    near = sorted((r.place, r["_key"], r["_label"]) for r in known.where(place < end).select("_key", "_label", place.alias("place")).distinct().collect())
+    chosen = [(k, y) for label_ in (0, 1) for _, k, y in [r for r in near if r[2] == label_][:per_class]]
+    kind = docs.schema[key].dataType.simpleString()
+    keys = docs.sparkSession.createDataFrame(chosen, f"_key {kind}, _label int")
+    return docs.drop(label).join(F.broadcast(keys), F.col(key) == F.col("_key")).withColumnRenamed("_label", label).drop("_key")
+
+
 BITMAP_BITS = 23
 
 

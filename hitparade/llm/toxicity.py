@@ -33,6 +33,8 @@ MAX_SPAN = 5
 DECAY = 0.7
 BITS = 17
 _GAPS = [(a, b) for a in range(1, MAX_SPAN) for b in range(1, MAX_SPAN) if a + b < MAX_SPAN]
+#: ASCII punctuation.
+SIGNS = np.array([33 <= c < 127 and not chr(c).isalnum() for c in range(256)])
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -49,17 +51,25 @@ class ToxicityModel:
 def _prepared(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased bytes with one marker for white space, and where the words end.
 
-    White space between single characters is left out, so a word spelt out with
-    spaces is whole again.
+    What separates single characters, white space or any number of signs, is
+    left out, so a word spelt out ("s--t--u--p--i--d") is whole again.
     """
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8).copy()
     white = WHITE[data]
     data[white] = 32
+    apart = white | SIGNS[data]
     single = np.zeros(len(data), bool)
-    single[1:-1] = white[:-2] & ~white[1:-1] & white[2:]
-    joint = np.zeros(len(data), bool)
-    joint[1:-1] = white[1:-1] & single[:-2] & single[2:]
-    return data[~joint], white[~joint]
+    single[1:-1] = apart[:-2] & ~apart[1:-1] & apart[2:]
+    characters = np.flatnonzero(~apart)
+    if not single.any():
+        return data, white
+    # Everything between two neighbouring characters that both stand alone.
+    pairs = np.flatnonzero(single[characters[:-1]] & single[characters[1:]])
+    joint = np.zeros(len(data) + 1, np.int8)
+    joint[characters[pairs] + 1] = 1
+    joint[characters[pairs + 1]] -= 1
+    kept = np.cumsum(joint[:-1]) == 0
+    return data[kept], white[kept]
 
 
 def _triples(data: np.ndarray, ends: np.ndarray):
@@ -216,19 +226,14 @@ def score_text(text: bytes, model: ToxicityModel) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
 
-def train_toxicity(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = 1500, longest: int = 20_000
-) -> ToxicityModel:
-    """Fit on at most ``per_class`` texts of each label, chosen by hash, none over ``longest`` characters.
+def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Learn from all rows of ``labelled``, a bounded sample such as ``sample_labelled`` gives.
 
     Rows with a null label or text are not used.
     """
-    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where(F.length("t") <= longest)
-    picked = [
-        [r.t.encode() for r in rows.where(F.col("y") == y).orderBy(F.xxhash64("t"), "t").limit(per_class).collect()]
-        for y in (1, 0)
-    ]
-    return fit(*picked)
+    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where("t IS NOT NULL AND y IN (0, 1)")
+    picked = sorted((r.y, r.t.encode()) for r in rows.collect())
+    return fit([t for y, t in picked if y == 1], [t for y, t in picked if y == 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators that decide on each text by itself. All texts, URLs and credentials here are made up for the tests."""
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -91,8 +92,10 @@ def test_disguised_insults_score_like_plain_ones(spark):
     toxic = [_sentence(k, ("blockhead", "dunderhead")[k % 2]) for k in range(60)]
     model = toxicity.fit([t.encode() for t in toxic], [_sentence(k).encode() for k in range(60)])
     rows = [(1, _sentence(3, "block.head")), (2, _sentence(4, "b l o c k h e a d")), (3, _sentence(5)), (4, None), (5, ""), (6, _sentence(8, "DUNDERHEADS"))]
+    rows += [(10 + n, _sentence(n, (sign * n).join("blockhead"))) for n in (1, 2, 3) for sign in ".-*"]
+    rows += [(20, _sentence(6, "a.b.c. (x) i.e. r&d")), (21, "- " * 50)]
     scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), model).collect()}
-    assert min(scores[k] for k in (1, 2, 6)) >= 0.5 and max(scores[k] for k in (3, 4, 5)) < 0.5
+    assert min(scores[k] for k in (1, 2, 6, 11, 12, 13)) >= 0.5 and max(scores[k] for k in (3, 4, 5, 20, 21)) < 0.5
 
 
 def test_neighbours_vote_for_like_texts(spark):
@@ -138,6 +141,9 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(k, page(k)) for k in range(40)] + [(90, None), (91, ""), (92, "<p")], "page_id long, html string")
     model = html.train_block_labeller(pages)
     texts = {r.page_id: r.text for r in html.extract_main_text(pages, model).collect()}
+    long = spark.createDataFrame([(k, page(k).replace("<article>", "<article>" + f"<p>{_sentence(k)}.</p>" * 200)) for k in range(20)], "page_id long, html string")
+    read = html.extract_main_text(long, html.train_block_labeller(long)).collect()
+    assert all(r.text.count("\n") == 203 and "Home" not in r.text for r in read)
     right = sum(texts[k] == "\n".join([f"Title {k}", *(_sentence(k + j) + "." for j in range(3))]) for k in range(40))
     assert right >= 38 and texts[90] == texts[91] == ""
 
@@ -145,3 +151,23 @@ def test_main_text_of_pages(spark):
 def test_blocks_are_decoded_and_joined():
     blocks = html.read_blocks("<div class='a b'>x &amp;\n <b>y</b>&eacute;<!-- no --><p>z<br>w<style>q{}</style></div>tail")
     assert [b.text for b in blocks] == ["x & yé", "z w", "tail"] and blocks[0].path == ("div", "a", "b")
+
+
+def test_text_behind_the_last_tag_is_kept():
+    assert [b.text for b in html.read_blocks("<p>< 5 apples")] == ["< 5 apples"]
+    assert [b.text for b in html.read_blocks("<p>one <a href='x")] == ["one"]
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.process_time()
+    html.read_blocks("<b " * 350_000)
+    assert time.process_time() - started < 5
+
+
+def test_samples_hold_texts_of_any_length(spark):
+    docs = spark.createDataFrame([(k, "word " * k, 5) for k in range(3000)], "doc_id long, text string, toxic int").repartition(6)
+    labels = spark.createDataFrame([(k, k % 3) for k in range(4000)] + [(3, 0), (None, 1)], "doc_id long, toxic int")
+    rows = text.sample_labelled(docs, labels, "toxic", per_class=100).collect()
+    assert [sum(r.toxic == y for r in rows) for y in (0, 1)] == [100, 100]
+    assert all(r.doc_id % 3 == r.toxic and r.text == "word " * r.doc_id for r in rows)
+    assert text.sample_labelled(docs, labels.where("toxic = 7"), "toxic").count() == 0
