@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.llm import decontamination, jobs, near_duplicates, packing, secrets, tokens, toxicity
+from hitparade.llm.text import sample_labelled
 from hitparade.sources.warehouse import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
-    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("_id"), "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_id"))
+    labelled = sample_labelled(docs.select("doc_id", "text"), read_table(spark, data_dir, "labels"), "toxic")
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled), name="_toxicity")
     return scored.where("_toxicity < 0.5").select(docs.columns)
 
