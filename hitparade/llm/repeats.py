@@ -72,8 +72,13 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows_of, names: list[str]) -> I
 
 
 def _anchor_rows(text: bytes) -> tuple[np.ndarray, ...]:
+    """Anchors with the fingerprints of their paths, both cut to what a shuffle has to carry.
+
+    Two anchors that fall together only cost rows. Two paths that do would hide
+    a branch, so they keep more bits.
+    """
     _, _, _, anchors, prints = paths(word_hashes(text))
-    return anchors.view(np.int64), prints.view(np.int64)
+    return (anchors & np.uint64((1 << 40) - 1)).view(np.int64), (prints >> np.uint64(12)).view(np.int64)
 
 
 def _bitmap_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +150,7 @@ def find_repeats(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     names = ["doc", "edge", "check", "version", "start", "length"]
     ddl = f"doc {kind}, edge long, check int, version int, start int, length int"
     edges = texts.mapInArrow(lambda b: _gathered(b, lambda t: _edges(t, bitmaps.value), names), ddl)
-    edges.write.parquet(f"{path}/edges")
+    edges.write.option("compression", "zstd").parquet(f"{path}/edges")
     edges = docs.sparkSession.read.parquet(f"{path}/edges")
     sources = edges.groupBy("edge", "check").agg(F.min("doc").alias("source"), F.max("doc").alias("last")).where("source < last")
     sources = sources.select(F.col("edge").alias("_edge"), F.col("check").alias("_check"), "source")
