@@ -8,34 +8,44 @@ and audited, so readers never see a partial one.
 
 Beside the five tables, a snapshot holds ``weekly_tops`` (the staging rows that
 its exports appended, with their file), ``load_log`` (every file received so
-far) and ``loaded_facts`` (the facts before those of one song and week are
-summed, from which the rows of a re-sent file can be taken back).
+far), ``staged`` (the ids of the staging rows that it took in) and ``runs`` (all
+refreshes up to it). ``loaded_facts`` lies beside ``weeks_songs`` in the same
+weekly versions: the facts before those of one song and week are summed, with
+their export file, so that the rows of a re-sent file can be taken back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.plans import charts
-from hitparade.schemas import STAGING, WAREHOUSE_SCHEMAS, Tables
+from hitparade.schemas import STAGING, WAREHOUSE_SCHEMAS, WEEKS_SONGS, Tables
 from hitparade.sources import exports
 from hitparade.sources.warehouse import (
+    Week,
     current_snapshot,
     make_current,
     path_exists,
     publish_snapshot,
     read_snapshot,
+    read_weeks,
+    snapshot_weeks,
     write_snapshot,
     write_table_once,
+    write_weeks,
 )
 
-PARTITIONED = {"weeks_songs": ["end_date"]}
+#: Facts before they are summed, with the export file that brought them (null for others).
+LOADED_FACTS = T.StructType([*WEEKS_SONGS.fields, T.StructField("file_id", T.LongType())])
 #: Every file received up to a snapshot, with the run that examined it.
 LOAD_LOG = "file_id long, file_name string, received_at timestamp_ntz, status string, run_id string"
 
@@ -65,11 +75,13 @@ class ExportLoad:
 def load_exports(spark: SparkSession, files: DataFrame, staging: DataFrame, root: str, run_id: str) -> ExportLoad:
     """Parse received exports, keep latest copies, quarantine rejected files.
 
-    The load log (file statuses), the quarantine table and the accepted rows
-    are written once per run, so a rerun after a stop loads no file twice.
+    The parsed files, the load log (file statuses), the quarantine table and the
+    accepted rows are written once per run, so no file is parsed twice and a
+    rerun after a stop loads none twice.
     """
     keep = materializer(spark, f"{root}/runs/{run_id}")
-    status = keep("load_log", lambda: exports.export_file_status(files))
+    parsed = keep("parsed_exports", lambda: exports.parsed_files(files))
+    status = keep("load_log", lambda: exports.parsed_status(parsed))
     rejected = status.where(F.col("status") == "rejected")
     quarantine = keep(
         "quarantine",
@@ -78,7 +90,7 @@ def load_exports(spark: SparkSession, files: DataFrame, staging: DataFrame, root
         ),
     )
     append = materializer(spark, f"{root}/snapshots/{run_id}")
-    accepted = append("weekly_tops", lambda: exports.numbered_rows(files, staging)).select(*STAGING.fieldNames())
+    accepted = append("weekly_tops", lambda: exports.numbered_rows(parsed, staging)).select(*STAGING.fieldNames())
     return ExportLoad(accepted=accepted, status=status, quarantine=quarantine)
 
 
@@ -93,7 +105,7 @@ def normalise_persisted(staging: DataFrame, tables: Tables, keep) -> tuple[DataF
 
 def publish_tables(spark: SparkSession, tables: Tables, root: str, run_id: str) -> Tables:
     """Write ``tables`` as snapshot ``run_id`` and make it current."""
-    return publish_snapshot(spark, root, run_id, tables.as_dict(), PARTITIONED)
+    return publish_snapshot(spark, root, run_id, tables.as_dict())
 
 
 def publish_normalised(spark: SparkSession, tables: Tables, staging: DataFrame, root: str, run_id: str) -> DataFrame:
@@ -134,12 +146,10 @@ def publish_warehouse(
     primary- or foreign-key violations (the audit is written either way).
     """
     load, log = None, spark.createDataFrame([], LOAD_LOG)
-    all_staging = staging.select(*STAGING.fieldNames())
     if files is not None:
         load = load_exports(spark, files, staging, root, run_id)
-        all_staging = all_staging.unionByName(load.accepted)
         log = extend_log(log, files, load, run_id)
-    return _publish(spark, tables, all_staging, load, log, root, run_id, require_clean)
+    return _publish(spark, tables, staging.select(*STAGING.fieldNames()), load, log, root, run_id, require_clean)
 
 
 def extend_log(log: DataFrame, files: DataFrame, load: ExportLoad, run_id: str) -> DataFrame:
@@ -155,38 +165,58 @@ def extend_log(log: DataFrame, files: DataFrame, load: ExportLoad, run_id: str)
 def update_warehouse(
     spark: SparkSession, tables: Tables, staging: DataFrame, files: DataFrame, root: str, run_id: str
 ) -> Published:
-    """Add the exports received since the last refresh to the current snapshot.
-
-    Only their rows are parsed and normalised; staging ids continue after all
-    earlier loads. The latest copy of a file counts: the facts of an earlier
-    one are taken back, even if the later copy is malformed (songs, artists and
-    labels first named there stay). Without a snapshot this is a first
-    ``publish_warehouse``, and without new files the current one stays.
+    """Add the exports and staging rows that came since the last refresh to the current snapshot.
+
+    Only these rows are parsed and normalised, and only the weeks that they
+    touch are written. Staging rows are told apart by id; those without one are
+    taken in by the first refresh only. Of a file, the latest copy counts: the
+    facts of an earlier one are taken back, even if the later copy is malformed
+    (songs, artists and labels first named there stay). Without a snapshot this
+    is a first ``publish_warehouse``, and without new rows or files the current
+    one stays.
     """
     current = current_snapshot(spark, root)
     if current is None:
         return publish_warehouse(spark, tables, staging, root, run_id, files)
     published = read_snapshot(spark, root, current)
-    log = spark.read.schema(LOAD_LOG).parquet(f"{root}/snapshots/{current}/load_log")
+    base = f"{root}/snapshots"
+    log = spark.read.schema(LOAD_LOG).parquet(f"{base}/{current}/load_log")
+    runs = [r.run_id for r in spark.read.parquet(f"{base}/{current}/runs").collect()]  # one for each refresh
+    staged = spark.read.schema("id long").parquet(*[f"{base}/{run}/staged" for run in runs])
+    added = staging.where("id IS NOT NULL").join(staged, "id", "left_anti").select(*STAGING.fieldNames())
     new = files.join(log.select("file_id"), "file_id", "left_anti")
-    if new.isEmpty():
+    load, facts, changed = None, read_weeks(spark, root, "loaded_facts", LOADED_FACTS, snapshot_weeks(spark, root, current)), []
+    if not new.isEmpty():
+        copies = log.select("file_id", "file_name", "received_at")
+        latest = exports.latest_copies(copies.unionByName(new.select(copies.columns))).where("is_latest").select("file_id")
+        replaced = log.where("status = 'loaded'").join(latest, "file_id", "left_anti").select("file_id")
+        changed.append(facts.join(replaced, "file_id", "left_semi").select("end_date"))
+        facts = facts.join(replaced, "file_id", "left_anti")
+        loads = [r.run_id for r in log.select("run_id").distinct().collect()]
+        ids = [staging.select("id"), *([spark.read.parquet(*[f"{base}/{run}/weekly_tops" for run in loads]).select("id")] if loads else [])]
+        load = load_exports(spark, new.join(latest, "file_id", "left_semi"), reduce(DataFrame.unionByName, ids), root, run_id)
+        log = extend_log(log, new, load, run_id)
+    elif added.isEmpty():
         return Published(tables=published, exports=None, snapshot_id=current)
-    copies = log.select("file_id", "file_name", "received_at")
-    copies = copies.unionByName(new.select(copies.columns))
-    latest = exports.latest_copies(copies).where("is_latest").select("file_id")
+    rows = added if load is None else added.unionByName(load.accepted)
+    touched = reduce(DataFrame.unionByName, [rows.select("end_date"), *changed]).distinct()
+    weeks = {r.end_date for r in touched.collect()}
+    earlier = Earlier(runs, snapshot_weeks(spark, root, current), weeks)
+    return _publish(spark, published.with_(weeks_songs=facts), added, load, log, root, run_id, earlier=earlier)
+
+
+@dataclass(frozen=True)
+class Earlier:
+    """What a refresh builds on: the refreshes before it, their weeks and which of these it changes."""
 
-    loads = [r.run_id for r in log.select("run_id").distinct().collect()]  # one for each earlier load
-    appended = spark.read.parquet(*[f"{root}/snapshots/{load}/weekly_tops" for load in loads])
-    normalised = spark.read.parquet(*[f"{root}/runs/{load}/normalised_rows" for load in loads])
-    replaced = log.where("status = 'loaded'").join(latest, "file_id", "left_anti")
-    taken_back = appended.join(replaced, "file_id", "left_semi").select(F.col("id").alias("staging_id"))
-    taken_back = normalised.join(taken_back, "staging_id", "left_semi").select(F.col("fact_id").alias("id"))
-    facts = spark.read.parquet(f"{root}/snapshots/{current}/loaded_facts").join(taken_back, "id", "left_anti")
+    runs: list[str]
+    weeks: list[Week]
+    changed: set[date | None]
 
-    staged = staging.select("id").unionByName(appended.select("id"))
-    load = load_exports(spark, new.join(latest, "file_id", "left_semi"), staged, root, run_id)
-    log = extend_log(log, new, load, run_id)
-    return _publish(spark, published.with_(weeks_songs=facts), load.accepted, load, log, root, run_id)
+    def in_changed_weeks(self, facts: DataFrame) -> DataFrame:
+        ends = [end for end in self.changed if end is not None]
+        wanted = F.col("end_date").isin(ends)
+        return facts.where(wanted | F.col("end_date").isNull() if None in self.changed else wanted)
 
 
 def _publish(
@@ -198,21 +228,29 @@ def _publish(
     root: str,
     run_id: str,
     require_clean: bool = False,
+    earlier: Earlier | None = None,
 ) -> Published:
-    """Publish ``tables`` with the rows of ``staging``, and ``log`` as the snapshot's load log."""
+    """Publish ``tables`` with the rows of ``staging`` and ``load``, and ``log`` as the snapshot's load log."""
     keep = materializer(spark, f"{root}/runs/{run_id}")
     # The audit is written last: once it is there, so is the whole snapshot.
     if not path_exists(spark, f"{root}/runs/{run_id}/audit/_SUCCESS"):
-        _, combined = normalise_persisted(staging, tables, keep)
-        backfilled = combined.with_(weeks_songs=normalize.backfill_week_start(combined.weeks_songs))
-        merged = repair.merge_songs(backfilled)
         beside = materializer(spark, f"{root}/snapshots/{run_id}")
-        facts = beside("loaded_facts", lambda: merged.weeks_songs)
+        beside("staged", lambda: staging.select("id"))
+        beside("runs", lambda: spark.createDataFrame([(run,) for run in [*(earlier.runs if earlier else []), run_id]], "run_id string").coalesce(1))
         beside("load_log", lambda: log)
+        rows, combined = normalise_persisted(staging if load is None else staging.unionByName(load.accepted), tables, keep)
+        # Facts of other weeks stay where they are.
+        pick = earlier.in_changed_weeks if earlier else lambda facts: facts
+        merged = repair.merge_songs(combined.with_(weeks_songs=normalize.backfill_week_start(pick(combined.weeks_songs))))
+        facts = merged.weeks_songs.withColumn("file_id", F.lit(None).cast("long"))
+        if load is not None or earlier:
+            facts = merged.weeks_songs.join(_files_of_facts(spark, tables, rows, load, root, run_id, pick), "id", "left")
+        write_weeks(spark, root, "loaded_facts", run_id, facts.select(*LOADED_FACTS.fieldNames()))
+        loaded = spark.read.schema(LOADED_FACTS).parquet(f"{root}/loaded_facts/version={run_id}")
         # The repaired tables are written once, straight into the (not yet current)
         # snapshot; the audit reads them there and CURRENT moves only afterwards.
-        repaired = merged.with_(weeks_songs=repair.merge_facts(facts))
-        write_snapshot(spark, root, run_id, repaired.as_dict(), PARTITIONED)
+        unchanged = [week for week in earlier.weeks if week[0] not in earlier.changed] if earlier else []
+        write_snapshot(spark, root, run_id, merged.with_(weeks_songs=repair.merge_facts(loaded)).as_dict(), unchanged)
     final = read_snapshot(spark, root, run_id)
     audit = keep("audit", lambda: integrity.warehouse_integrity_audit(final))
     if require_clean and not integrity.blocking_violations(audit).isEmpty():
@@ -221,6 +259,19 @@ def _publish(
     return Published(tables=final, exports=load, snapshot_id=run_id)
 
 
+def _files_of_facts(
+    spark: SparkSession, tables: Tables, rows: DataFrame, load: ExportLoad | None, root: str, run_id: str, pick: Callable
+) -> DataFrame:
+    """``(id, file_id)`` of the facts that came from an export, earlier ones and those of this ``load``."""
+    known = []
+    if "file_id" in tables.weeks_songs.columns:
+        known.append(pick(tables.weeks_songs).where("file_id IS NOT NULL").select("id", "file_id"))
+    if load is not None:
+        appended = spark.read.parquet(f"{root}/snapshots/{run_id}/weekly_tops").select(F.col("id").alias("staging_id"), "file_id")
+        known.append(rows.join(appended, "staging_id").select(F.col("fact_id").alias("id"), "file_id"))
+    return reduce(DataFrame.unionByName, known)
+
+
 def named_facts(tables: Tables) -> DataFrame:
     """Every fact with its song's title and label name in place of ids (null where nothing matches)."""
     labels = tables.record_companies.select(F.col("id").alias("record_company_id"), F.col("name").alias("record_company_name"))

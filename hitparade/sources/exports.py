@@ -7,7 +7,7 @@ runs as JVM expressions with no Python and no shuffle: every file's records
 are parsed and typed as one array on the file's own row, then exploded where
 they lie.
 
-Rules: one header line, then ten fields by position; text is not trimmed; an
+Rules: lines end in LF or CR LF; one header line, then ten fields by position; text is not trimmed; an
 empty field, quoted or not, is null; a file with any line that has not ten
 fields (a blank line, text after a closing quote and a quote never closed
 included), or whose integer or date field does not parse, is rejected whole. Of
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from hitparade.operators.numbering import next_id, number_rows
 from hitparade.schemas import EXPORT_COLUMNS, STAGING
 
-# A record: runs of unquoted characters other than LF, or quoted sections
-# (doubled quotes inside), up to an LF or the end of the content. A quote that
-# is never closed runs to the end, where its record fails the field check.
-RECORD_PATTERN = r'((?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+(?:"|\z))*+)(?:\n|\z)'
+# A record: runs of unquoted characters other than a line end, or quoted sections
+# (doubled quotes inside), up to an LF, a CR LF or the end of the content. A quote
+# that is never closed runs to the end, where its record fails the field check.
+RECORD_PATTERN = r'((?:[^"\r\n]++|\r(?!\n)|"[^"]*+(?:""[^"]*+)*+(?:"|\z))*+)(?:\r?\n|\z)'
 # A field with the comma before it: a quoted section or characters other than
 # comma and quote, followed by a comma or the record's end.
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)(?=,|\z)'
@@ -126,13 +126,18 @@ def first_copies(files: DataFrame) -> DataFrame:
 
 def export_file_status(files: DataFrame) -> DataFrame:
     """What loading does with every file: ``loaded``, ``superseded`` or ``rejected`` with the first bad line."""
-    per_file = parsed_files(files).select(
+    return parsed_status(parsed_files(files))
+
+
+def parsed_status(parsed: DataFrame) -> DataFrame:
+    """``export_file_status`` of files that are parsed already."""
+    per_file = parsed.select(
         "file_id",
         "file_name",
         F.size("records").cast("long").alias("data_lines"),
         first_problem(F.col("records")).alias("_first_bad"),
     )
-    joined = per_file.join(latest_copies(files), "file_id", "inner")
+    joined = per_file.join(latest_copies(parsed), "file_id", "inner")
     status = (
         F.when(~F.col("is_latest"), F.lit("superseded"))
         .when(F.col("_first_bad").isNotNull(), F.lit("rejected"))
@@ -176,25 +181,19 @@ def export_load_history(files: DataFrame, order: Sequence[str] = ("received_at",
     )
 
 
-def accepted_rows(files: DataFrame) -> DataFrame:
-    """Typed rows of the latest copy of every file that has no malformed line,
-    with ``received_at`` and ``file_id`` for ordering."""
-    latest = latest_copies(files).where("is_latest").select("file_id")
-    chosen = files.join(latest, "file_id", "left_semi")
-    return accepted_records(parsed_files(chosen))
-
-
-def numbered_rows(files: DataFrame, staging: DataFrame) -> DataFrame:
-    """Accepted export rows as staging rows with their ``file_id``, ids continuing after the
-    largest staging id in (received_at, file_id, line) order."""
-    rows = accepted_rows(files)
+def numbered_rows(parsed: DataFrame, staging: DataFrame) -> DataFrame:
+    """Typed rows of the latest copy of every parsed file that has no malformed line, as staging
+    rows with their ``file_id``; ids continue after the largest staging id in (received_at,
+    file_id, line) order."""
+    latest = latest_copies(parsed).where("is_latest").select("file_id")
+    rows = accepted_records(parsed.join(latest, "file_id", "left_semi"))
     numbered = number_rows(rows, ["received_at", "file_id", "line"], name="id", start=next_id(staging))
     return numbered.select(*STAGING.fieldNames(), "file_id")
 
 
 def load_weekly_exports(files: DataFrame, staging: DataFrame) -> DataFrame:
-    """``numbered_rows`` with the staging columns only."""
-    return numbered_rows(files, staging).select(*STAGING.fieldNames())
+    """``numbered_rows`` of unparsed files, with the staging columns only."""
+    return numbered_rows(parsed_files(files), staging).select(*STAGING.fieldNames())
 
 
 def read_export_files(spark, paths: str | list[str], first_id: int = 1) -> DataFrame:

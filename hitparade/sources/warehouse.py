@@ -1,10 +1,16 @@
 """Reading and publishing the warehouse tables.
 
-A warehouse location holds numbered snapshot folders and a ``CURRENT`` pointer::
+A warehouse location holds snapshot folders, the weekly facts of all snapshots
+and a ``CURRENT`` pointer::
 
     <root>/snapshots/<snapshot_id>/<table>/...parquet   (+ _SUCCESS per table)
+    <root>/snapshots/<snapshot_id>/weeks                 (for every week, the version that holds its facts)
+    <root>/weeks_songs/version=<snapshot_id>/end_date=<week>/...parquet
     <root>/CURRENT                                       (id of the live snapshot)
 
+A snapshot writes only the weeks that it changes and points to earlier versions
+for the others.
+
 Publishing writes every table of a new snapshot, then replaces ``CURRENT``.
 Readers that resolve ``CURRENT`` never see a half-written snapshot, and a job
 that stopped midway finds the tables it already wrote (each has ``_SUCCESS``)
@@ -15,11 +21,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hitparade.schemas import WAREHOUSE_SCHEMAS, WEEKS_SONGS, Tables
 
-from hitparade.schemas import WAREHOUSE_SCHEMAS, Tables
+#: A week's end (null for facts without one) and the snapshot that wrote its facts.
+Week = tuple[date | None, str]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,17 +128,44 @@ def write_table_once(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
+def write_weeks(spark: SparkSession, root: str, name: str, version: str, rows: DataFrame) -> list[Week]:
+    """Write ``rows`` by ``end_date`` as one version of the weekly table ``name``; returns the weeks it holds."""
+    path = f"{root.rstrip('/')}/{name}/version={version}"
+    write_table_once(rows, path, ["end_date"])
+    written = spark.read.schema(rows.schema).parquet(path).select("end_date").distinct()
+    return [(row.end_date, version) for row in written.collect()]  # one row a week
+
+
+def read_weeks(spark: SparkSession, root: str, name: str, schema: T.StructType, weeks: Iterable[Week]) -> DataFrame:
+    """The given weeks of the weekly table ``name``, each from its version; no other folder is listed."""
+    folder = f"{root.rstrip('/')}/{name}"
+    paths = [f"{folder}/version={version}/end_date={end or '__HIVE_DEFAULT_PARTITION__'}" for end, version in weeks]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.fieldNames())
+
+
+def snapshot_weeks(spark: SparkSession, root: str, snapshot_id: str) -> list[Week]:
+    """Every week of a snapshot with the version that holds its facts."""
+    weeks = spark.read.schema("end_date date, version string").parquet(f"{root.rstrip('/')}/snapshots/{snapshot_id}/weeks")
+    return [tuple(row) for row in weeks.collect()]
+
+
 def write_snapshot(
-    spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], partition_by: dict | None = None
+    spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], unchanged: Iterable[Week] = ()
 ) -> Tables:
     """Write ``tables`` as snapshot ``snapshot_id`` under ``root`` without making it current.
 
-    Tables already complete there are kept, so a stopped run writes only the rest.
+    The facts in ``tables`` are those of new and changed weeks; ``unchanged``
+    names the others. Tables already complete there are kept, so a stopped run
+    writes only the rest.
     """
-    partition_by = partition_by or {}
     base = f"{root.rstrip('/')}/snapshots/{snapshot_id}"
     for name, df in tables.items():
-        write_table_once(df, f"{base}/{name}", partition_by.get(name))
+        if name != "weeks_songs":
+            write_table_once(df, f"{base}/{name}")
+    weeks = [*unchanged, *write_weeks(spark, root, "weeks_songs", snapshot_id, tables["weeks_songs"])]
+    write_table_once(spark.createDataFrame(weeks, "end_date date, version string").coalesce(1), f"{base}/weeks")
     return read_snapshot(spark, root, snapshot_id)
 
 
@@ -135,11 +174,9 @@ def make_current(spark: SparkSession, root: str, snapshot_id: str) -> None:
     write_text(spark, f"{root.rstrip('/')}/CURRENT", snapshot_id)
 
 
-def publish_snapshot(
-    spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame], partition_by: dict | None = None
-) -> Tables:
+def publish_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables: dict[str, DataFrame]) -> Tables:
     """Write ``tables`` as snapshot ``snapshot_id`` under ``root`` and make it current."""
-    written = write_snapshot(spark, root, snapshot_id, tables, partition_by)
+    written = write_snapshot(spark, root, snapshot_id, tables)
     make_current(spark, root, snapshot_id)
     return written
 
@@ -155,9 +192,10 @@ def read_snapshot(spark: SparkSession, root: str, snapshot_id: str | None = None
     if snapshot_id is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
     base = f"{root.rstrip('/')}/snapshots/{snapshot_id}"
-    return Tables(
-        **{
-            name: spark.read.schema(schema).parquet(f"{base}/{name}").select(*schema.fieldNames())
-            for name, schema in WAREHOUSE_SCHEMAS.items()
-        }
-    )
+    tables = {
+        name: spark.read.schema(schema).parquet(f"{base}/{name}").select(*schema.fieldNames())
+        for name, schema in WAREHOUSE_SCHEMAS.items()
+        if name != "weeks_songs"
+    }
+    weeks = snapshot_weeks(spark, root, snapshot_id)
+    return Tables(**tables, weeks_songs=read_weeks(spark, root, "weeks_songs", WEEKS_SONGS, weeks))

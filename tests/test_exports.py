@@ -171,3 +171,16 @@ def test_malformed_lines_reject_the_file(spark):
     ]
     loaded = exports.load_weekly_exports(_rows_of(spark, files), spark.range(0).toDF("id")).orderBy("id").collect()
     assert [r["rank"] for r in loaded] == [None, 1]
+
+
+def test_both_line_ends_load_alike(spark):
+    # Made-up rows with a line break inside quotes, which stays as it is.
+    lines = [HEADER, '1,u,"Ana, Bo","Two\nlines",North,1,,1,5,2022-01-06', "2,u,Cai,Song,South,1,,1,,2022-01-06"]
+    for end in ("\n", "\r\n"):
+        for last in ("", end):
+            files = spark.createDataFrame([(1, "a", datetime(2022, 2, 1), end.join(lines) + last)], WEEKLY_FILES)
+            rows = exports.load_weekly_exports(files, spark.range(0).toDF("id")).orderBy("id").collect()
+            assert [(r.track_name, r.source, r.streams, str(r.end_date)) for r in rows] == [
+                ("Two\nlines", "North", 5, "2022-01-06"),
+                ("Song", "South", None, "2022-01-06"),
+            ]

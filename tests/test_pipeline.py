@@ -12,7 +12,7 @@ from hitparade.plans import charts, charts_sql, pipeline, pipeline_sql, sql_func
 from hitparade.operators import integrity, repair
 from hitparade.schemas import WAREHOUSE_SCHEMAS
 from hitparade.sources import exports
-from hitparade.sources.warehouse import current_snapshot, read_snapshot, read_table, read_tables
+from hitparade.sources.warehouse import current_snapshot, read_snapshot, read_table, read_tables, snapshot_weeks
 from tests.conftest import TABLES
 from tests.rows import assert_same
 
@@ -115,6 +115,22 @@ def test_updates_add_only_new_files(spark, small_dir, tmp_path):
     assert third.snapshot_id == current_snapshot(spark, root) == "r2"
 
 
+def test_updates_take_in_new_staging_rows_and_keep_other_weeks(spark, small_dir, tmp_path):
+    tables, staging = _recent(spark, small_dir)
+    files = read_table(spark, small_dir, "weekly_files")
+    last = "end_date = '2023-06-08'"
+    root = str(tmp_path / "steps")
+    # The first refresh has no exports at all.
+    pipeline.publish_warehouse(spark, tables, staging.where(f"NOT {last}"), root, "r1")
+    before = {end for end, _ in snapshot_weeks(spark, root, "r1")}
+    second = pipeline.update_warehouse(spark, tables, staging, files, root, "r2")
+    whole = pipeline.publish_warehouse(spark, tables, staging, f"{tmp_path}/whole", "r", files)
+    assert _totals(second.tables) == _totals(whole.tables)
+    touched = {r.end_date for r in staging.where(last).unionByName(second.exports.accepted).select("end_date").distinct().collect()}
+    versions = dict(snapshot_weeks(spark, root, "r2"))
+    assert before - touched and versions == {end: "r2" if end in touched else "r1" for end in before | touched}
+
+
 def test_a_stopped_publish_ends_with_the_same_tables(spark, small_dir, tmp_path, monkeypatch):
     tables, staging = _recent(spark, small_dir)
     whole = pipeline.publish_warehouse(spark, tables, staging, f"{tmp_path}/whole", "r")
@@ -169,7 +185,7 @@ def test_a_refresh_sees_files_added_since(spark, small_dir, tmp_path):
     for name in TABLES:
         folder = tmp_path / f"{name}.parquet"
         folder.mkdir()
-        shutil.copy(f"{small_dir}/{name}.parquet", folder / "part-0.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", folder / "part-0.parquet")
     files = read_table(spark, small_dir, "weekly_files").toPandas().sort_values("file_id")
     target = tmp_path / "weekly_files.parquet"
     files[:2].to_parquet(target / "part-0.parquet", coerce_timestamps="us", index=False)
