@@ -546,6 +546,14 @@ def approx_weekly_distinct_artists(spark: SparkSession, data_dir: str, calendar:
     return analytics.approx_weekly_distinct_artists(report, tables)
 
 
+def rolling_distinct_artists(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """Approximate distinct credited artists over the last 4, 13 and 52 weeks, merged from stored weekly summaries."""
+    root, run_id = _run_location(spark, data_dir, "week_artists", list(WAREHOUSE_SCHEMAS), calendar)
+    keep = pipeline.materializer(spark, f"{root}/runs/{run_id}")
+    summaries = keep("week_artists", lambda: analytics.summarise_week_artists(*_report(spark, data_dir, calendar)))
+    return analytics.rolling_distinct_artists(summaries)
+
+
 def approx_weekly_stream_quantiles(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Approximate median and 90th percentile of streams per calendar week."""
     return analytics.approx_weekly_stream_quantiles(_report(spark, data_dir, calendar)[0])
@@ -566,6 +574,11 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborations.artist_collaborations(_repaired(spark, data_dir))
 
 
+def artist_trios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every three artists who have all worked with each other, with the songs that credit all of them."""
+    return collaborations.artist_trios(_repaired(spark, data_dir))
+
+
 def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists grouped into clusters linked through chains of shared songs."""
     return collaborations.artist_collaboration_components(_repaired(spark, data_dir))

@@ -135,6 +135,39 @@ def approx_weekly_distinct_artists(report: DataFrame, tables: Tables, rsd: float
     )
 
 
+def summarise_week_artists(report: DataFrame, tables: Tables, precision: int = 14) -> DataFrame:
+    """``(end_date, artists, chart_rows)``: every week's credited artists as a sketch of at most ``2 ** precision`` bytes.
+
+    Store these summaries: those of several weeks merge into one without the weeks' charts.
+    """
+    credits = song_artist_ids(tables).groupBy("song_id").agg(F.collect_list("artist_id").alias("_artists"))
+    credited = report.select("end_date", "song_id").join(credits, "song_id", "left")
+    rows = credited.select("end_date", F.posexplode_outer("_artists").alias("_k", "artist_id"))
+    return rows.groupBy("end_date").agg(
+        F.hll_sketch_agg("artist_id", precision).alias("artists"),
+        F.count_if(F.coalesce("_k", F.lit(0)) == 0).alias("chart_rows"),
+    )
+
+
+def rolling_distinct_artists(summaries: DataFrame, windows: tuple[int, ...] = (4, 13, 52)) -> DataFrame:
+    """Distinct artists over the last weeks up to each week of ``summaries``, for every length in ``windows``.
+
+    Weeks without a summary count towards a window's length but add nothing.
+    """
+    lengths = F.explode(F.array(*map(F.lit, windows))).alias("window_weeks")
+    spread = summaries.select("*", lengths).select(
+        F.explode(F.transform(F.sequence(F.lit(0), F.col("window_weeks") - 1), lambda k: F.date_add("end_date", 7 * k))).alias("end_date"),
+        "window_weeks",
+        "artists",
+        "chart_rows",
+    )
+    known = spread.join(summaries.select("end_date"), "end_date", "left_semi")
+    return known.groupBy("end_date", "window_weeks").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("artists")).cast("double").alias("approx_artists"),
+        F.sum("chart_rows").alias("chart_rows"),
+    )
+
+
 def approx_weekly_stream_quantiles(report: DataFrame, accuracy: int = 100000) -> DataFrame:
     """Median and 90th percentile of streams per week from mergeable quantile summaries."""
     q = F.percentile_approx("streams", [0.5, 0.9], accuracy)

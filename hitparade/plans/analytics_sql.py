@@ -132,7 +132,7 @@ WHERE CAST(d AS DATE) NOT IN (SELECT end_date FROM weeks_songs WHERE end_date IS
   AND CAST(d AS DATE) NOT IN (SELECT end_date FROM weekly_tops WHERE end_date IS NOT NULL)
 """
 
-ARTIST_COLLABORATIONS = """
+_CREDITED = """
 WITH firsts AS (
     SELECT s.id FROM songs s
     WHERE NOT EXISTS (SELECT 1 FROM songs s2 WHERE s2.id < s.id
@@ -145,11 +145,30 @@ credited AS (
       AND (sa.song_id IS NULL OR sa.song_id IN (SELECT id FROM firsts)
            OR sa.song_id NOT IN (SELECT id FROM songs))
 )
+"""
+
+ARTIST_COLLABORATIONS = _CREDITED + """
 SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS songs
 FROM credited a JOIN credited b ON a.song_id = b.song_id AND a.artist_id < b.artist_id
 GROUP BY 1, 2
 """
 
+ARTIST_TRIOS = _CREDITED + """,
+pairs AS (
+    SELECT DISTINCT a.artist_id AS a, b.artist_id AS b
+    FROM credited a JOIN credited b ON a.song_id = b.song_id AND a.artist_id < b.artist_id
+),
+shared AS (
+    SELECT a.artist_id AS a, b.artist_id AS b, c.artist_id AS c, count(*) AS songs
+    FROM credited a JOIN credited b ON a.song_id = b.song_id AND a.artist_id < b.artist_id
+                    JOIN credited c ON b.song_id = c.song_id AND b.artist_id < c.artist_id
+    GROUP BY 1, 2, 3
+)
+SELECT x.a AS artist_a, x.b AS artist_b, y.b AS artist_c, coalesce(s.songs, 0) AS songs
+FROM pairs x JOIN pairs y ON x.b = y.a JOIN pairs z ON x.a = z.a AND y.b = z.b
+             LEFT JOIN shared s ON s.a = x.a AND s.b = x.b AND s.c = y.b
+"""
+
 # Label shares: ranks by a correlated count, last week's share by a self-join.
 LABEL_WEEKLY_STREAM_SHARE = (
     _REPORT

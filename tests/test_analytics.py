@@ -59,3 +59,17 @@ def test_approximate_stream_quantiles_within_one_percent(spark, duck, small_dir)
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             exact = next(v for i, v in enumerate(vs) if i + 1 >= q * len(vs))
             assert abs(getattr(got[end], col) - exact) <= 0.01 * exact
+
+
+def test_rolling_distinct_artists_within_five_percent(spark, duck, small_dir):
+    charted = {}
+    for end, artist in duck.execute(f"SELECT end_date, artist_id FROM ({analytics_sql.ARTIST_WEEK_PRESENCE})").fetchall():
+        charted.setdefault(end, set()).add(artist)
+    rows = dict(duck.execute(f"SELECT end_date, count(*) FROM ({charts_sql.CHART_REPORT_ALL_WEEKS}) GROUP BY 1").fetchall())
+    got = {(r.end_date, r.window_weeks): r for r in jobs.rolling_distinct_artists(spark, small_dir).collect()}
+    assert set(got) == {(end, weeks) for end in rows for weeks in (4, 13, 52)}
+    for (end, weeks), row in got.items():
+        inside = [e for e in rows if 0 <= (end - e).days < 7 * weeks]
+        exact = len(set().union(*(charted.get(e, set()) for e in inside)))
+        assert row.chart_rows == sum(rows[e] for e in inside)
+        assert abs(row.approx_artists - exact) <= 0.05 * exact

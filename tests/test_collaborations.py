@@ -1,7 +1,8 @@
 from collections import defaultdict
 
 from hitparade import jobs
-from hitparade.plans import analytics_sql
+from hitparade.plans import analytics_sql, collaborations
+from hitparade.schemas import WAREHOUSE_SCHEMAS, Tables
 from tests.rows import assert_same
 
 
@@ -9,6 +10,20 @@ def test_collaborations_match_expected_sql(spark, duck, small_dir):
     assert_same(jobs.artist_collaborations(spark, small_dir), duck, analytics_sql.ARTIST_COLLABORATIONS)
 
 
+def test_trios_match_expected_sql(spark, duck, small_dir):
+    assert_same(jobs.artist_trios(spark, small_dir), duck, analytics_sql.ARTIST_TRIOS)
+
+
+def test_trios_of_artists_who_never_shared_one_song(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    # Songs 1 to 3 link artists 1, 2 and 3 in pairs; song 4 credits 2, 3 and 4 (3 twice); artist 9 is unknown.
+    credits = [(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 3), (4, 2), (4, 3), (4, 3), (4, 4), (4, 9), (None, None)]
+    empty["song_artist"] = spark.createDataFrame([(k, *c) for k, c in enumerate(credits)], WAREHOUSE_SCHEMAS["song_artist"])
+    empty["artists"] = spark.createDataFrame([(k, None) for k in (1, 2, 3, 4, 5)], WAREHOUSE_SCHEMAS["artists"])
+    trios = collaborations.artist_trios(Tables(**empty)).collect()
+    assert sorted(map(tuple, trios)) == [(1, 2, 3, 0), (2, 3, 4, 1)]
+
+
 def test_components_match_union_find(spark, duck, small_dir):
     nodes = [r[0] for r in duck.execute("SELECT DISTINCT id FROM artists WHERE id IS NOT NULL").fetchall()]
     parent = {n: n for n in nodes}
