@@ -3,8 +3,8 @@
 A rule names a host (with all its subdomains) and the start of a path. Each URL
 is expanded into the host-suffix and path-prefix expressions that a rule could
 have, and these are joined with the rules on a few digits of their SHA-256
-digest. Only where those meet are the full digests compared, and of the rules
-that fit a URL the longest decides.
+digest. The rules that share these digits arrive as one array, in which the full
+digests are compared. Of the rules that fit a URL the longest decides.
 """
 
 from __future__ import annotations
@@ -62,10 +62,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
         .select("_url", F.sha2(F.concat("_suffix", F.expr("left(_path, _size)")), 256).alias("_digest"))
     )
     short = lambda digest: F.substring(digest, 1, PREFIX_DIGITS)
-    fitting = expressions.join(known, short("_digest") == short("_rule_digest")).where(F.col("_digest") == F.col("_rule_digest"))
     rank = F.struct(F.length("_rule"), "_host_size", (F.col("_verdict") == "block").cast("int"), "_rule", "_verdict")
-    best = fitting.groupBy("_url").agg(F.max(rank).alias("_best"))
-    judged = urls.join(best, urls[url] == best["_url"], "left")
+    listed = known.groupBy(short("_rule_digest").alias("_prefix")).agg(F.collect_list(F.struct(F.col("_rule_digest").alias("digest"), rank.alias("rank"))).alias("_listed"))
+    met = expressions.withColumn("_short", short("_digest")).join(listed, F.col("_short") == F.col("_prefix"))
+    fitting = F.filter("_listed", lambda r: r["digest"] == F.col("_digest"))
+    best = met.groupBy("_url").agg(F.max(F.array_max(F.transform(fitting, lambda r: r["rank"]))).alias("_best")).where("_best IS NOT NULL")
+    # Null-safe, so that both sides get a shuffle of their own and frequent URLs can be split.
+    judged = urls.join(best, urls[url].eqNullSafe(best["_url"]), "left")
     return judged.withColumns(
         {
             "host": url_host(F.col(url)),
