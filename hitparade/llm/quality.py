@@ -20,8 +20,10 @@ from hitparade.llm.text import WHITE, text_udf, window_hashes, word_hashes
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Rates with the least spread that a group is taken to have.
-RATES = {"symbol_rate": 0.05, "repeat_rate": 0.1, "dup_line_rate": 0.02, "word_length": 0.5}
+#: Rates with the least spread that a group is taken to have, for groups whose documents are all alike.
+RATES = {"symbol_rate": 0.01, "repeat_rate": 0.04, "dup_line_rate": 0.01, "word_length": 0.1}
+#: Share of a group's documents on either side that its spread leaves out.
+TAIL = 0.15
 WINDOW = 3
 
 
@@ -55,15 +57,15 @@ def apply_rules(
     least_words: int = 50,
     most_repeated: int = 50,
     least_documents: int = 200,
-    reach: float = 4.0,
+    reach: float = 6.0,
 ) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with their counts.
 
     ``base_failed`` marks fewer than ``least_words`` words or more than
     ``most_repeated`` percent of them in repeated windows. The others set their
     group's fences: a rate may exceed the median by ``reach`` times the distance
-    between the median and the lower or upper quartile (each at least the spread
-    in ``RATES``). Null languages and sources are groups like any other. Read
+    between the median and the quantile that leaves out ``TAIL`` of the documents on
+    that side (at least the spread in ``RATES``). Null languages and sources are groups like any other. Read
     ``counted`` from a stored table, as it is used twice.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
@@ -88,7 +90,7 @@ def apply_rules(
     ).otherwise(F.col(f"w.{r}"))
     fences = []
     for rate, spread in RATES.items():
-        low, mid, high = (F.kll_sketch_get_quantile_double(pick(rate), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, mid, high = (F.kll_sketch_get_quantile_double(pick(rate), F.lit(q)) for q in (TAIL, 0.5, 1 - TAIL))
         fences += [
             (mid - reach * F.greatest(mid - low, F.lit(spread))).alias(f"_{rate}_low"),
             (mid + reach * F.greatest(high - mid, F.lit(spread))).alias(f"_{rate}_high"),
