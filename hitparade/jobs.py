@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.calendar import Calendar
-from hitparade.operators import integrity, normalize, repair
+from hitparade.operators import integrity, misspellings, normalize, repair
 from hitparade.operators import staging as staging_checks
-from hitparade.plans import analytics, charts, collaborations, forecast, pipeline, sql_functions
+from hitparade.plans import analytics, charts, collaborations, forecast, levels, pipeline, sql_functions
 from hitparade.schemas import WAREHOUSE_SCHEMAS
 from hitparade.session import work_path
 from hitparade.streaming import chart_report as chart_report_stream
@@ -267,6 +267,12 @@ def song_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_checks.song_title_variants(read_table(spark, data_dir, "songs"))
 
 
+def misspelt_song_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of one label that are a letter or two apart, with whether one artist has songs under both."""
+    tables = read_tables(spark, data_dir)
+    return misspellings.misspelt_song_titles(tables.songs, analytics.song_artist_ids(tables))
+
+
 # Integrity -------------------------------------------------------------------
 
 
@@ -529,6 +535,11 @@ def song_streams_growth(spark: SparkSession, data_dir: str, calendar: Calendar =
     return analytics.song_streams_growth(_report(spark, data_dir, calendar)[0], calendar)
 
 
+def stream_level_changes(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
+    """The weeks in which a song's streams jump to a new lasting level."""
+    return levels.stream_level_changes(_report(spark, data_dir, calendar)[0])
+
+
 def year_end_charts(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Each year's songs, artists and labels ranked by their charted streams."""
     report, tables = _report(spark, data_dir, calendar)
@@ -579,6 +590,11 @@ def artist_trios(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborations.artist_trios(_repaired(spark, data_dir))
 
 
+def artist_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All artists ranked by whom they share songs with."""
+    return collaborations.artist_importance(_repaired(spark, data_dir))
+
+
 def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists grouped into clusters linked through chains of shared songs."""
     return collaborations.artist_collaboration_components(_repaired(spark, data_dir))

@@ -1,5 +1,8 @@
 from collections import defaultdict
 
+import numpy as np
+import pytest
+
 from hitparade import jobs
 from hitparade.plans import analytics_sql, collaborations
 from hitparade.schemas import WAREHOUSE_SCHEMAS, Tables
@@ -24,6 +27,33 @@ def test_trios_of_artists_who_never_shared_one_song(spark):
     assert sorted(map(tuple, trios)) == [(1, 2, 3, 0), (2, 3, 4, 1)]
 
 
+def solved_importance(artists, pairs):
+    """The importances from the equations themselves, as one dense system."""
+    place = {a: k for k, a in enumerate(artists)}
+    songs = np.zeros((len(artists), len(artists)))
+    for a, b, n in pairs:
+        songs[place[a], place[b]] = songs[place[b], place[a]] = n
+    total = songs.sum(axis=0)
+    passed = np.where(total > 0, songs / np.where(total > 0, total, 1), 1 / len(artists))
+    return dict(zip(artists, np.linalg.solve(np.eye(len(artists)) - 0.85 * passed, np.full(len(artists), 0.15 / len(artists)))))
+
+
+def test_importance_solves_its_equations(spark, duck, small_dir):
+    artists = [r[0] for r in duck.execute("SELECT id FROM artists").fetchall()]
+    want = solved_importance(artists, duck.execute(analytics_sql.ARTIST_COLLABORATIONS).fetchall())
+    got = jobs.artist_importance(spark, small_dir).collect()
+    assert {r.artist_id: r.importance for r in got} == pytest.approx(want, rel=1e-4)
+    assert [r.position for r in sorted(got, key=lambda r: (-r.importance, r.artist_id))] == list(range(1, len(artists) + 1))
+
+
+def test_importance_without_collaborations(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    assert collaborations.artist_importance(Tables(**empty)).collect() == []
+    empty["artists"] = spark.createDataFrame([(7, None), (3, "A"), (None, "B")], WAREHOUSE_SCHEMAS["artists"])
+    alone = collaborations.artist_importance(Tables(**empty)).collect()
+    assert sorted(map(tuple, alone)) == [(3, "A", pytest.approx(0.5), 1), (7, None, pytest.approx(0.5), 2)]
+
+
 def test_components_match_union_find(spark, duck, small_dir):
     nodes = [r[0] for r in duck.execute("SELECT DISTINCT id FROM artists WHERE id IS NOT NULL").fetchall()]
     parent = {n: n for n in nodes}
