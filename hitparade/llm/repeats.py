@@ -33,8 +33,8 @@ from hitparade.llm.text import in_bitmap, mix, run_hashes, share_bitmap, texts_o
 
 WINDOW = 13
 GRAM = 5
-#: Anchors are marked in two bitmaps of 2 ** ANCHOR_BITS bits, built in slices of 2 ** SLICE_BITS.
-ANCHOR_BITS, SLICE_BITS = 27, 21
+#: Anchors are marked in two bitmaps of 2 ** ANCHOR_BITS bits, built in 2 ** BUCKET_BITS parts.
+ANCHOR_BITS, BUCKET_BITS = 27, 16
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -71,49 +71,100 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows_of, names: list[str]) -> I
                 held, owner, size = [], [], 0
 
 
-def _anchor_rows(text: bytes) -> tuple[np.ndarray, ...]:
-    """Anchors with the fingerprints of their paths, both cut to what a shuffle has to carry.
+def _anchor_records(doc: np.uint64, text: bytes) -> np.ndarray:
+    """The anchors of a document, each as two numbers.
 
-    Two anchors that fall together only cost rows. Two paths that do would hide
-    a branch, so they keep more bits.
+    They hold 40 bits of the anchor, 32 of the document's hash, 52 of the path's
+    fingerprint and two marks: held by several documents, and branching. Two
+    anchors that fall together only cost rows.
     """
     _, _, _, anchors, prints = paths(word_hashes(text))
-    return (anchors & np.uint64((1 << 40) - 1)).view(np.int64), (prints >> np.uint64(12)).view(np.int64)
+    records = np.empty((len(anchors), 2), np.uint64)
+    records[:, 0] = anchors << np.uint64(24) | doc >> np.uint64(40)
+    records[:, 1] = (doc >> np.uint64(32)) << np.uint64(56) | prints >> np.uint64(12) << np.uint64(2)
+    return records
+
+
+def _merged(records: np.ndarray) -> np.ndarray:
+    """One record for each anchor, in order, marked by what its records have between them."""
+    records = records[np.argsort(records[:, 0])]
+    anchors = records[:, 0] >> np.uint64(24)
+    starts = np.flatnonzero(np.concatenate((anchors[:1] == anchors[:1], anchors[1:] != anchors[:-1])))
+    if len(starts) == 0:
+        return records
+    docs = records[:, 0] << np.uint64(40) | records[:, 1] >> np.uint64(56)
+    prints = records[:, 1] << np.uint64(8) >> np.uint64(10)
+    marks = np.bitwise_or.reduceat(records[:, 1] & np.uint64(3), starts)
+    for values, mark in ((docs, 2), (prints, 1)):
+        marks |= (np.minimum.reduceat(values, starts) != np.maximum.reduceat(values, starts)) * np.uint64(mark)
+    merged = records[starts]
+    merged[:, 1] |= marks
+    return merged
+
+
+def _packed_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of all documents, merged and put together by bucket, about 2 million at a time."""
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        records = _merged(np.concatenate(held))
+        buckets = (records[:, 0] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        starts = np.searchsorted(buckets, np.unique(buckets))
+        ends = pa.py_buffer((np.append(starts, len(records)) * 16).astype(np.int32))
+        blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(records)])
+        return pa.RecordBatch.from_arrays([pa.array(buckets[starts]), blobs], ["bucket", "records"])
+
+    held, size = [], 0
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_numpy().view(np.uint64), texts_of(batch.column(1))):
+            held.append(_anchor_records(doc, text))
+            size += len(held[-1])
+            if size > 2_000_000:
+                yield packed(held)
+                held, size = [], 0
+    if size:
+        yield packed(held)
+
+
+def _bucket_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both bitmaps of every bucket. Rows come in order of buckets, and one bucket is held at a time beside a batch."""
+
+    def bits(records: np.ndarray) -> pa.RecordBatch:
+        records = _merged(records)
+        repeated = records[records[:, 1] & np.uint64(2) > 0]
+        places = (repeated[:, 0] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+        width = 1 << (ANCHOR_BITS - BUCKET_BITS)
+        buckets, row = np.unique(places // width, return_inverse=True)
+        marked = np.zeros((2, len(buckets), width), bool)
+        marked[0, row, places % width] = True
+        branching = repeated[:, 1] & np.uint64(1) > 0
+        marked[1, row[branching], places[branching] % width] = True
+        columns = [pa.array([b.tobytes() for b in np.packbits(m, axis=1, bitorder="little")], pa.binary()) for m in marked]
+        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), *columns], ["bucket", "repeated", "branching"])
+
+    rest = np.zeros((0, 2), np.uint64)
+    for batch in batches:
+        if batch.num_rows:
+            rest = np.concatenate((rest, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(-1, 2)))
+            unfinished = rest[:, 0] >> np.uint64(64 - BUCKET_BITS) == batch.column(0)[-1].as_py()
+            yield bits(rest[~unfinished])
+            rest = rest[unfinished]
+    yield bits(rest)
 
 
-def _bitmap_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits: dict[int, np.ndarray] = {}
-    for batch in batches:
-        number, place = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        branching = batch.column(2).to_numpy(zero_copy_only=False)
-        for k in np.unique(number).tolist():
-            own = bits.setdefault(k, np.zeros((2, 1 << SLICE_BITS), bool))
-            own[0, place[number == k]] = True
-            own[1, place[(number == k) & branching]] = True
-    packed = [np.packbits(b, axis=1, bitorder="little") for b in bits.values()]
-    columns = [pa.array(list(bits), pa.int64()), *(pa.array([p[k].tobytes() for p in packed], pa.binary()) for k in range(2))]
-    yield pa.RecordBatch.from_arrays(columns, ["slice", "repeated", "branching"])
-
-
-def _share_anchors(anchors: DataFrame) -> Broadcast:
+def _share_anchors(texts: DataFrame) -> Broadcast:
     """Bitmaps of the anchors that several documents hold, and of those among them that branch."""
-    ends = [f("doc").alias(n) for f, n in ((F.min, "first"), (F.max, "last"))]
-    ends += [f("path").alias(n) for f, n in ((F.min, "low"), (F.max, "high"))]
-    repeated = anchors.groupBy("anchor").agg(*ends).where("first < last")
-    place = F.col("anchor").bitwiseAND((1 << ANCHOR_BITS) - 1)
-    placed = repeated.select(
-        F.shiftright(place, SLICE_BITS).alias("slice"), place.bitwiseAND((1 << SLICE_BITS) - 1).alias("place"), (F.col("low") != F.col("high")).alias("branching")
-    )
-    slices = placed.repartition(1 << (ANCHOR_BITS - SLICE_BITS), "slice").mapInArrow(_bitmap_slices, "slice long, repeated binary, branching binary")
-    bitmaps = np.zeros((2, 1 << (ANCHOR_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
-    for row in slices.collect():  # as many rows as there are slices
+    hashed = texts.select(F.xxhash64("doc").alias("doc"), "text")
+    packed = hashed.mapInArrow(_packed_anchors, "bucket int, records binary")
+    found = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_bits, "bucket int, repeated binary, branching binary")
+    bitmaps = np.zeros((2, 1 << BUCKET_BITS, 1 << (ANCHOR_BITS - BUCKET_BITS - 3)), np.uint8)
+    for row in found.collect():  # a row for each bucket at most, 32 MB together
         for k in range(2):
-            bitmaps[k, row.slice] = np.frombuffer(row[k + 1], np.uint8)
-    return anchors.sparkSession.sparkContext.broadcast(bitmaps.reshape(2, -1))
+            bitmaps[k, row.bucket] = np.frombuffer(row[k + 1], np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(bitmaps.reshape(2, -1))
 
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes & np.uint64((1 << ANCHOR_BITS) - 1)).astype(np.int64)
+def _marked(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    place = (anchors << np.uint64(24) >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
     return bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
 
@@ -145,8 +196,7 @@ def find_repeats(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
-    anchors = texts.mapInArrow(lambda b: _gathered(b, _anchor_rows, ["doc", "anchor", "path"]), f"doc {kind}, anchor long, path long")
-    bitmaps = _share_anchors(anchors)
+    bitmaps = _share_anchors(texts)
     names = ["doc", "edge", "check", "version", "start", "length"]
     ddl = f"doc {kind}, edge long, check int, version int, start int, length int"
     edges = texts.mapInArrow(lambda b: _gathered(b, lambda t: _edges(t, bitmaps.value), names), ddl)
