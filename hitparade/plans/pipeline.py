@@ -238,14 +238,20 @@ def _publish(
         beside("staged", lambda: staging.select("id"))
         beside("runs", lambda: spark.createDataFrame([(run,) for run in [*(earlier.runs if earlier else []), run_id]], "run_id string").coalesce(1))
         beside("load_log", lambda: log)
-        rows, combined = normalise_persisted(staging if load is None else staging.unionByName(load.accepted), tables, keep)
+        # Every fact keeps its export file from the staging row on.
+        rows = staging.withColumn("file_id", F.lit(None).cast("long"))
+        if load is not None:
+            rows = rows.unionByName(spark.read.parquet(f"{root}/snapshots/{run_id}/weekly_tops").select(rows.columns))
+        rows, combined = normalise_persisted(rows, tables, keep)
+        known = tables.weeks_songs
+        if "file_id" not in known.columns:
+            known = known.withColumn("file_id", F.lit(None).cast("long"))
+        added = rows.withColumnRenamed("fact_id", "id")
+        facts = known.select(*LOADED_FACTS.fieldNames()).unionByName(added.select(*LOADED_FACTS.fieldNames()))
         # Facts of other weeks stay where they are.
         pick = earlier.in_changed_weeks if earlier else lambda facts: facts
-        merged = repair.merge_songs(combined.with_(weeks_songs=normalize.backfill_week_start(pick(combined.weeks_songs))))
-        facts = merged.weeks_songs.withColumn("file_id", F.lit(None).cast("long"))
-        if load is not None or earlier:
-            facts = merged.weeks_songs.join(_files_of_facts(spark, tables, rows, load, root, run_id, pick), "id", "left")
-        write_weeks(spark, root, "loaded_facts", run_id, facts.select(*LOADED_FACTS.fieldNames()))
+        merged = repair.merge_songs(combined.with_(weeks_songs=normalize.backfill_week_start(pick(facts))))
+        write_weeks(spark, root, "loaded_facts", run_id, merged.weeks_songs.select(*LOADED_FACTS.fieldNames()))
         loaded = spark.read.schema(LOADED_FACTS).parquet(f"{root}/loaded_facts/version={run_id}")
         # The repaired tables are written once, straight into the (not yet current)
         # snapshot; the audit reads them there and CURRENT moves only afterwards.
@@ -259,19 +265,6 @@ def _publish(
     return Published(tables=final, exports=load, snapshot_id=run_id)
 
 
-def _files_of_facts(
-    spark: SparkSession, tables: Tables, rows: DataFrame, load: ExportLoad | None, root: str, run_id: str, pick: Callable
-) -> DataFrame:
-    """``(id, file_id)`` of the facts that came from an export, earlier ones and those of this ``load``."""
-    known = []
-    if "file_id" in tables.weeks_songs.columns:
-        known.append(pick(tables.weeks_songs).where("file_id IS NOT NULL").select("id", "file_id"))
-    if load is not None:
-        appended = spark.read.parquet(f"{root}/snapshots/{run_id}/weekly_tops").select(F.col("id").alias("staging_id"), "file_id")
-        known.append(rows.join(appended, "staging_id").select(F.col("fact_id").alias("id"), "file_id"))
-    return reduce(DataFrame.unionByName, known)
-
-
 def named_facts(tables: Tables) -> DataFrame:
     """Every fact with its song's title and label name in place of ids (null where nothing matches)."""
     labels = tables.record_companies.select(F.col("id").alias("record_company_id"), F.col("name").alias("record_company_name"))

@@ -71,3 +71,23 @@ def test_week_report_prunes_columns_and_pushes_dates(spark, small_dir):
     assert scan, plan
     assert "LessThanOrEqual(end_date,2023-06-08)" in scan[0]
     assert "ReadSchema: struct<song_id:bigint,start_date:date,end_date:date,streams:bigint>" in scan[0]
+
+
+def test_names_are_grouped_before_they_are_looked_up(spark, small_dir, plans):
+    staging, tables = read_table(spark, small_dir, "weekly_tops"), read_tables(spark, small_dir)
+    normalize.new_artists(staging, tables.artists)
+    normalize.new_record_companies(staging, tables.record_companies)
+    assert len(plans) == 2
+    for plan in plans:
+        assert plan.index("Join") < plan.index("partial_min")
+
+
+def test_credits_continue_over_blocks_of_songs(spark, monkeypatch, plans):
+    monkeypatch.setattr(normalize, "SONG_BLOCK", 2)
+    rows = spark.createDataFrame(
+        [(5, [1, 2]), (6, []), (7, [3]), (8, [1, 1, 4]), (9, [2])], "song_id long, artist_ids array<long>"
+    )
+    before = spark.createDataFrame([(40, 1, 1)], "id long, song_id long, artist_id long")
+    credits = normalize.new_credits(rows, before).orderBy("id").collect()
+    assert [tuple(c) for c in credits] == [(41, 5, 1), (42, 5, 2), (43, 7, 3), (44, 8, 1), (45, 8, 1), (46, 8, 4), (47, 9, 2)]
+    assert not plans  # nothing is written to number them
