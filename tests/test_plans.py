@@ -11,6 +11,7 @@ from hitparade import jobs
 from hitparade.operators import normalize, repair
 from hitparade.plans import analytics, charts
 from hitparade.sources.warehouse import read_table, read_tables
+from hitparade.streaming import chart_report
 
 
 def _plan(df):
@@ -91,3 +92,9 @@ def test_credits_continue_over_blocks_of_songs(spark, monkeypatch, plans):
     credits = normalize.new_credits(rows, before).orderBy("id").collect()
     assert [tuple(c) for c in credits] == [(41, 5, 1), (42, 5, 2), (43, 7, 3), (44, 8, 1), (45, 8, 1), (46, 8, 4), (47, 9, 2)]
     assert not plans  # nothing is written to number them
+
+
+def test_a_streamed_batch_is_normalised_once(spark, small_dir):
+    new = chart_report.normalise_batch(read_table(spark, small_dir, "weekly_tops"), read_tables(spark, small_dir))
+    for name in ["songs", "weeks_songs"]:
+        assert "Join" not in _plan(new[name])
