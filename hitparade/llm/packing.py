@@ -50,7 +50,7 @@ def write_sequences(
     kind = docs.schema[key].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary.value)
+        encoder = encoder_for(vocabulary)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 coded = [encoder.encode(t) + end for t in texts_of(part.column(1))]

@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from string import punctuation
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.definition, self.size, self.older = definition, size, {}
+        self.size, self.older = size, {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.letters: dict[str, bytes] = {}
 
@@ -84,14 +85,18 @@ def _visible() -> dict[int, str]:
 
 
 _VISIBLE = _visible()
-_encoders: list[WordEncoder] = []
+_encoders: WeakKeyDictionary[Broadcast, WordEncoder] = WeakKeyDictionary()
 
 
-def encoder_for(definition: str) -> WordEncoder:
-    """This process's encoder, shared by the tasks that run in it one after another."""
-    if not _encoders or _encoders[0].definition != definition:
-        _encoders[:] = [WordEncoder(definition)]
-    return _encoders[0]
+def encoder_for(vocabulary: Broadcast) -> WordEncoder:
+    """This process's encoder, shared by the tasks that run in it one after another.
+
+    It goes with the vocabulary, which Spark takes from a process at its next task
+    that doesn't use it. So its memory is free for whatever follows.
+    """
+    if vocabulary not in _encoders:
+        _encoders[vocabulary] = WordEncoder(vocabulary.value)
+    return _encoders[vocabulary]
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -126,7 +131,7 @@ def write_token_files(
     kind = docs.schema[key].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = encoder_for(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_for(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 coded = [encoder.encode(t) + end for t in texts_of(piece.column(1))]

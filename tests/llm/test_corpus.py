@@ -1,11 +1,13 @@
 """Operators that compare documents or write files. All texts here are made up for the tests."""
 
+import gc
 import itertools
 import os
 import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hitparade.llm import decontamination, jobs, near_duplicates, packing, tokens
@@ -135,6 +137,18 @@ def test_sequences_hold_every_id_once(spark, encoded):
         assert all(len(r.tokens) == 4 * r.length and r.length in (1, 2, 4, 8, 16, 32, 64) and r.doc_tokens == len(ids) + 1 for r in own)
 
 
+def test_tasks_without_the_vocabulary_free_the_encoder(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('word ', id) AS text").repartition(4)
+    packing.write_sequences(docs, jobs.new_folder(spark, "test-sequences"), tokens.share_vocabulary(spark), end_id=1)
+
+    def count_encoders(batches):
+        held = sum(isinstance(x, tokens.WordEncoder) for x in gc.get_objects())
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([held] * batch.num_rows, pa.int64())], ["held"])
+
+    assert {r.held for r in spark.range(0, 40, 1, 8).mapInArrow(count_encoders, "held long").collect()} == {0}
+
+
 def test_pipeline_stages_handle_odd_documents(spark, tmp_path, words):
     import corpus_pipeline
 
