@@ -9,9 +9,8 @@ and audited, so readers never see a partial one.
 Beside the five tables, a snapshot holds ``weekly_tops`` (the staging rows that
 its exports appended, with their file), ``load_log`` (every file received so
 far), ``staged`` (the ids of the staging rows that it took in) and ``runs`` (all
-refreshes up to it). ``loaded_facts`` lies beside ``weeks_songs`` in the same
-weekly versions: the facts before those of one song and week are summed, with
-their export file, so that the rows of a re-sent file can be taken back.
+refreshes up to it). A fact of ``weeks_songs`` that an export had a share in also
+holds ``loads``, the share of each file, so that a re-sent file's can be taken back.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 from hitparade.functions.calendar import Calendar
 from hitparade.operators import integrity, normalize, repair
 from hitparade.plans import charts
-from hitparade.schemas import STAGING, WAREHOUSE_SCHEMAS, WEEKS_SONGS, Tables
+from hitparade.schemas import SONG_ARTIST, SONGS, STAGING, WAREHOUSE_SCHEMAS, WEEKS_SONGS, Tables
 from hitparade.sources import exports
 from hitparade.sources.warehouse import (
     Week,
@@ -41,11 +40,11 @@ from hitparade.sources.warehouse import (
     snapshot_weeks,
     write_snapshot,
     write_table_once,
-    write_weeks,
 )
 
-#: Facts before they are summed, with the export file that brought them (null for others).
-LOADED_FACTS = T.StructType([*WEEKS_SONGS.fields, T.StructField("file_id", T.LongType())])
+#: What each export file (null for other sources) brought to a fact; null for a fact without exports.
+LOADS = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("file_id", "id", "streams")]))
+STORED_FACTS = T.StructType([*WEEKS_SONGS.fields, T.StructField("loads", LOADS)])
 #: Every file received up to a snapshot, with the run that examined it.
 LOAD_LOG = "file_id long, file_name string, received_at timestamp_ntz, status string, run_id string"
 
@@ -185,7 +184,8 @@ def update_warehouse(
     staged = spark.read.schema("id long").parquet(*[f"{base}/{run}/staged" for run in runs])
     added = staging.where("id IS NOT NULL").join(staged, "id", "left_anti").select(*STAGING.fieldNames())
     new = files.join(log.select("file_id"), "file_id", "left_anti")
-    load, facts, changed = None, read_weeks(spark, root, "loaded_facts", LOADED_FACTS, snapshot_weeks(spark, root, current)), []
+    load, changed = None, []
+    facts = facts_by_file(read_weeks(spark, root, "weeks_songs", STORED_FACTS, snapshot_weeks(spark, root, current)))
     if not new.isEmpty():
         copies = log.select("file_id", "file_name", "received_at")
         latest = exports.latest_copies(copies.unionByName(new.select(copies.columns))).where("is_latest").select("file_id")
@@ -242,21 +242,30 @@ def _publish(
         rows = staging.withColumn("file_id", F.lit(None).cast("long"))
         if load is not None:
             rows = rows.unionByName(spark.read.parquet(f"{root}/snapshots/{run_id}/weekly_tops").select(rows.columns))
-        rows, combined = normalise_persisted(rows, tables, keep)
+        labels = keep("record_companies", lambda: normalize.upsert_record_companies(rows, tables.record_companies))
+        artists = keep("artists", lambda: normalize.upsert_artists(rows, tables.artists))
+        # Every staging row's fact stays with its song until the song's survivor is known.
+        new = normalize.songs_with_facts(rows, tables, labels)
+        songs = tables.songs.select(*SONGS.fieldNames()).unionByName(new, allowMissingColumns=True)
+        found = repair.find_survivors(songs)
         known = tables.weeks_songs
         if "file_id" not in known.columns:
             known = known.withColumn("file_id", F.lit(None).cast("long"))
-        added = rows.withColumnRenamed("fact_id", "id")
-        facts = known.select(*LOADED_FACTS.fieldNames()).unionByName(added.select(*LOADED_FACTS.fieldNames()))
         # Facts of other weeks stay where they are.
-        pick = earlier.in_changed_weeks if earlier else lambda facts: facts
-        merged = repair.merge_songs(combined.with_(weeks_songs=normalize.backfill_week_start(pick(facts))))
-        write_weeks(spark, root, "loaded_facts", run_id, merged.weeks_songs.select(*LOADED_FACTS.fieldNames()))
-        loaded = spark.read.schema(LOADED_FACTS).parquet(f"{root}/loaded_facts/version={run_id}")
+        known = normalize.backfill_week_start(earlier.in_changed_weeks(known) if earlier else known)
+        merged = repair.merge_songs(Tables(artists, labels, songs, tables.song_artist, known), found)
+        added = found.where("fact_id IS NOT NULL").select(
+            F.col("fact_id").alias("id"), F.col("first_id").alias("song_id"), "end_date", "streams", "file_id"
+        )
+        facts = merged.weeks_songs.unionByName(normalize.backfill_week_start(added))
+        credits = normalize.credits_of_survivors(found, rows, tables.song_artist, artists)
         # The repaired tables are written once, straight into the (not yet current)
         # snapshot; the audit reads them there and CURRENT moves only afterwards.
+        written = merged.with_(
+            song_artist=merged.song_artist.select(*SONG_ARTIST.fieldNames()).unionByName(credits), weeks_songs=merge_by_file(facts)
+        )
         unchanged = [week for week in earlier.weeks if week[0] not in earlier.changed] if earlier else []
-        write_snapshot(spark, root, run_id, merged.with_(weeks_songs=repair.merge_facts(loaded)).as_dict(), unchanged)
+        write_snapshot(spark, root, run_id, written.as_dict(), unchanged, clustered=True)
     final = read_snapshot(spark, root, run_id)
     audit = keep("audit", lambda: integrity.warehouse_integrity_audit(final))
     if require_clean and not integrity.blocking_violations(audit).isEmpty():
@@ -265,6 +274,27 @@ def _publish(
     return Published(tables=final, exports=load, snapshot_id=run_id)
 
 
+def merge_by_file(facts: DataFrame) -> DataFrame:
+    """``repair.merge_facts`` with ``loads``, clustered by week for the write.
+
+    A song's facts of one week lie in one range of week and song, so they are
+    shuffled once for both the sums and the write.
+    """
+    key = ["song_id", "start_date", "end_date"]
+    by_file = facts.repartitionByRange("end_date", "song_id").groupBy(*key, "file_id").agg(
+        F.min("id").alias("id"), F.sum("streams").alias("streams")
+    )
+    loads = F.when(F.count("file_id") > 0, F.collect_list(F.struct("file_id", "id", "streams")))
+    return repair.merge_facts(by_file, loads.cast(LOADS).alias("loads"))
+
+
+def facts_by_file(facts: DataFrame) -> DataFrame:
+    """Stored facts taken apart again: one row for each export file that had a share, with its ``file_id``."""
+    whole = F.array(F.struct(F.lit(None).cast("long").alias("file_id"), "id", "streams"))
+    parts = facts.select("song_id", "start_date", "end_date", F.explode(F.coalesce("loads", whole)).alias("_load"))
+    return parts.select("_load.id", "song_id", "start_date", "end_date", "_load.streams", "_load.file_id")
+
+
 def named_facts(tables: Tables) -> DataFrame:
     """Every fact with its song's title and label name in place of ids (null where nothing matches)."""
     labels = tables.record_companies.select(F.col("id").alias("record_company_id"), F.col("name").alias("record_company_name"))

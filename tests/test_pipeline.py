@@ -2,6 +2,7 @@
 
 import shutil
 import tempfile
+from datetime import date
 
 import duckdb
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hitparade import jobs
 from hitparade.plans import charts, charts_sql, pipeline, pipeline_sql, sql_functions
-from hitparade.operators import integrity, repair
-from hitparade.schemas import WAREHOUSE_SCHEMAS
+from hitparade.operators import integrity, normalize, repair
+from hitparade.schemas import STAGING, WAREHOUSE_SCHEMAS, Tables
 from hitparade.sources import exports
 from hitparade.sources.warehouse import current_snapshot, read_snapshot, read_table, read_tables, snapshot_weeks
 from tests.conftest import TABLES
@@ -203,3 +204,34 @@ def test_finished_steps_are_not_computed_again(spark, tmp_path):
     keep = pipeline.materializer(spark, str(tmp_path))
     assert keep("step", lambda: spark.range(3)).count() == 3
     assert keep("step", lambda: 1 / 0).count() == 3
+
+
+def test_a_publish_writes_facts_once_and_numbers_credits_as_normalising_does(spark, tmp_path):
+    # Made-up charts: Alpha is known, Beta comes twice, two rows share id 3 and one has no artists.
+    rows = [
+        (1, "Ana, Bo", "Alpha", "North", 10),
+        (2, "Cai,Ana", "Beta", "North", 20),
+        (3, "Dee", "Gamma", None, 30),
+        (3, "Eli,Bo", "Delta", "South", 40),
+        (4, "Cai", "Beta", "North", 5),
+        (5, None, "Echo", "South", None),
+        (6, "Bo,,Bo", "Foxtrot", "North", 7),
+    ]
+    columns = "id long, artist_names string, track_name string, source string, streams long"
+    named = spark.createDataFrame(rows, columns).withColumn("end_date", F.lit("2023-06-08").cast("date"))
+    staging = spark.createDataFrame([], STAGING).unionByName(named, allowMissingColumns=True)
+    tables = Tables(
+        artists=spark.createDataFrame([(1, "Ana")], WAREHOUSE_SCHEMAS["artists"]),
+        record_companies=spark.createDataFrame([(1, "North")], WAREHOUSE_SCHEMAS["record_companies"]),
+        songs=spark.createDataFrame([(4, "Alpha", 1), (6, "Alpha", 1)], WAREHOUSE_SCHEMAS["songs"]),
+        song_artist=spark.createDataFrame([(8, 4, 1), (9, 6, 1)], WAREHOUSE_SCHEMAS["song_artist"]),
+        weeks_songs=spark.createDataFrame([(2, 6, None, date(2023, 6, 8), 100)], WAREHOUSE_SCHEMAS["weeks_songs"]),
+    )
+    combined = normalize.normalise_staging(staging, tables).tables
+    want = repair.repair_duplicate_songs(combined.with_(weeks_songs=normalize.backfill_week_start(combined.weeks_songs)))
+    got = pipeline.publish_warehouse(spark, tables, staging, str(tmp_path), "r").tables
+    kinds = {"song_artist": ["id", "artist_id"], "weeks_songs": ["id", "end_date", "streams"]}
+    for name, compared in kinds.items():
+        both = [sorted(map(tuple, t.as_dict()[name].select(compared).collect()), key=str) for t in (got, want)]
+        assert both[0] == both[1] and both[0]
+    assert [p.parent.name for p in tmp_path.glob("*/version=*")] == ["weeks_songs"]
