@@ -89,6 +89,12 @@ _FIELDS = {"at": pa.list_(pa.struct([("place", pa.int64()), ("window", pa.int64(
 _TYPE = "struct<at:array<struct<place:long,window:long,slots:array<long>>>>"
 
 
+def _read_item(text: bytes) -> tuple[list, int, int | None]:
+    """An item's windows, the number of its words and the hash of all of them in a row."""
+    words = _hash_words(text)[0]
+    return *_found(*_windows(text)), len(words), int(run_hashes(words, len(words)).view(np.int64)[0]) if len(words) else None
+
+
 def _found(at: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> tuple[list]:
     signed = slots.view(np.int64)
     return (
@@ -116,8 +122,10 @@ def find_contamination(
     words follow each other, whatever their number and case. Texts without words
     match nothing. Rows sharing a key count as one document.
     """
-    all_windows = text_udf(lambda: lambda t: _found(*_windows(t)), _FIELDS, _TYPE)
-    read = benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_text"), all_windows(F.col(item_text))["at"].alias("_at"))
+    # Spark would copy a deterministic function into every filter on its results, each in a Python process of its own.
+    read_item = text_udf(lambda: _read_item, _FIELDS | {"size": pa.int64(), "run": pa.int64()}, f"{_TYPE[:-1]},size:long,run:long>")
+    read = benchmark.select(F.col(item).alias("_item"), read_item.asNondeterministic()(F.col(item_text)).alias("_r"))
+    read = read.select("_item", F.col("_r.at").alias("_at"), "_r.size", "_r.run")
     items = (
         read.withColumn("_of", F.size("_at"))
         .select("_item", "_of", F.inline("_at"))
@@ -135,11 +143,8 @@ def find_contamination(
 
         return candidates
 
-    hits = (
-        docs.select(F.col(key).alias("_key"), text_udf(start, _FIELDS, _TYPE)(F.col(text))["at"].alias("_at"))
-        .select("_key", F.inline("_at"))
-        .toDF("_key", "_place", "_window", "_slots")
-    )
+    held = text_udf(start, _FIELDS, _TYPE)(F.col(text))["at"]
+    hits = docs.select(F.col(key).alias("_key"), F.inline(held)).toDF("_key", "_place", "_window", "_slots")
     matched = hits.join(items, "_window").withColumn("_shift", F.col("_place") - F.col("_item_place"))
     matched = matched.checkpoint()  # used twice, and only a small part of the documents' windows
     run = ["_key", "_item", "_shift"]
@@ -162,19 +167,12 @@ def find_contamination(
         .agg((F.count_distinct("_item_place") / F.max("_of")).alias("share"), F.bool_and("_same").alias("exact"))
         .where(F.col("share") >= least_share)
     )
-    short = read.where(F.size("_at") == 0).select("_item", "_text")
+    short = read.where((F.size("_at") == 0) & (F.col("size") > 0)).select("_item", "size", "run")
     return found.union(_find_whole(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), short))
 
 
 def _find_whole(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``(_key, _item, share, exact)`` for each item whose words a document holds in one run."""
-
-    def whole(value: bytes) -> tuple[int, int | None]:
-        words = _hash_words(value)[0]
-        return len(words), int(run_hashes(words, len(words)).view(np.int64)[0]) if len(words) else None
-
-    run = text_udf(lambda: whole, {"size": pa.int64(), "run": pa.int64()}, "struct<size:long,run:long>")
-    items = items.select("_item", run("_text").alias("_r")).select("_item", "_r.size", "_r.run").where("size > 0")
+    """``(_key, _item, share, exact)`` for each item whose words (``size`` of them, with hash ``run``) a document holds in one run."""
     sizes = [r.size for r in items.select("size").distinct().collect()]
     shared = share_bitmap(items.select("run"))
 

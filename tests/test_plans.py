@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hitparade import jobs
+from hitparade.llm import decontamination
 from hitparade.operators import normalize, repair
 from hitparade.plans import analytics, charts
 from hitparade.sources.warehouse import read_table, read_tables
@@ -98,3 +99,18 @@ def test_a_streamed_batch_is_normalised_once(spark, small_dir):
     new = chart_report.normalise_batch(read_table(spark, small_dir, "weekly_tops"), read_tables(spark, small_dir))
     for name in ["songs", "weeks_songs"]:
         assert "Join" not in _plan(new[name])
+
+
+def test_every_text_is_searched_for_benchmark_items_once(spark, tmp_path, plans):
+    """A second function in a task takes a second Python process, which stays and fills its caches too."""
+    docs, items = f"{tmp_path}/docs", f"{tmp_path}/items"
+    # The texts are made up for the test.
+    text = "which of the seven small boats reached the far harbour before the storm began"
+    spark.createDataFrame([(1, f"well, {text}"), (2, "made up")], "doc_id long, text string").write.parquet(docs)
+    spark.createDataFrame([(5, text), (6, "made up")], "item_id long, text string").write.parquet(items)
+    plans.clear()
+    found = decontamination.find_contamination(spark.read.parquet(docs), spark.read.parquet(items))
+    assert {tuple(r) for r in found.collect()} == {(1, 5, 1.0, True), (2, 6, 1.0, True)}
+    assert len(plans) == 1
+    for plan in [*plans, _plan(found).split("Final Plan")[-1].split("Initial Plan")[0]]:
+        assert plan.count("ArrowEvalPython") == 2, plan  # one for the documents, one for the items
